@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.feeds.compressors import MAX_SILENCE_SECONDS, SAMPLING_SECONDS, readings, time_slices, timed_rows
+from millwright.feeds.compressors import MAX_SILENCE_SECONDS, SAMPLING_SECONDS, in_time_order, readings, timed_rows
 from millwright.functions.numbers import quotient
 from millwright.functions.times import from_epoch_second, shift_of, time_key
 from millwright.operators.runs import find_runs
@@ -37,10 +37,10 @@ def hourly_rollup(raw: DataFrame) -> DataFrame:
 
 def rolling_stats(raw: DataFrame, window_seconds: int = 600) -> DataFrame:
     """Every reading with statistics of its compressor's trailing window, and the change since the one before."""
-    rows = readings(raw, "tp3", "oil_temperature", "motor_current")
+    rows, slices = in_time_order(raw, "tp3", "oil_temperature", "motor_current")
     averaged = ("oil_temperature", "motor_current")
     windows = trailing_window(
-        rows,
+        rows.distinct(),
         ["compressor_id"],
         "second",
         window_seconds,
@@ -52,7 +52,7 @@ def rolling_stats(raw: DataFrame, window_seconds: int = 600) -> DataFrame:
             **{f"count_{name}": (F.sum, F.col(name).isNotNull().cast("int")) for name in averaged},
         },
     )
-    in_sequence = time_slices(raw).scan(rows, previous=last_before(F.struct("second", "tp3")))
+    in_sequence = slices.first_of_ties(slices.scan(rows, previous=last_before(F.struct("second", "tp3"))))
     previous_in_window = F.col("second") - F.col("previous.second") <= window_seconds
     return in_sequence.join(windows, ["compressor_id", "second"]).select(
         "reading_no",
@@ -67,17 +67,18 @@ def rolling_stats(raw: DataFrame, window_seconds: int = 600) -> DataFrame:
 
 def load_cycles(raw: DataFrame) -> DataFrame:
     """One row per unbroken run of readings under load, with the pressure it built and the rest before it."""
-    switched = readings(raw, "dv_electric", "tp3").dropna(subset="dv_electric")
-    switched = switched.withColumn("loaded", F.col("dv_electric") != 0)
-    slices = time_slices(raw)
-    with_rests = slices.scan(switched, last_loaded=max_before(F.when(F.col("loaded"), F.col("second"))))
+    rows, slices = in_time_order(raw, "dv_electric", "tp3")
+    is_loaded = F.col("dv_electric") != 0
+    last_loaded = max_before(F.when(is_loaded, F.col("second")))
+    with_rests = slices.scan(rows.dropna(subset="dv_electric"), last_loaded=last_loaded)
+    states = slices.first_of_ties(with_rests).withColumn("state", F.struct(is_loaded.alias("loaded"), "second"))
 
     def continues(earlier: Column, later: Column) -> Column:
         return (earlier["loaded"] == later["loaded"]) & (later["second"] - earlier["second"] <= MAX_SILENCE_SECONDS)
 
     return (
-        find_runs(with_rests, slices, ["loaded", "tp3", "last_loaded"], continues)
-        .where(F.col("first.loaded"))
+        find_runs(states, slices, ["state"], continues, carry=["tp3", "last_loaded"])
+        .where(F.col("first.value.loaded"))
         .select(
             "compressor_id",
             F.col("first.reading_no").alias("first_reading_no"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.feeds.feed import ACCEPTED, Feed
+from millwright.feeds.feed import Feed
 from millwright.feeds.history import UNIFIED_FEEDS
 from millwright.functions.numbers import finite
 from millwright.operators.unions import stack
@@ -23,7 +23,7 @@ def coverage(unified: DataFrame, *also_by: Column) -> DataFrame:
 
 def as_unified(feed: Feed, rows: DataFrame) -> DataFrame:
     """The features and labels that loading and consolidating these raw rows would store, without their keys."""
-    facts = rows.where(feed.outcome() == ACCEPTED).withColumns(feed.fact_columns())
+    facts = rows.where(feed.is_accepted()).withColumns(feed.fact_columns())
     return feed.unify(facts).where(F.col("label_binary").isNotNull())
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from millwright.feeds.trucks import (
     BAG_SENSORS,
-    bin_shares,
     current_rows,
     distinct_readouts,
+    histogram_total,
     step_slices,
     with_numeric_sensors,
 )
@@ -19,7 +19,7 @@ from millwright.functions.numbers import finite, finite_array, finite_columns
 from millwright.operators.keyed import look_up
 from millwright.operators.slices import last_before
 from millwright.scratch import materialize
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, read_inputs
 from millwright.sources.schemas import TRUCK_COUNTERS, TRUCK_HISTOGRAMS, TRUCK_SPECS
 
 _NEGLIGIBLE_DRIFT = 1e-9
@@ -39,7 +39,7 @@ def assembled(readouts: DataFrame, specs: DataFrame, repairs: DataFrame, labels:
     # Joining the two small tables first saves one shuffle of the wide readouts.
     described = look_up(packed, listed_specs.join(current_rows(labels, in_split), in_split, "full"), in_split)
     return look_up(described, current_rows(repairs), ["vehicle_id"]).select(
-        *packed.columns, "specs", "class_label", finite("length_of_study_time_step").alias("length_of_study_time_step"), "in_study_repair"
+        *packed.columns, "specs", "class_label", *finite_columns("length_of_study_time_step"), "in_study_repair"
     )
 
 
@@ -61,7 +61,8 @@ def counter_rates(readouts: DataFrame) -> DataFrame:
     counters = distinct_readouts(readouts, *finite_columns(*TRUCK_COUNTERS))
 
     def sample_of(counter: str) -> Column:
-        return F.when(F.col(counter).isNotNull(), F.struct(F.col("time_step").alias("step"), F.col(counter).alias("value")))
+        reading = F.col(counter)
+        return F.when(reading.isNotNull(), F.struct(F.col("time_step").alias("step"), reading.alias("value")))
 
     earlier = {f"before_{counter}": last_before(sample_of(counter)) for counter in TRUCK_COUNTERS}
     changes = F.arrays_zip(F.array(*TRUCK_COUNTERS).alias("value"), F.array(*earlier).alias("before"))
@@ -88,13 +89,20 @@ def counter_rates(readouts: DataFrame) -> DataFrame:
 
 def histogram_drift(readouts: DataFrame) -> DataFrame:
     """Per truck and histogram, the total variation distance between its first and last complete readout."""
-    histograms = F.array(*[finite_array(*bins) for bins in TRUCK_HISTOGRAMS.values()])
+    histograms = F.array(
+        *[
+            F.struct(F.array(*bins).alias("bins"), histogram_total(bins).alias("total"))
+            for bins in TRUCK_HISTOGRAMS.values()
+        ]
+    )
     complete = (
         distinct_readouts(with_numeric_sensors(readouts), histograms.alias("histograms"))
-        .select("vehicle_id", "time_step", F.posexplode(F.transform("histograms", bin_shares)).alias("family_no", "shares"))
-        .where(F.col("shares").isNotNull())
+        .select("vehicle_id", "time_step", F.posexplode("histograms").alias("family_no", "histogram"))
+        .where(F.col("histogram.total").isNotNull())
+    )
+    differences = F.zip_with(
+        "first.bins", "last.bins", lambda then, now: F.abs(then / F.col("first.total") - now / F.col("last.total"))
     )
-    differences = F.zip_with("first_shares", "last_shares", lambda first, last: F.abs(first - last))
     drift = F.col("distance")
     return (
         complete.groupBy("vehicle_id", F.get(F.lit(list(TRUCK_HISTOGRAMS)), F.col("family_no")).alias("family"))
@@ -102,20 +110,19 @@ def histogram_drift(readouts: DataFrame) -> DataFrame:
             F.count("*").alias("readout_count"),
             F.min("time_step").alias("first_step"),
             F.max("time_step").alias("last_step"),
-            F.min_by("shares", "time_step").alias("first_shares"),
-            F.max_by("shares", "time_step").alias("last_shares"),
+            F.min_by("histogram", "time_step").alias("first"),
+            F.max_by("histogram", "time_step").alias("last"),
         )
         .where(F.col("readout_count") > 1)
         .withColumn("distance", F.aggregate(differences, F.lit(0.0), lambda total, part: total + part) / 2)
         .withColumn("drift", F.when(drift < _NEGLIGIBLE_DRIFT, 0.0).otherwise(F.least(drift, F.lit(1.0))))
-        .drop("first_shares", "last_shares", "distance")
+        .drop("first", "last", "distance")
     )
 
 
 def assemble_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the truck readouts with specifications, repairs and labels, grouping histogram bins into arrays."""
-    tables = ("truck_readouts", "truck_specs", "truck_repairs", "truck_labels")
-    return assembled(*(read_input(spark, data_dir, table) for table in tables))
+    return assembled(*read_inputs(spark, data_dir, "truck_readouts", "truck_specs", "truck_repairs", "truck_labels"))
 
 
 def search_sensor_bags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from millwright.functions.numbers import quotient
 from millwright.functions.times import calendar_hour, shift_of
 from millwright.operators.slices import Slices, group_total, total_before
 from millwright.operators.statistics import finite_values
-from millwright.sources.inputs import read_input, small_table
+from millwright.sources.inputs import read_input, read_inputs, small_table
 from millwright.sources.schemas import UNIFIED_FEATURES
 from millwright.warehouse.schema import DIM_FAILURE_TYPE, FAILURE_TYPES
 
@@ -33,7 +33,9 @@ def information_gain(history: DataFrame, bins: int = 10) -> DataFrame:
     labelled = history.where(has_known_source() & has_label())
     values = finite_values(labelled, ["source_system", "label_binary"], UNIFIED_FEATURES)
     slices = Slices.of(values, series, ["value"], at_most=history.count() * len(UNIFIED_FEATURES))
-    per_value = values.groupBy(*series, "value").agg(F.count("*").alias("rows"), F.sum("label_binary").alias("failures"))
+    per_value = values.groupBy(*series, "value").agg(
+        F.count("*").alias("rows"), F.sum("label_binary").alias("failures")
+    )
     per_bin = (
         slices.scan(per_value, smaller=total_before("rows"), total=group_total("rows"))
         .groupBy(*series, quotient(F.col("smaller") * bins, F.col("total")))
@@ -142,7 +144,7 @@ def sensor_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_rate_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report failure rates by equipment type, year and work shift, with subtotals."""
-    return failure_rates(read_input(spark, data_dir, "sensor_history"), read_input(spark, data_dir, "equipment_registry"))
+    return failure_rates(*read_inputs(spark, data_dir, "sensor_history", "equipment_registry"))
 
 
 def failure_type_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from millwright.operators.intervals import number_periods
 from millwright.operators.slices import Slices, first_after, max_before
 from millwright.operators.statistics import deviation_scores
 from millwright.operators.unions import stack
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, read_inputs
 from millwright.sources.schemas import COMPRESSOR_ANALOG
 
 
@@ -58,15 +58,14 @@ def incident_distances(raw: DataFrame, reports: DataFrame) -> DataFrame:
         F.struct(F.col("started_at"), F.min("incident_id").alias("incident_id")).alias("start")
     )
     ends = valid.select("compressor_id", F.col("ended_at").alias("time"), "ended_at").distinct()
-
-    def timeline(of_readings: DataFrame) -> DataFrame:
-        return stack([of_readings.withColumn("time", from_epoch_second("second")), starts, ends])
+    timeline = stack([timed_rows(raw).withColumn("time", from_epoch_second("second")), starts, ends])
 
     # Starts and ends have no reading number, and so come before the readings of the same moment.
     event_count = raw.count() + 2 * reports.count()
-    slices = Slices.of(timeline(timed_rows(raw)), ["compressor_id"], ["time", "reading_no"], at_most=event_count)
+    slices = Slices.of(timeline, ["compressor_id"], ["time", "reading_no"], at_most=event_count)
+    scanned = slices.scan(slices.thin_out(timeline), next_start=first_after("start"), last_end=max_before("ended_at"))
     return (
-        slices.scan(timeline(readings(raw)), next_start=first_after("start"), last_end=max_before("ended_at"))
+        slices.first_of_ties(scanned)
         .where(F.col("reading_no").isNotNull())
         .select(
             "reading_no",
@@ -84,13 +83,9 @@ def precursors(raw: DataFrame, reports: DataFrame) -> DataFrame:
     return deviation_scores(phased, COMPRESSOR_ANALOG, ["before", "during"]).drop("normal_count")
 
 
-def _readings_and_reports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_input(spark, data_dir, table) for table in ("compressor_readings", "compressor_incidents")]
-
-
 def label_from_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the compressor readings, which arrive without labels, from the incident reports."""
-    return labelled_readings(*_readings_and_reports(spark, data_dir))
+    return labelled_readings(*read_inputs(spark, data_dir, "compressor_readings", "compressor_incidents"))
 
 
 def merge_incident_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +95,9 @@ def merge_incident_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_next_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each compressor reading the time until the next incident and since the last one."""
-    return incident_distances(*_readings_and_reports(spark, data_dir))
+    return incident_distances(*read_inputs(spark, data_dir, "compressor_readings", "compressor_incidents"))
 
 
 def incident_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which compressor sensors leave their operating mean in the ten minutes before and during incidents."""
-    return precursors(*_readings_and_reports(spark, data_dir))
+    return precursors(*read_inputs(spark, data_dir, "compressor_readings", "compressor_incidents"))

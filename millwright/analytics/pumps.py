@@ -12,7 +12,7 @@ from millwright.functions.times import invented_time
 from millwright.operators.slices import Slices, last_before, number_rows
 from millwright.operators.statistics import exact_median, finite_values, rank_by_deviation
 from millwright.scratch import materialize
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, small_table
 from millwright.sources.schemas import PUMP_MEASURES
 
 # Operating hours only ever rise, so they have no usual level.
@@ -55,17 +55,21 @@ def failure_episodes(readings: DataFrame) -> DataFrame:
 def sensor_correlations(readings: DataFrame) -> DataFrame:
     """Pearson's coefficient for every two of the measures and the flag, over the rows in which both are finite."""
     variables = readings.select(*finite_columns(*PUMP_MEASURES), is_failing().cast("double").alias("maintenance_flag"))
-
-    def correlate(name_a: str, name_b: str) -> str:
-        both = f"FILTER (WHERE {name_a} IS NOT NULL AND {name_b} IS NOT NULL)"
-        both_vary = " AND ".join(f"min({name}) {both} < max({name}) {both}" for name in (name_a, name_b))
-        return (
-            f"struct('{name_a}' AS variable_a, '{name_b}' AS variable_b, count(*) {both} AS pair_count, "
-            f"if({both_vary}, corr({name_a}, {name_b}), null) AS correlation)"
-        )
-
-    pairs = [F.expr(correlate(*names)) for names in combinations(sorted(variables.columns), 2)]
-    return variables.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(sorted(variables.columns), 2))
+    values = F.expr(f"array({', '.join(f'struct({a} AS a, {b} AS b)' for a, b in pairs)})")
+    a, b = F.col("pair.a"), F.col("pair.b")
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    # Spark's own corr raises an error for a constant column.
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    figures = (
+        variables.select(F.posexplode(values).alias("pair_no", "pair"))
+        .where(a.isNotNull() & b.isNotNull())
+        .groupBy("pair_no")
+        .agg(F.count("*").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
+    )
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    names = small_table(readings.sparkSession, numbered, "pair_no int, variable_a string, variable_b string")
+    return names.join(figures, "pair_no", "left").fillna({"pair_count": 0}).drop("pair_no")
 
 
 def robust_outliers(readings: DataFrame, limit: float = 3.5) -> DataFrame:

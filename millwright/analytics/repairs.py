@@ -8,7 +8,7 @@ from millwright.operators.keyed import latest
 from millwright.operators.slices import Slices, total_after, total_before
 from millwright.operators.statistics import rank_by_deviation
 from millwright.scratch import checkpoint
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, read_inputs
 from millwright.sources.schemas import TRUCK_SENSORS, TRUCK_SPECS
 
 
@@ -67,12 +67,12 @@ def _exactly_summable(term: Column) -> Column:
 
 def rank_truck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all truck sensors by how strongly they tell repaired trucks from healthy ones."""
-    return sensor_ranking(read_input(spark, data_dir, "truck_readouts"), read_input(spark, data_dir, "truck_repairs"))
+    return sensor_ranking(*read_inputs(spark, data_dir, "truck_readouts", "truck_repairs"))
 
 
 def repair_rate_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare repair rates across the trucks' specification categories."""
-    return repair_rates(read_input(spark, data_dir, "truck_specs"), read_input(spark, data_dir, "truck_repairs"))
+    return repair_rates(*read_inputs(spark, data_dir, "truck_specs", "truck_repairs"))
 
 
 def truck_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:

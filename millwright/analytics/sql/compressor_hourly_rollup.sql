@@ -5,8 +5,10 @@ WITH readings AS (
     WHERE strftime(t, '%Y-%m-%d %H:%M:%S') = read_at AND year(t) BETWEEN 2020 AND 2026
 )
 SELECT compressor_id, CAST(strftime(t, '%Y%m%d%H') AS BIGINT) AS time_key,
-       CASE WHEN hour(t) < 6 OR hour(t) > 21 THEN 'Night' WHEN hour(t) < 14 THEN 'Morning' ELSE 'Afternoon' END AS shift,
-       count(*) AS reading_count, min(tp3) FILTER (isfinite(tp3)) AS min_tp3, avg(tp3) FILTER (isfinite(tp3)) AS mean_tp3,
+       CASE WHEN hour(t) < 6 OR hour(t) > 21 THEN 'Night' WHEN hour(t) < 14 THEN 'Morning'
+            ELSE 'Afternoon' END AS shift,
+       count(*) AS reading_count, min(tp3) FILTER (isfinite(tp3)) AS min_tp3,
+       avg(tp3) FILTER (isfinite(tp3)) AS mean_tp3,
        avg(oil_temperature) FILTER (isfinite(oil_temperature)) AS mean_oil_temperature,
        max(oil_temperature) FILTER (isfinite(oil_temperature)) AS max_oil_temperature,
        avg(motor_current) FILTER (isfinite(motor_current)) AS mean_motor_current,

@@ -11,7 +11,8 @@ figures AS (
            count(v) FILTER (NOT failing) AS normal_count, count(v) FILTER (failing) AS failing_count,
            avg(v) FILTER (NOT failing) AS normal_mean, avg(v) FILTER (failing) AS failing_mean,
            stddev_samp(v) FILTER (NOT failing) AS normal_stddev,
-           if(count(DISTINCT v) FILTER (NOT failing) > 1, abs(failing_mean - normal_mean) / normal_stddev, NULL) AS score
+           if(count(DISTINCT v) FILTER (NOT failing) > 1,
+              abs(failing_mean - normal_mean) / normal_stddev, NULL) AS score
     FROM sensors LEFT JOIN (FROM sensor_values WHERE isfinite(v)) USING (sensor)
     GROUP BY sensor
 )

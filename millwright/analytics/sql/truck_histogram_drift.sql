@@ -18,7 +18,8 @@ histograms AS (
 ),
 ends AS (
     SELECT vehicle_id, family, count(*) AS readout_count, min(time_step) AS first_step, max(time_step) AS last_step,
-           list_zip(arg_min([v / total FOR v IN bins], time_step), arg_max([v / total FOR v IN bins], time_step)) AS pairs
+           list_zip(arg_min([v / total FOR v IN bins], time_step),
+                    arg_max([v / total FOR v IN bins], time_step)) AS pairs
     FROM histograms
     GROUP BY ALL
     HAVING count(*) > 1

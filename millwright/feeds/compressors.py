@@ -54,9 +54,14 @@ def readings(raw: DataFrame, *signals: str) -> DataFrame:
     return timed_rows(raw, *signals).distinct()
 
 
-def time_slices(raw: DataFrame) -> Slices:
-    """Even slices of each compressor's readings, ordered by time and then by ``reading_no``."""
-    return Slices.of(timed_rows(raw), ["compressor_id"], ["second", "reading_no"], at_most=raw.count())
+def in_time_order(raw: DataFrame, *signals: str) -> tuple[DataFrame, Slices]:
+    """``timed_rows``, and even slices of each compressor's rows by time and then by ``reading_no``.
+
+    The rows may still hold copies. Those sort next to each other, where ``first_of_ties`` drops them for free.
+    """
+    rows = timed_rows(raw, *signals)
+    slices = Slices.of(rows, ["compressor_id"], ["second", "reading_no"], at_most=raw.count())
+    return slices.thin_out(rows), slices
 
 
 def motor_state() -> Column:

@@ -36,6 +36,10 @@ class Feed:
     # The id of the one unit that a feed without an id column comes from.
     only_unit: str | None = None
 
+    def is_accepted(self) -> Column:
+        """Whether a row can be loaded."""
+        return self.outcome() == ACCEPTED
+
     def unit_id(self) -> Column:
         """The unit that a row comes from."""
         return F.lit(self.only_unit) if self.only_unit else F.col(self.kind.id_column)

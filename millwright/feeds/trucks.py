@@ -34,17 +34,15 @@ def is_placed() -> Column:
 
 def with_numeric_sensors(readouts: DataFrame) -> DataFrame:
     """Turn the one sensor that arrives as text into numbers, with anything else as null."""
+    if (TRUCK_TEXT_SENSOR, "string") not in readouts.dtypes:
+        return readouts
     return readouts.withColumn(TRUCK_TEXT_SENSOR, parse_decimal(TRUCK_TEXT_SENSOR))
 
 
-def bin_shares(bins: Column) -> Column:
-    """A histogram's bins divided by their sum; null unless all are present and non-negative and the sum is positive."""
-    return F.aggregate(
-        bins,
-        F.lit(0.0),
-        lambda total, count: F.when(count >= 0, total + count),
-        lambda total: F.when(total > 0, F.transform(bins, lambda count: count / total)),
-    )
+def histogram_total(bins: Sequence[str]) -> Column:
+    """The sum of a histogram's bins; null unless all are finite and non-negative and the sum is positive."""
+    total = " + ".join(bins)
+    return F.expr(f"if(least({', '.join(bins)}) >= 0 AND {total} < double('inf'), nullif({total}, 0), null)")
 
 
 def distinct_readouts(readouts: DataFrame, *columns: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from millwright.functions.columns import ColumnOrName, as_column
 ZERO_CELSIUS_IN_KELVIN = 273.15
 
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+_CANNOT_OVERFLOW = r"\A-?+\d{1,300}+(?:\.\d*+)?+\z"
 _ZERO = r"\A[+-]?+[0.]++(?:[eE]|\z)"
 _AT_MOST_19_SIGNIFICANT_DIGITS = r"\A[+-]?+[0.]*+(?:\d\.?+){1,19}+[0.]*+(?:[eE]|\z)"
 
@@ -49,7 +50,9 @@ def is_decimal(text: ColumnOrName) -> Column:
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite decimal number, else null. A bare cast would also accept '1d', '0x1p3' and 'Infinity'."""
-    return F.when(is_decimal(text), finite(as_column(text).try_cast("double")))
+    text = as_column(text)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_CANNOT_OVERFLOW), number).when(is_decimal(text), finite(number))
 
 
 def parse_whole(text: ColumnOrName) -> Column:

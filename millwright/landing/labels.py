@@ -54,10 +54,9 @@ def readout_label_counts(lines: DataFrame) -> DataFrame:
 def _lines_per_vehicle(lines: DataFrame) -> DataFrame:
     """Data lines per file and truck. Header lines take part without counting, so that every file appears."""
     is_data, label = F.col("problem").isNull(), F.col("class_label")
-    has_both_columns = F.array_min("places") >= 0
     return (
         read_records(lines, _COLUMNS)
-        .groupBy(*FILE, has_both_columns.alias("has_both_columns"), "vehicle_id")
+        .groupBy(*FILE, "has_all_columns", "vehicle_id")
         .agg(
             F.count_if(is_data).alias("lines"),
             F.count_if(is_data & (label != 0)).alias("failed"),
@@ -69,7 +68,7 @@ def _lines_per_vehicle(lines: DataFrame) -> DataFrame:
 def _label_file_per_split(labels: DataFrame) -> DataFrame:
     """The first label file per folder and beginning of a name, which turns 'starts with' into an equi-join."""
     files = labels.groupBy("folder", "label_file").agg(
-        F.bool_or(F.col("has_both_columns") & (F.col("lines") > 0)).alias("is_usable")
+        F.bool_or(F.col("has_all_columns") & (F.col("lines") > 0)).alias("is_usable")
     )
     name = F.lower("label_file")
     beginnings = F.transform(F.sequence(F.lit(0), F.length(name)), lambda length: F.left(name, length))

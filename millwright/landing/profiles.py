@@ -3,6 +3,7 @@
 The functions take lines, either the ``landing_lines`` table or real files through ``read_lines``.
 """
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,11 +58,9 @@ def _file_heads(lines: DataFrame, record_count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_no"))
     leading = _csv_lines(lines).withColumn("rank", rank).where(F.col("rank") <= record_count + 1)
     in_order = F.sort_array(F.collect_list(F.struct("rank", split_fields("line_text").alias("fields"))))["fields"]
-    return (
-        leading.groupBy(*FILE)
-        .agg(in_order.alias("lines"))
-        .select(*FILE, display_names(F.col("lines")[0]).alias("names"), F.slice("lines", 2, record_count).alias("records"))
-    )
+    names, records = display_names(F.col("lines")[0]), F.slice("lines", 2, record_count)
+    heads = leading.groupBy(*FILE).agg(in_order.alias("lines"))
+    return heads.select(*FILE, names.alias("names"), records.alias("records"))
 
 
 def file_profiles(lines: DataFrame, shown_columns: int = 5) -> DataFrame:
@@ -90,7 +89,7 @@ def profile_folder(spark: SparkSession, root: str, expected: Sequence[str] = ())
     """
     lines = read_lines(spark, root, "*.csv", skip_unreadable=True)
     listed = manifest(spark, root).where("is_csv").select(*FILE, "size_bytes", "size_mb")
-    wanted = small_table(spark, [path.rpartition("/")[::2] for path in set(expected)], "folder string, file_name string")
+    wanted = small_table(spark, [posixpath.split(path) for path in set(expected)], "folder string, file_name string")
     bytes_read = lines.groupBy(*FILE).agg(F.sum(F.col("line_bytes") + 1).alias("bytes_read"))
     cut_short = F.coalesce("bytes_read", F.lit(0)) + _BYTE_ORDER_MARK_BYTES < F.col("size_bytes")
     status = (
@@ -198,6 +197,13 @@ def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types(read_input(spark, data_dir, "landing_lines")).withColumn("columns_of_type", same_type)
 
 
+def profile_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many columns of each type every delivered file has, and which."""
+    in_order = F.sort_array(F.collect_list(F.struct("column_position", "column_name")))
+    by_type = column_types(read_input(spark, data_dir, "landing_lines")).groupBy(*FILE, "dtype")
+    return by_type.agg(F.count("*").alias("column_count"), in_order["column_name"].alias("column_names"))
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries whose columns were reordered, added or lost."""
     return header_changes(read_input(spark, data_dir, "landing_lines"))

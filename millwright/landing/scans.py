@@ -1,4 +1,7 @@
-"""Reading the CSV deliveries under a landing folder into typed rows, setting aside the lines that are no records."""
+"""Reading the CSV deliveries under a landing folder into typed rows.
+
+Ragged lines and repeated headers are written, with their file, to a new Parquet table at ``quarantine``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +11,9 @@ from millwright.feeds.feed import MISSING_VALUE
 from millwright.functions.bags import count_nulls
 from millwright.functions.numbers import parse_decimal, to_flag
 from millwright.functions.times import parse_timestamp, time_key
-from millwright.sources.csv_records import (
-    REJECTED_LINES,
-    data_records,
-    read_records,
-    reject_unless,
-    rejected_lines,
-)
-from millwright.sources.files import LATIN_1, delivery_name, read_lines
+from millwright.sources.csv_records import data_records, read_records, reject_unless, rejected_lines
+from millwright.sources.files import LATIN_1, read_lines
 from millwright.sources.schemas import COMPRESSOR_ANALOG, COMPRESSOR_DIGITAL, MACHINE_MEASURES
-from millwright.sources.stored import StoredTable
 from millwright.warehouse.schema import MODE_COLUMNS
 
 MACHINE_FILES = "machines.csv"
@@ -37,10 +33,10 @@ def pump_records(lines: DataFrame) -> DataFrame:
 
 
 def scan_machine_files(spark: SparkSession, root: str, quarantine: str, pattern: str = MACHINE_FILES) -> DataFrame:
-    """The cycles in all machine files. Ragged lines and repeated headers go to a table at ``quarantine``."""
+    """The cycles in all machine files. A flag that a file does not report counts as not raised."""
     records = read_records(read_lines(spark, root, pattern), machines.CSV_COLUMNS)
     return (
-        _after_quarantine(records, root, quarantine, "machines")
+        _after_quarantine(records, quarantine)
         .withColumns({MODE_COLUMNS[code]: recorded for code, recorded in machines.recorded_modes().items()})
         .withColumn("machine_failure", to_flag("machine_failure"))
         .select("folder", "udi", "product_type", *MACHINE_MEASURES, "machine_failure", *MODE_COLUMNS.values())
@@ -71,7 +67,7 @@ def scan_truck_files(
     )
     values = F.transform("sensor_places", lambda place: parse_decimal(F.get("fields", place)))
     return (
-        _after_quarantine(records, root, quarantine, "trucks")
+        _after_quarantine(records, quarantine)
         .withColumn("all_values", values)
         .select(
             "folder",
@@ -85,13 +81,15 @@ def scan_truck_files(
     )
 
 
-def scan_compressor_files(spark: SparkSession, root: str, quarantine: str, pattern: str = COMPRESSOR_FILES) -> DataFrame:
+def scan_compressor_files(
+    spark: SparkSession, root: str, quarantine: str, pattern: str = COMPRESSOR_FILES
+) -> DataFrame:
     """The readings in all compressor files. Lines without a real timestamp are quarantined as well."""
     read_time = parse_timestamp("read_at")
     records = read_records(read_lines(spark, root, pattern), compressors.CSV_COLUMNS)
     records = reject_unless(records, read_time.isNotNull(), compressors.BAD_TIME)
     return (
-        _after_quarantine(records, root, quarantine, "compressors")
+        _after_quarantine(records, quarantine)
         .withColumn("read_time", read_time)
         .select(
             "folder",
@@ -103,8 +101,6 @@ def scan_compressor_files(spark: SparkSession, root: str, quarantine: str, patte
     )
 
 
-def _after_quarantine(records: DataFrame, root: str, quarantine: str, kind: str) -> DataFrame:
-    """Store the rejected lines, once per state of the folder, and return the other records."""
-    spark = records.sparkSession
-    StoredTable(spark, quarantine, REJECTED_LINES).append(rejected_lines(records), f"{kind}.{delivery_name(spark, root)}")
+def _after_quarantine(records: DataFrame, quarantine: str) -> DataFrame:
+    rejected_lines(records).write.parquet(quarantine)
     return data_records(records)

@@ -20,6 +20,7 @@ compared AS (
     FROM files JOIN usual_headers USING (name)
 )
 SELECT folder, file_name,
-       CASE WHEN header = usual THEN 'same' WHEN len(missing || extra) > 0 THEN 'changed' ELSE 'reordered' END AS verdict,
+       CASE WHEN header = usual THEN 'same' WHEN len(missing || extra) > 0 THEN 'changed'
+            ELSE 'reordered' END AS verdict,
        missing AS missing_columns, extra AS extra_columns
 FROM compared

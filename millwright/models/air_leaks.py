@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from millwright.feeds.compressors import motor_state, readings
 from millwright.feeds.incidents import with_incident, with_phase
-from millwright.functions.columns import named
-from millwright.functions.numbers import finite
+from millwright.functions.numbers import finite, quotient
 from millwright.functions.times import epoch_second, zoneless
-from millwright.models.training import robust_features, roc_auc, train, with_probability
-from millwright.operators.timeseries import trailing_window
+from millwright.models.training import quartiles, robust_features, roc_auc, train, with_probability
+from millwright.operators.keyed import look_up
 from millwright.scratch import materialize, new_folder
 from millwright.sources.folders import literal_path
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, read_inputs
 from millwright.sources.schemas import COMPRESSOR_ANALOG
 
 log = logging.getLogger(__name__)
@@ -30,13 +29,12 @@ _MAX_DEVIATION = 10.0
 
 
 def warning_features(raw: DataFrame) -> DataFrame:
-    """Every reading with its signals and their means over the last two minutes, which look only backwards."""
-    rows = readings(raw, *_WARNING_SIGNALS)
-    sums = {f"sum_{name}": (F.sum, F.col(name)) for name in _WARNING_SIGNALS}
-    counts = {f"count_{name}": (F.sum, F.col(name).isNotNull().cast("int")) for name in _WARNING_SIGNALS}
-    means = {f"recent_{name}": finite(F.try_divide(f"sum_{name}", f"count_{name}")) for name in _WARNING_SIGNALS}
-    recent = trailing_window(rows, ["compressor_id"], "second", _SMOOTHING_SECONDS, sums | counts)
-    return rows.join(recent.select("compressor_id", "second", *named(means)), ["compressor_id", "second"])
+    """Every reading with its signals, and their means over the last completed block of two minutes."""
+    rows = readings(raw, *_WARNING_SIGNALS).withColumn("block", quotient("second", _SMOOTHING_SECONDS))
+    for_next_block = rows.groupBy("compressor_id", (F.col("block") + 1).alias("block")).agg(
+        *[finite(F.avg(name)).alias(f"recent_{name}") for name in _WARNING_SIGNALS]
+    )
+    return look_up(rows, for_next_block, ["compressor_id", "block"])
 
 
 def leak_warnings(
@@ -60,8 +58,8 @@ def leak_warnings(
 
 def fit_normal_profile(rows: DataFrame, location: str) -> DataFrame:
     """Save the quartiles of each analog sensor per state of the motor, and return them as loaded from there."""
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"usual_{name}") for name in COMPRESSOR_ANALOG]
-    rows.groupBy(_state().alias("state")).agg(*quartiles).write.parquet(location)
+    usual = [quartiles(name).alias(f"usual_{name}") for name in COMPRESSOR_ANALOG]
+    rows.groupBy(_state().alias("state")).agg(*usual).write.parquet(location)
     return rows.sparkSession.read.parquet(literal_path(location))
 
 
@@ -85,7 +83,7 @@ def _state() -> Column:
 
 def predict_air_leaks(spark: SparkSession, data_dir: str, model_location: str | None = None) -> DataFrame:
     """Learn from the incident reports to warn of an air leak up to ten minutes ahead."""
-    raw, reports = (read_input(spark, data_dir, table) for table in ("compressor_readings", "compressor_incidents"))
+    raw, reports = read_inputs(spark, data_dir, "compressor_readings", "compressor_incidents")
     return leak_warnings(raw, reports, model_location=model_location)
 
 

@@ -88,5 +88,6 @@ def _clip_in_passes(values: DataFrame, keys: Sequence[str], sigmas: float, max_p
 def compressor_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal level and spread of each compressor's pressures and oil temperature."""
     rows = readings(read_input(spark, data_dir, "compressor_readings"), *BASELINE_SENSORS)
-    baselines = clipped_moments(finite_values(rows, ["compressor_id"], BASELINE_SENSORS), ["compressor_id", "sensor_no"])
-    return baselines.select("compressor_id", name_at(BASELINE_SENSORS, "sensor_no").alias("sensor"), *baselines.columns[2:])
+    values = finite_values(rows, ["compressor_id"], BASELINE_SENSORS)
+    baselines = clipped_moments(values, ["compressor_id", "sensor_no"]).withColumnRenamed("sensor_no", "sensor")
+    return baselines.withColumn("sensor", name_at(BASELINE_SENSORS, "sensor"))

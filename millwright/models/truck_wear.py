@@ -8,13 +8,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.feeds.trucks import bin_shares, current_rows, distinct_readouts, with_numeric_sensors
+from millwright.feeds.trucks import current_rows, distinct_readouts, histogram_total, with_numeric_sensors
 from millwright.functions.columns import named
-from millwright.functions.numbers import finite, finite_array, to_flag
+from millwright.functions.numbers import finite, to_flag
 from millwright.models.training import is_held_out, robust_features, roc_auc, train, with_probability
 from millwright.operators.keyed import look_up
 from millwright.scratch import materialize
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_inputs
 from millwright.sources.schemas import TRUCK_COUNTERS, TRUCK_HISTOGRAMS, TRUCK_SPECS
 
 log = logging.getLogger(__name__)
@@ -27,8 +27,7 @@ def usage_features() -> dict[str, Column]:
     """
 
     def mean_bin(bins: tuple[str, ...]) -> Column:
-        weighted = F.transform(bin_shares(finite_array(*bins)), lambda share, bin_no: share * bin_no)
-        return F.aggregate(weighted, F.lit(0.0), lambda total, part: total + part)
+        return F.expr(" + ".join(f"{bin_no} * {name}" for bin_no, name in enumerate(bins))) / histogram_total(bins)
 
     return {
         **{f"rate_{name}": finite(F.try_divide(finite(name), finite("time_step"))) for name in TRUCK_COUNTERS},
@@ -36,7 +35,9 @@ def usage_features() -> dict[str, Column]:
     }
 
 
-def repair_risks(readouts: DataFrame, specs: DataFrame, repairs: DataFrame, model_location: str | None = None) -> DataFrame:
+def repair_risks(
+    readouts: DataFrame, specs: DataFrame, repairs: DataFrame, model_location: str | None = None
+) -> DataFrame:
     """Every truck's ``repair_probability``, by logistic regression on its latest known usage and its specification."""
     inputs = {"age": finite("time_step"), **usage_features()}
     usage = with_numeric_sensors(readouts).dropna(subset="vehicle_id").select("vehicle_id", "line_no", *named(inputs))
@@ -92,11 +93,10 @@ def remaining_lives(readouts: DataFrame, repairs: DataFrame, model_location: str
 
 def predict_truck_repair(spark: SparkSession, data_dir: str, model_location: str | None = None) -> DataFrame:
     """Score every truck's risk of a component repair."""
-    tables = (read_input(spark, data_dir, table) for table in ("truck_readouts", "truck_specs", "truck_repairs"))
+    tables = read_inputs(spark, data_dir, "truck_readouts", "truck_specs", "truck_repairs")
     return repair_risks(*tables, model_location)
 
 
 def predict_remaining_life(spark: SparkSession, data_dir: str, model_location: str | None = None) -> DataFrame:
     """Predict at each truck readout how many time steps remain until the component needs repair."""
-    tables = (read_input(spark, data_dir, table) for table in ("truck_readouts", "truck_repairs"))
-    return remaining_lives(*tables, model_location)
+    return remaining_lives(*read_inputs(spark, data_dir, "truck_readouts", "truck_repairs"), model_location)

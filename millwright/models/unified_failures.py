@@ -79,9 +79,9 @@ def explain_failures(model: PipelineModel, rows: DataFrame, threshold: float = 0
         .join(F.broadcast(per_source), "source_system", "left")
         .select("*", F.posexplode("sensors").alias("sensor_no", "sensor_value"))
         .where(F.col("sensor_value").isNotNull())
-        .withColumn("normalised", F.transform("sensors", lambda v, n: F.when(n == sensor_no, typical_value).otherwise(v)))
     )
-    contributions = score_failures(model, variants, F.col("normalised"), "probability_if_typical").withColumns(
+    with_one_typical = F.transform("sensors", lambda value, n: F.when(n == sensor_no, typical_value).otherwise(value))
+    contributions = score_failures(model, variants, with_one_typical, "probability_if_typical").withColumns(
         {
             "sensor": name_at(UNIFIED_FEATURES, sensor_no),
             "typical_value": typical_value,

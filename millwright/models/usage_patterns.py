@@ -1,33 +1,58 @@
 """The main patterns in how trucks spread their running time over a histogram's bins."""
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.feeds.trucks import bin_shares
-from millwright.functions.numbers import finite_array
+from millwright.feeds.trucks import histogram_total, with_numeric_sensors
 from millwright.sources.inputs import read_input, small_table
 from millwright.sources.schemas import TRUCK_HISTOGRAMS
 
 _RESULT = "component int, bin int, loading double, explained_share double"
 
 
+def covariance(rows: DataFrame) -> np.ndarray | None:
+    """The sample covariance of a table of finite doubles, in one pass; ``None`` unless two rows differ.
+
+    Each task multiplies its rows as a matrix and Spark adds the products up. Rows are taken relative to one of
+    them, which keeps the sums accurate and makes them exactly zero if nothing varies.
+    """
+    some_row = rows.first()
+    if some_row is None:
+        return None
+    origin, size = np.array(some_row), len(some_row) + 1
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            offsets = np.column_stack([column.to_numpy() for column in batch.columns]) - origin
+            with_ones = np.column_stack([np.ones(len(offsets)), offsets])
+            total += with_ones.T @ with_ones
+        yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
+
+    cells = rows.mapInArrow(products, "cell bigint, product double").groupBy("cell").sum("product").collect()
+    sums = np.array([value for _, value in sorted(cells)]).reshape(size, size)
+    count, linear, quadratic = sums[0, 0], sums[0, 1:], sums[1:, 1:]
+    return (quadratic - np.outer(linear, linear) / count) / (count - 1) if quadratic.any() else None
+
+
 def usage_components(readouts: DataFrame, family: int, count: int = 3) -> DataFrame:
     """The leading principal components of a histogram's shares, each signed so that its largest entry is positive."""
-    bins = readouts.select(finite_array(*TRUCK_HISTOGRAMS[family]).alias("bins"))
-    shares = bins.select(bin_shares(F.col("bins")).alias("shares")).dropna()
-    if not shares.agg(F.min("shares") < F.max("shares")).first()[0]:
+    bins = TRUCK_HISTOGRAMS[family]
+    complete = with_numeric_sensors(readouts).withColumn("total", histogram_total(bins))
+    matrix = covariance(complete.where(F.col("total").isNotNull()).selectExpr(*[f"{b} / total AS {b}" for b in bins]))
+    if matrix is None:
         return small_table(readouts.sparkSession, [], _RESULT)
 
-    vectors = shares.select(array_to_vector("shares").alias("shares"))
-    model = PCA(k=count, inputCol="shares", outputCol="scores").fit(vectors)
+    variances, components = np.linalg.eigh(matrix)
     loadings = []
-    for number, (component, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance, strict=True), 1):
+    for number in range(1, count + 1):
+        component, share = components[:, -number], max(variances[-number], 0) / matrix.trace()
         # Entries that differ only by numerical noise count as tied, and the lowest bin decides.
-        largest = np.abs(component).round(12).argmax()
-        signed = component * np.sign(component[largest])
+        signed = component * np.sign(component[np.abs(component).round(12).argmax()])
         loadings += [(number, bin_no, float(loading), float(share)) for bin_no, loading in enumerate(signed)]
     return small_table(readouts.sparkSession, loadings, _RESULT)
 

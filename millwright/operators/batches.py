@@ -3,6 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.slices import number_rows
+
+# Spark finds this many smallest values with a heap per task, and merges the heaps in one.
+_MAX_TOP_ROWS = 10_000
+
+
+def leading_rows(rows: DataFrame, order: str, count: int) -> DataFrame:
+    """The first ``count`` rows by a unique column, as a range filter that reaches the scan."""
+    places = rows.select(order)
+    if count <= _MAX_TOP_ROWS:
+        leading = places.orderBy(order).limit(count)
+    else:
+        leading = number_rows(places, [order], "row_no").where(F.col("row_no") <= count)
+    return rows.where(F.col(order) <= F.lit(leading.agg(F.max(order)).first()[0]))
+
 
 def consecutive_parts(rows: DataFrame, order: str, parts: int) -> dict[int, DataFrame]:
     """Cut rows into at most ``parts`` equally wide ranges of a non-null integer column, by each range's last value.

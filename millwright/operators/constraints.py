@@ -48,7 +48,9 @@ def orphan_keys(rows: DataFrame, row_id: str, key: str, parent: DataFrame) -> Da
     )
 
 
-def bad_text(rows: DataFrame, row_id: str, widths: Mapping[str, int], allowed: Mapping[str, Sequence[str]]) -> DataFrame:
+def bad_text(
+    rows: DataFrame, row_id: str, widths: Mapping[str, int], allowed: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """One row per text that is wider than its column ('length') or outside its allowed values ('domain')."""
     rules = [(name, "length", stored_width(name) > width) for name, width in widths.items()]
     rules += [(name, "domain", ~F.col(name).isin(*values)) for name, values in allowed.items()]

@@ -14,60 +14,70 @@ Continues = Callable[[Column, Column], Column]
 def find_runs(
     rows: DataFrame,
     slices: Slices,
-    values: Sequence[str],
+    tracks: Sequence[str],
     continues: Continues,
-    per: Sequence[str] = (),
+    carry: Sequence[str] = (),
     min_length: int = 1,
 ) -> DataFrame:
-    """One row per run of at least ``min_length`` rows: its keys, ``length``, and its ``first`` and ``last`` row.
+    """One row per run of at least ``min_length`` rows: its keys, ``track_no``, ``length``, ``first`` and ``last`` row.
 
-    Rows are structs of the order columns and ``values``. ``continues(earlier, later)`` tells whether two
-    neighbours belong together. ``per`` divides the groups of ``slices`` into independent sequences.
+    Each of the columns ``tracks``, which have one type, is searched on its own, skipping rows where it is null.
+    ``continues(earlier, later)`` tells whether two neighbouring values belong to one run. The first and last row
+    are structs of the order columns, the track's ``value`` and the ``carry`` columns.
     """
-    keys = [*slices.keys, *per]
-    pieces = _runs_within_slices(slices.assign(rows), keys, slices.order, values, continues)
-    candidates = pieces.where(F.col("at_edge") | (F.col("length") >= min_length))
-    return _join_across_slices(candidates, keys, continues).where(F.col("length") >= min_length)
+    keys = [*slices.keys, "track_no"]
+    ends = _run_ends(slices.assign(rows), slices, tracks, continues, carry)
+    if min_length > 1:
+        ends = ends.where(~(F.col("opens") & F.col("closes")) | F.col("at_edge"))
+    pieces = _pair_ends(ends, keys).where(F.col("at_edge") | (F.col("length") >= min_length))
+    return _join_across_slices(pieces, keys, continues).where(F.col("length") >= min_length)
 
 
-def _runs_within_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], continues: Continues
+def _run_ends(
+    rows: DataFrame, slices: Slices, tracks: Sequence[str], continues: Continues, carry: Sequence[str]
 ) -> DataFrame:
-    window = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    row, earlier, later, opens, closes = map(F.col, ("row", "earlier", "later", "opens", "closes"))
-    marked = (
-        rows.select(*keys, SLICE, *order, F.struct(*order, *values).alias("row"))
-        .withColumns(
-            {
-                "row_no": F.row_number().over(window),
-                "earlier": F.lag(row).over(window),
-                "later": F.lead(row).over(window),
-            }
-        )
-        .withColumns(
-            {
-                "opens": earlier.isNull() | ~holds(continues(earlier, row)),
-                "closes": later.isNull() | ~holds(continues(row, later)),
-                "ends_slice": later.isNull(),
-            }
+    """The values that open or close a run within their slice. One sort of the rows serves all tracks."""
+    # The Python API cannot say IGNORE NULLS for lag and lead.
+    window = f"PARTITION BY {', '.join([*slices.keys, SLICE])} ORDER BY {', '.join(slices.order)}"
+    neighbourhoods = [
+        f"struct({track} AS value, count({track}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS row_no, "
+        f"lag({track}) IGNORE NULLS OVER ({window}) AS earlier, lead({track}) IGNORE NULLS OVER ({window}) AS later)"
+        for track in tracks
+    ]
+    value, earlier, later = (F.col(f"track.{field}") for field in ("value", "earlier", "later"))
+    return (
+        rows.withColumn("_tracks", F.expr(f"array({', '.join(neighbourhoods)})"))
+        .select("*", F.posexplode("_tracks").alias("track_no", "track"))
+        .where(value.isNotNull())
+        .select(
+            *slices.keys,
+            SLICE,
+            "track_no",
+            "track.row_no",
+            F.struct(*slices.order, value, *carry).alias("row"),
+            (earlier.isNull() | ~holds(continues(earlier, value))).alias("opens"),
+            (later.isNull() | ~holds(continues(value, later))).alias("closes"),
+            (earlier.isNull() | later.isNull()).alias("at_edge"),
         )
+        .where(F.col("opens") | F.col("closes"))
     )
 
-    def at_opening(name: str) -> Column:
-        return F.when(opens, F.col(name)).otherwise(F.lag(name).over(window))
 
+def _pair_ends(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per piece of a run that lies within one slice."""
+    window = Window.partitionBy(*keys, SLICE).orderBy("row_no")
+    end = F.struct("row_no", "row", "at_edge")
     return (
-        marked.where(opens | closes)
-        .withColumns({"first": at_opening("row"), "first_no": at_opening("row_no")})
-        .where(closes)
+        ends.withColumn("opening", F.when(F.col("opens"), end).otherwise(F.lag(end).over(window)))
+        .where(F.col("closes"))
         .select(
             *keys,
             SLICE,
-            "first_no",
-            "first",
-            row.alias("last"),
-            (F.col("row_no") - F.col("first_no") + 1).alias("length"),
-            ((F.col("first_no") == 1) | F.col("ends_slice")).alias("at_edge"),
+            F.col("opening.row_no").alias("first_no"),
+            F.col("opening.row").alias("first"),
+            F.col("row").alias("last"),
+            (F.col("row_no") - F.col("opening.row_no") + 1).alias("length"),
+            (F.col("at_edge") | F.col("opening.at_edge")).alias("at_edge"),
         )
     )
 
@@ -75,7 +85,7 @@ def _runs_within_slices(
 def _join_across_slices(pieces: DataFrame, keys: Sequence[str], continues: Continues) -> DataFrame:
     """Only the two outer pieces of each slice meet in one window; inner ones stay with their slice."""
     window = Window.partitionBy(*keys, "inner_slice").orderBy(SLICE, "first_no")
-    goes_on = (F.col("first_no") == 1) & holds(continues(F.lag("last").over(window), F.col("first")))
+    goes_on = (F.col("first_no") == 1) & holds(continues(F.lag("last.value").over(window), F.col("first.value")))
     return (
         pieces.withColumn("inner_slice", F.when(~F.col("at_edge"), F.col(SLICE)))
         .withColumn("goes_on", goes_on)

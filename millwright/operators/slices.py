@@ -9,7 +9,7 @@ summary row of their other ranges. The sample only decides the balance of the wo
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -17,6 +17,8 @@ from millwright.functions.columns import ColumnOrName, all_of, as_column
 from millwright.session import shuffle_partitions
 
 SLICE = "_slice"
+# No slice is cut for fewer rows than this setting says, since each cut has a fixed cost.
+MIN_SLICE_ROWS_SETTING = "spark.millwright.minSliceRows"
 
 # Bounds the sample, the list of cuts and the broadcast of summaries, whatever the size of the data.
 MAX_SLICES = 65_536
@@ -24,6 +26,11 @@ _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
 
+def _slice_count(spark: SparkSession, row_count: int) -> int:
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "2000"))
+    return min(shuffle_partitions(spark) * _SLICES_PER_TASK, row_count // min_rows, MAX_SLICES)
+
+
 def _rows_before(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
     return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -107,8 +114,10 @@ class Slices:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cut_schema: StructType
-    cuts_json: str
-    cut_count: int
+    cuts_json: str = "[]"
+    cut_count: int = 0
+    # Whether the sample suggests that some position holds more rows than a slice should.
+    has_hot_ties: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> "Slices":
@@ -119,12 +128,16 @@ class Slices:
         """
         positions = rows.select(*keys, *order)
         row_count = positions.count() if at_most is None else at_most
-        slice_count = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK, MAX_SLICES)
-        sample = positions.sample(min(1.0, slice_count * _SAMPLES_PER_SLICE / max(row_count, 1)), seed=0)
-        sampled = F.sort_array(F.collect_set(F.struct(*keys, *order)))
-        cuts = F.filter(sampled, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-        cuts_json, cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-        return cls(tuple(keys), tuple(order), positions.schema, cuts_json, cut_count)
+        slice_count = _slice_count(rows.sparkSession, row_count)
+        if slice_count < 2:
+            return cls(tuple(keys), tuple(order), positions.schema)
+        samples_per_slice = min(_SAMPLES_PER_SLICE, row_count // slice_count)
+        sample = positions.sample(slice_count * samples_per_slice / row_count, seed=0)
+        sampled = F.sort_array(F.collect_list(F.struct(*keys, *order)))
+        cuts = F.filter(sampled, lambda _, index: (index + 1) % samples_per_slice == 0)
+        repeated_cuts = F.filter("cuts", lambda cut, index: cut == F.get("cuts", index - 1))
+        found = sample.agg(cuts.alias("cuts")).select(F.to_json("cuts"), F.size("cuts"), F.size(repeated_cuts) > 0)
+        return cls(tuple(keys), tuple(order), positions.schema, *found.first())
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: the number of cuts at or before the row, found by binary search.
@@ -133,21 +146,13 @@ class Slices:
         """
         if SLICE in rows.columns:
             return rows
-        cuts = self._cuts(self.cut_schema)
-        strides = F.lit([2**power for power in range(max(self.cut_count, 1).bit_length())][::-1])
-
-        def cuts_passed(position: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        # The one-element array makes Spark build the position once per row instead of once per comparison.
-        return rows.withColumn(SLICE, F.transform(F.array(F.struct(*self.keys, *self.order)), cuts_passed)[0])
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows to their slices now, for callers that multiply them before scanning."""
-        return self.assign(rows).repartition(*self.keys, SLICE)
+        position = F.struct(*self.keys, *self.order)
+        searched = rows.withColumns({"_position": position, "_cuts": self._cuts(self.cut_schema), "_passed": F.lit(0)})
+        for power in reversed(range(self.cut_count.bit_length())):
+            advance = f"_passed + if(get(_cuts, _passed + {2**power - 1}) <= _position, {2**power}, 0)"
+            searched = searched.withColumn("_passed", F.expr(advance))
+        # Filters cannot pass a generator, so the optimizer does not copy the whole search into each of them.
+        return searched.withColumn(SLICE, F.explode(F.array("_passed"))).drop("_position", "_cuts", "_passed")
 
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure. ``rows`` are read twice, so they must not depend on chance."""
@@ -155,6 +160,8 @@ class Slices:
         group = [*self.keys, SLICE]
         window = Window.partitionBy(*group)
         within = {name: m.fold(m.value).over(m.frame(window, self.order)) for name, m in measures.items()}
+        if not self.cut_count:
+            return rows.withColumns({name: m.combine(within[name], F.lit(None)) for name, m in measures.items()})
         same_group = all_of(F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in group)
         return (
             rows.withColumns(within)
@@ -163,6 +170,16 @@ class Slices:
             .drop("_carried")
         )
 
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """Merge exact copies in a shuffle of their own, but only if some row has enough to swamp its slice."""
+        return rows.distinct() if self.has_hot_ties else rows
+
+    def first_of_ties(self, rows: DataFrame) -> DataFrame:
+        """Keep one row per position, within the shuffle and sort that a scan before or after needs anyway."""
+        position = F.struct(*self.order)
+        is_tie = F.lag(position).over(Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)).eqNullSafe(position)
+        return self.assign(rows).withColumn("_is_tie", is_tie).where(~F.col("_is_tie")).drop("_is_tie")
+
     def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """What each slice needs from the others. At most two groups per slice cross a cut, so this is small."""
         if self.keys:
@@ -180,7 +197,9 @@ class Slices:
         return F.from_json(F.lit(self.cuts_json), ArrayType(fields))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1, at_most: int | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, at_most: int | None = None
+) -> DataFrame:
     """Number all rows consecutively from ``first`` in the given order, without sorting them in one task."""
     numbered = Slices.of(rows, [], order, at_most).scan(rows, **{name: count_before()})
     return numbered.withColumn(name, F.col(name) + first).drop(SLICE)

@@ -52,6 +52,7 @@ def deviation_scores(rows: DataFrame, sensors: Sequence[str], phases: Sequence[s
     )
     wanted = [(number, sensor, phase) for number, sensor in enumerate(sensors) for phase in phases]
     own, normal = F.try_element_at("by_phase", F.col("phase")), F.try_element_at("by_phase", F.lit("normal"))
+    score = F.try_divide(F.abs(own["mean"] - normal["mean"]), normal["stddev"])
     return (
         small_table(rows.sparkSession, wanted, "sensor_no int, sensor string, phase string")
         .join(moments, "sensor_no", "left")
@@ -63,7 +64,7 @@ def deviation_scores(rows: DataFrame, sensors: Sequence[str], phases: Sequence[s
             F.coalesce(normal["count"], F.lit(0)).alias("normal_count"),
             normal["mean"].alias("normal_mean"),
             F.when(normal["varies"], normal["stddev"]).when(normal["count"] > 1, 0.0).alias("normal_stddev"),
-            F.when(normal["varies"], F.try_divide(F.abs(own["mean"] - normal["mean"]), normal["stddev"])).alias("score"),
+            F.when(normal["varies"], score).alias("score"),
         )
     )
 

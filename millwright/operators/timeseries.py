@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from millwright.functions.numbers import quotient
 from millwright.operators.keyed import latest
 
+Fold = Callable[[Column], Column]
+
 _BLOCK_SECONDS = 6 * 3600
+_COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda left, right: F.coalesce(left + right, left, right)}
 
 
 def trailing_window(
@@ -20,24 +23,33 @@ def trailing_window(
     keys: Sequence[str],
     second: str,
     length: int,
-    measures: Mapping[str, tuple[Callable[[Column], Column], Column]],
+    measures: Mapping[str, tuple[Fold, Column]],
 ) -> DataFrame:
     """One row per key and second that has rows, aggregating the ``length`` seconds up to it, both ends included.
 
-    Each measure is a function that can be applied to its own results (``F.sum``, ``F.min`` or ``F.max``) and
-    the value to apply it to.
+    A measure is ``F.sum``, ``F.min`` or ``F.max`` with the value to apply it to. Spark would recompute a sliding
+    frame for every row. With time cut into blocks of that length, a window is instead the tail of one block and
+    the head of the next, and both are running aggregates (van Herk, 1992).
     """
     per_second = rows.groupBy(*keys, second).agg(*[fold(value).alias(name) for name, (fold, value) in measures.items()])
-    window = Window.partitionBy(*keys, "_block").orderBy(second).rangeBetween(-length, 0)
-    return (
-        _in_blocks(per_second, F.col(second), F.col(second) + length)
-        .withColumns({name: fold(F.col(name)).over(window) for name, (fold, _) in measures.items()})
-        .where(F.col("_block") == quotient(second, _BLOCK_SECONDS))
-        .drop("_block")
+    is_own = F.col("_ahead") == 0
+    in_blocks = per_second.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumns(
+        {"_block": quotient(second, length) + F.col("_ahead"), "_offset": F.col(second) % length}
     )
+    block = Window.partitionBy(*keys, "_block")
+
+    def over_window(name: str, fold: Fold) -> Column:
+        head_of_own = fold(F.when(is_own, F.col(name))).over(block.orderBy("_offset"))
+        tail_of_previous = fold(F.when(~is_own, F.col(name))).over(block.orderBy(F.desc("_offset")))
+        return _COMBINE[fold](head_of_own, tail_of_previous)
 
+    totals = [over_window(name, fold).alias(name) for name, (fold, _) in measures.items()]
+    return in_blocks.select(*keys, second, "_ahead", *totals).where(is_own).drop("_ahead")
 
-def hold_on_grid(rows: DataFrame, keys: Sequence[str], second: str, tie_break: str, step: int, max_age: int) -> DataFrame:
+
+def hold_on_grid(
+    rows: DataFrame, keys: Sequence[str], second: str, tie_break: str, step: int, max_age: int
+) -> DataFrame:
     """Repeat each key's latest row at every ``grid_second``, a multiple of ``step``, until it is ``max_age`` old."""
     tick, block = F.col("_tick"), F.col("_block")
     ticked = rows.withColumn("_tick", _next_multiple(F.col(second), step))

@@ -12,11 +12,12 @@ from millwright.feeds import pumps
 from millwright.feeds.feed import Feed
 from millwright.feeds.history import UNIFIED_FEEDS
 from millwright.operators.slices import number_rows
-from millwright.plans.loading import on_invented_clock
-from millwright.plans.table_loads import load_compressor_table, load_machine_table, load_pump_table
+from millwright.plans.loading import CompressorLoad, MachineLoad, PumpLoad, on_invented_clock
+from millwright.plans.table_loads import load_tables
 from millwright.session import side_by_side
-from millwright.sources.inputs import input_delivery, read_input
+from millwright.sources.inputs import input_path, read_input_files, read_inputs
 from millwright.warehouse.calendar import add_hours
+from millwright.warehouse.deliveries import batch_of, next_delivery
 from millwright.warehouse.equipment import PUMP, with_equipment_keys
 from millwright.warehouse.quarantine import quarantine_rows
 from millwright.warehouse.schema import (
@@ -28,7 +29,7 @@ from millwright.warehouse.schema import (
     QUARANTINE,
     Table,
 )
-from millwright.warehouse.star import adopt_history, create_star, seed_equipment, seed_failure_types
+from millwright.warehouse.star import adopt_history, seed_equipment, seed_failure_types
 from millwright.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,12 +77,12 @@ def consolidate(warehouse: Warehouse, drop_sources: bool = False) -> list[Reconc
 def _migrate_new_facts(warehouse: Warehouse) -> None:
     for feed in UNIFIED_FEEDS:
         for delivery in warehouse.batches(feed.fact):
-            if _migration(feed.fact, delivery) not in warehouse.batches(FACT_UNIFIED):
+            if batch_of(feed.fact, delivery) not in warehouse.batches(FACT_UNIFIED):
                 _migrate(warehouse, feed, delivery)
 
 
 def _migrate(warehouse: Warehouse, feed: Feed, delivery: str) -> None:
-    batch = _migration(feed.fact, delivery)
+    batch = batch_of(feed.fact, delivery)
     facts = warehouse.read_batches(feed.fact, [delivery])
     has_label = feed.unified_columns()["label_binary"].isNotNull()
     (unlabelled, first_fact_id), last_id = side_by_side(
@@ -101,45 +102,42 @@ def _migrate(warehouse: Warehouse, feed: Feed, delivery: str) -> None:
 
 
 def _reconcile(warehouse: Warehouse, fact: Table) -> Reconciliation:
-    migrations = [_migration(fact, delivery) for delivery in warehouse.batches(fact)]
+    migrations = [batch_of(fact, delivery) for delivery in warehouse.batches(fact)]
     unified, quarantined = (warehouse.read_batches(table, migrations).count() for table in (FACT_UNIFIED, QUARANTINE))
     return Reconciliation(fact.name, warehouse.read(fact).count(), unified, quarantined)
 
 
-def _migration(fact: Table, delivery: str) -> str:
-    return f"{fact.name}.{delivery}"
-
-
 def consolidate_readings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_sources: bool = False
 ) -> DataFrame:
     """Load the machine, compressor and pump feeds, consolidate them, and return the unified table."""
-    warehouse = create_star(warehouse or Warehouse.temporary(spark))
-    for load in (load_machine_table, load_compressor_table, load_pump_table):
-        load(warehouse, data_dir)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    load_tables(warehouse, data_dir, [MachineLoad, CompressorLoad, PumpLoad])
     consolidate(warehouse, drop_sources)
     return warehouse.read(FACT_UNIFIED).drop("ingested_at")
 
 
 def append_pump_readings(warehouse: Warehouse, readings: DataFrame, delivery: str) -> DataFrame:
     """Insert the usable readings of registered pumps straight into the unified table, and read them back."""
-    batch = f"{pumps.FEED.name}.{delivery}"
+    batch = batch_of(pumps.FEED.fact, delivery)
     if batch not in warehouse.batches(FACT_UNIFIED):
-        row_count, first_id = readings.count(), warehouse.highest_key(FACT_UNIFIED) + 1
+        first_id = warehouse.highest_key(FACT_UNIFIED) + 1
         keyed = with_equipment_keys(readings, warehouse.read(DIM_EQUIPMENT), PUMP)
         keep = pumps.is_usable() & F.col("equipment_key").isNotNull()
-        stamped = on_invented_clock(warehouse, keyed, keep, pumps.CLOCK_STEP, row_count, first_id)
+        stamped = on_invented_clock(warehouse, keyed, keep, pumps.CLOCK_STEP, first_id)
         facts = stamped.withColumns(pumps.FEED.fact_columns())
         unified = pumps.FEED.unify(facts, keep=("measurement_id", "equipment_key", "time_key"))
         written = warehouse.append(FACT_UNIFIED, unified, batch)
-        log.info("Appended %d pump readings and skipped %d", written, row_count - written)
+        log.info("Appended %d pump readings and skipped %d", written, readings.count() - written)
     return warehouse.read_batches(FACT_UNIFIED, [batch])
 
 
 def append_to_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the pump feed to the unified table, by default to a copy of the history, and return the new rows."""
     if warehouse is None:
-        registry, history = (read_input(spark, data_dir, name) for name in ("equipment_registry", "sensor_history"))
+        registry, history = read_inputs(spark, data_dir, "equipment_registry", "sensor_history")
         warehouse = adopt_history(Warehouse.temporary(spark, TRIAL_LOAD_TIME), registry, history)
-    readings = read_input(spark, data_dir, "pump_readings")
-    return append_pump_readings(warehouse, readings, input_delivery(spark, data_dir, "pump_readings"))
+    delivery = next_delivery(warehouse, pumps.FEED.fact, input_path(data_dir, pumps.FEED.name))
+    if delivery is None:
+        return warehouse.read_batches(FACT_UNIFIED, [])
+    return append_pump_readings(warehouse, read_input_files(spark, delivery.paths, pumps.FEED.name), delivery.name)

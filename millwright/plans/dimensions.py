@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millwright.feeds import ALL_FEEDS, machines
 from millwright.operators.keyed import look_up
 from millwright.plans.verification import table_row_counts
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, read_inputs
 from millwright.warehouse.calendar import HourRange, add_hours
 from millwright.warehouse.equipment import KINDS, register_units
 from millwright.warehouse.schema import DIM_EQUIPMENT, DIM_TIME
@@ -66,4 +66,4 @@ def resolved_keys(dimension: DataFrame, facts: DataFrame) -> DataFrame:
 
 def resolve_equipment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the one valid key of equipment that was registered several times, and the facts on each of its keys."""
-    return resolved_keys(read_input(spark, data_dir, "equipment_registry"), read_input(spark, data_dir, "sensor_history"))
+    return resolved_keys(*read_inputs(spark, data_dir, "equipment_registry", "sensor_history"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.feeds import compressors
-from millwright.feeds.feed import ACCEPTED
 from millwright.feeds.incidents import incident_spans, with_incident
 from millwright.functions.columns import holds, named
 from millwright.functions.times import from_epoch_second, month_key
@@ -25,7 +24,9 @@ _CHUNK = "through_"
 _INCIDENTS_PER_PARTITION = 100_000
 
 
-def append_in_chunks(table: StoredTable, rows: DataFrame, order: str, chunks: int, stop_after: int | None = None) -> int:
+def append_in_chunks(
+    table: StoredTable, rows: DataFrame, order: str, chunks: int, stop_after: int | None = None
+) -> int:
     """Append the rows beyond the last stored chunk in ascending ranges of ``order``, and return how many.
 
     A chunk is named after the end of its range, so a restart goes on from there, with any number of chunks.
@@ -42,7 +43,7 @@ def append_in_chunks(table: StoredTable, rows: DataFrame, order: str, chunks: in
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the compressor feed in chunks with a stop, a restart and a further run, and account for it by hour."""
-    accepted = read_input(spark, data_dir, "compressor_readings").where(compressors.FEED.outcome() == ACCEPTED)
+    accepted = read_input(spark, data_dir, "compressor_readings").where(compressors.FEED.is_accepted())
     facts = accepted.select("reading_no", "compressor_id", *named(compressors.FEED.fact_columns()))
     table = StoredTable(spark, location or new_folder(spark, "compressor-facts"), facts.schema)
     load = partial(append_in_chunks, table, facts, "reading_no", chunks=2)

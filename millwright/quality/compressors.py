@@ -1,15 +1,16 @@
 """Faults of the compressors' loggers and sensors."""
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.feeds.compressors import MAX_SILENCE_SECONDS, SAMPLING_SECONDS, readings, time_slices, timed_rows
+from millwright.feeds.compressors import MAX_SILENCE_SECONDS, SAMPLING_SECONDS, in_time_order, timed_rows
 from millwright.functions.columns import name_at
 from millwright.functions.numbers import quotient
 from millwright.functions.times import from_epoch_second
 from millwright.operators.runs import find_runs
-from millwright.operators.slices import SLICE, Slices, max_before
-from millwright.operators.statistics import finite_values
+from millwright.operators.slices import Slices, max_before
 from millwright.sources.inputs import read_input
 from millwright.sources.schemas import COMPRESSOR_ANALOG
 
@@ -40,20 +41,11 @@ def logger_gaps(raw: DataFrame, longer_than: int = MAX_SILENCE_SECONDS) -> DataF
 
 def stuck_runs(raw: DataFrame, min_readings: int = 18) -> DataFrame:
     """The runs in which an analog sensor reported exactly the same value. Missing values do not end a run."""
-    slices = time_slices(raw)
-    placed = slices.spread(readings(raw, *COMPRESSOR_ANALOG))
-    values = finite_values(placed, ["compressor_id", SLICE, *slices.order], COMPRESSOR_ANALOG)
-    runs = find_runs(
-        values,
-        slices,
-        ["value"],
-        lambda earlier, later: earlier["value"] == later["value"],
-        per=["sensor_no"],
-        min_length=min_readings,
-    )
+    rows, slices = in_time_order(raw, *COMPRESSOR_ANALOG)
+    runs = find_runs(slices.first_of_ties(rows), slices, COMPRESSOR_ANALOG, operator.eq, min_length=min_readings)
     return runs.select(
         "compressor_id",
-        name_at(COMPRESSOR_ANALOG, "sensor_no").alias("sensor"),
+        name_at(COMPRESSOR_ANALOG, "track_no").alias("sensor"),
         F.col("first.reading_no").alias("first_reading_no"),
         from_epoch_second("first.second").alias("started_at"),
         from_epoch_second("last.second").alias("ended_at"),

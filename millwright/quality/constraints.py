@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators.constraints import bad_text, missing_values, orphan_keys, repeated_keys
 from millwright.operators.unions import stack
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, read_inputs
 from millwright.sources.schemas import MACHINE_MEASURES
 from millwright.warehouse.calendar import STANDARD_HOURS
 from millwright.warehouse.schema import DIM_EQUIPMENT, DIM_TIME, FACT_UNIFIED, Table
@@ -95,5 +95,5 @@ def check_text_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check all constraints of all tables at once; by default, in a warehouse that holds the earlier tables."""
     if warehouse is None:
-        warehouse = adopt_history(Warehouse.temporary(spark), *(read_input(spark, data_dir, t) for t in _EARLIER_TABLES))
+        warehouse = adopt_history(Warehouse.temporary(spark), *read_inputs(spark, data_dir, *_EARLIER_TABLES))
     return violation_counts(warehouse)

@@ -7,7 +7,7 @@ from millwright.feeds.trucks import current_rows, with_legacy_outcomes
 from millwright.functions.columns import name_at
 from millwright.functions.numbers import finite, parse_decimal, to_flag
 from millwright.operators.keyed import latest
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, read_inputs
 from millwright.sources.schemas import TRUCK_SENSORS, TRUCK_TEXT_SENSOR
 
 
@@ -59,7 +59,7 @@ def sensor_profile(readouts: DataFrame) -> DataFrame:
 
 def truck_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which training trucks the legacy labelling rule marks wrongly."""
-    return label_verdicts(*(read_input(spark, data_dir, t) for t in ("truck_readouts", "truck_labels", "truck_repairs")))
+    return label_verdicts(*read_inputs(spark, data_dir, "truck_readouts", "truck_labels", "truck_repairs"))
 
 
 def truck_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,27 +52,31 @@ def read_records(
 ) -> DataFrame:
     """Every line with its ``fields``, the parsed ``columns``, and a ``problem`` that is null for data lines.
 
-    ``per_file`` are further columns computed from ``header``, once per file instead of once per line.
+    ``has_all_columns`` tells whether its file has them all. ``per_file`` are further columns computed from
+    ``header``, once per file instead of once per line.
     """
-    places = F.transform(
-        F.lit([column.header for column in columns.values()]),
-        lambda name: F.array_position("header", name).cast("int") - 1,
-    )
+    # Numbers are parsed in a loop. Spelt out column by column, they make a method too long for the JVM to compile.
+    numeric = [name for name, column in columns.items() if column.parse is parse_decimal]
+    in_order = [*numeric, *(name for name in columns if name not in numeric)]
+    numbers = F.transform(F.slice("places", 1, len(numeric)), lambda place: parse_decimal(F.get("fields", place)))
+    wanted = F.lit([columns[name].header for name in in_order])
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     layouts = file_headers(lines).select(*FILE, "header", places.alias("places"), *named(per_file or {}))
 
-    def bind(index: int, column: CsvColumn) -> Column:
+    def bind(name: str, column: CsvColumn) -> Column:
+        index = in_order.index(name)
         place = F.col("places")[index]
-        value = column.parse(F.get("fields", place))
+        value = F.col("numbers")[index] if name in numeric else column.parse(F.get("fields", place))
         return value if column.if_absent is None else F.when(place < 0, column.if_absent).otherwise(value)
 
     fields, header = F.col("fields"), F.col("header")
     problem = F.when(F.size(fields) != F.size(header), RAGGED_LINE).when(fields == header, REPEATED_HEADER)
-    values = {name: bind(index, column) for index, (name, column) in enumerate(columns.items())}
     return (
         filled_lines(lines)
-        .join(materialize(layouts, "headers"), list(FILE))
         .withColumn("fields", split_fields("line_text"))
-        .withColumns({"problem": problem, **values})
+        .join(materialize(layouts, "headers"), list(FILE))
+        .withColumns({"numbers": numbers, "problem": problem, "has_all_columns": F.array_min("places") >= 0})
+        .withColumns({name: bind(name, column) for name, column in columns.items()})
     )
 
 

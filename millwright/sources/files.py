@@ -1,5 +1,7 @@
 """Delivered files as tables: one row per file, or one row per line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,27 +13,36 @@ LATIN_1 = "ISO-8859-1"
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The ``folder`` (relative to ``root``), ``file_name``, ``size_bytes`` and ``modified_at`` of matching files.
+    """The matching files with their ``folder`` below ``root``, name, full path, size and time of change.
 
     No file is opened. As everywhere in Spark, empty files and names that start with '.' or '_' are left out.
     """
     listing = spark.read.load(literal_path(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return listing.select(
-        *_file_columns(spark, root), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
+        *_file_columns(spark, root),
+        "path",
+        F.col("length").alias("size_bytes"),
+        F.unix_millis("modificationTime").alias("modified_ms"),
     )
 
 
 def read_lines(
-    spark: SparkSession, root: str, pattern: str = "*", encoding: str = UTF_8, skip_unreadable: bool = False
+    spark: SparkSession,
+    root: str,
+    pattern: str = "*",
+    encoding: str = UTF_8,
+    only: Sequence[str] = (),
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """The lines of matching files, in the shape of the ``landing_lines`` table. Large files are read in parallel.
 
-    ``line_bytes`` is the length of a line in the file, without its line feed.
+    ``only`` narrows the search to some paths below ``root``. ``line_bytes`` is the length of a line in its file,
+    without the line feed.
     """
     reader = spark.read.options(
         **_text_options(pattern), ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable
     )
-    return with_line_order(_decode(reader.text(literal_path(root)), root, encoding))
+    return with_line_order(_decode(reader.text([literal_path(path) for path in only or [root]]), root, encoding))
 
 
 def watch_lines(spark: SparkSession, root: str, pattern: str, max_bytes_per_batch: int) -> DataFrame:
@@ -55,12 +66,6 @@ def with_line_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", place).drop("split_start")
 
 
-def delivery_name(spark: SparkSession, root: str) -> str:
-    """A name for the files now at a path, which changes when any is added, removed or rewritten."""
-    digest = F.bit_xor(F.xxhash64(*FILE, "size_bytes", "modified_at"))
-    return "files-" + list_files(spark, root).agg(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]
-
-
 def _text_options(pattern: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": pattern, "lineSep": "\n"}
 

@@ -20,9 +20,13 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.path = self._root.toString()
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead of a folder."""
+        return self._files.isFile(self._root)
+
     def uri_prefix(self) -> str:
-        """How the escaped URIs of the files at this path start. The path may name a single file."""
-        folder = self._root.getParent() if self._files.isFile(self._root) else self._root
+        """How the escaped URIs of the files at this path start."""
+        folder = self._root.getParent() if self.is_file() else self._root
         return self._hadoop_path(folder.toString()).toUri().toString().rstrip("/") + "/"
 
     def names(self, subfolder: str = ".") -> list[str]:

@@ -8,19 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millwright.sources.files import delivery_name
 from millwright.sources.folders import literal_path
 from millwright.sources.schemas import input_schema
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """Where an input table lies, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared schema."""
-    return spark.read.schema(input_schema(table)).parquet(literal_path(f"{data_dir}/{table}.parquet"))
+    """Read an input table with its declared schema."""
+    return read_input_files(spark, [input_path(data_dir, table)], table)
+
+
+def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several input tables."""
+    return [read_input(spark, data_dir, table) for table in tables]
 
 
-def input_delivery(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The name under which loads remember the present files of an input table."""
-    return delivery_name(spark, f"{data_dir}/{table}.parquet")
+def read_input_files(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
+    """Read some of an input table's files."""
+    return spark.read.schema(input_schema(table)).parquet(*map(literal_path, paths))
 
 
 def place_in_files() -> Column:

@@ -188,7 +188,7 @@ class MergedTable(PartitionedTable):
         """
         if batch not in self.batches():
             touched = self._stored_partitions_of(changes)
-            self.replace(touched, reconcile(changes.unionByName(self.read_partitions(touched))), batch)
+            self.replace(touched, reconcile(self.read_partitions(touched).unionByName(changes)), batch)
 
     def _pieces(self) -> list[tuple[int, str]]:
         return list(dict(super()._pieces()).items())

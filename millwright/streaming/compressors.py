@@ -20,6 +20,8 @@ DAYS_PER_PARTITION = 30
 
 _READINGS_PER_PARTITION = 10_000_000
 _DAY = 24 * 3600
+_WINDOW_SECONDS = 600
+_SLIDE_SECONDS = 300
 
 
 def _by_reading_no(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
@@ -31,9 +33,11 @@ def _period(second: Column, days: int) -> Column:
     return quotient(second, days * _DAY)
 
 
-class CompressorLoad(StreamJob):
+class CompressorIngest(StreamJob):
     """Stores each reading once in the unified layout, and quarantines rows without a time in the calendar."""
 
+    feeds = ("compressor_readings",)
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", f"reason string, {input_schema(FEED.name)}")
@@ -64,6 +68,8 @@ class CompressorLoad(StreamJob):
 class CompressorWindows(StreamJob):
     """Keeps sliding ten-minute windows of reading time, which a late reading can still change."""
 
+    feeds = ("compressor_readings",)
+
     def __init__(self, spark: SparkSession, location: str, days_per_partition: int = DAYS_PER_PARTITION):
         super().__init__(spark, location)
         self._seen = _by_reading_no(
@@ -75,18 +81,20 @@ class CompressorWindows(StreamJob):
         self._windows = MergedTable(
             spark,
             f"{location}/windows",
-            "compressor_id string, window_start timestamp_ntz, reading_count bigint, current_sum double, "
+            "compressor_id string, start_second bigint, reading_count bigint, current_sum double, "
             "current_count bigint, max_oil_temperature double, min_reservoirs double",
-            _period(epoch_second("window_start"), days_per_partition),
+            _period(F.col("start_second"), days_per_partition),
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return timed_rows(raw, "motor_current", "oil_temperature", "reservoirs")
 
     def store(self, rows: DataFrame, batch: str) -> None:
+        latest_start = F.col("second") - F.col("second") % _SLIDE_SECONDS
+        starts = F.array(*[latest_start - back for back in range(0, _WINDOW_SECONDS, _SLIDE_SECONDS)])
         contributions = self._seen.append_unseen(rows, "reading_no", batch).select(
             "compressor_id",
-            F.window(from_epoch_second("second"), "10 minutes", "5 minutes")["start"].alias("window_start"),
+            F.explode(starts).alias("start_second"),
             F.lit(1).alias("reading_count"),
             F.col("motor_current").alias("current_sum"),
             F.col("motor_current").isNotNull().cast("int").alias("current_count"),
@@ -97,7 +105,7 @@ class CompressorWindows(StreamJob):
 
     @staticmethod
     def _combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("compressor_id", "window_start").agg(
+        return parts.groupBy("compressor_id", "start_second").agg(
             *[F.sum(name).alias(name) for name in ("reading_count", "current_sum", "current_count")],
             F.max("max_oil_temperature").alias("max_oil_temperature"),
             F.min("min_reservoirs").alias("min_reservoirs"),
@@ -106,7 +114,7 @@ class CompressorWindows(StreamJob):
     def result(self) -> DataFrame:
         return self._windows.read().select(
             "compressor_id",
-            "window_start",
+            from_epoch_second("start_second").alias("window_start"),
             "reading_count",
             F.try_divide("current_sum", "current_count").alias("mean_motor_current"),
             "max_oil_temperature",
@@ -117,6 +125,8 @@ class CompressorWindows(StreamJob):
 class LowPressureAlarms(StreamJob):
     """Keeps one alarm per burst of low-pressure signals. A late signal can extend an alarm or join two."""
 
+    feeds = ("compressor_readings",)
+
     def __init__(self, spark: SparkSession, location: str, days_per_partition: int = 12 * DAYS_PER_PARTITION):
         super().__init__(spark, location)
         self._days = days_per_partition
@@ -168,6 +178,8 @@ class LowPressureAlarms(StreamJob):
 class IncidentMatches(StreamJob):
     """Matches a stream of readings with a stream of incident reports, whichever arrives first."""
 
+    feeds = ("compressor_readings", "compressor_incidents")
+
     def __init__(self, spark: SparkSession, location: str, days_per_partition: int = DAYS_PER_PARTITION):
         super().__init__(spark, location)
         self._days = days_per_partition

@@ -18,6 +18,7 @@ class SourceSummary(StreamJob):
     The state is a few counters per source and day, so Spark's own state store holds it without a watermark.
     """
 
+    feeds = ("sensor_history",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str):

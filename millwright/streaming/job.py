@@ -18,21 +18,25 @@ from millwright.sources.schemas import input_schema
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 
-def watch_feed(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The rows of the Parquet files that appear under ``inbox``, with the declared schema of an input table."""
-    reader = spark.readStream.schema(input_schema(table)).options(**stream_options(max_bytes_per_batch))
-    return reader.parquet(literal_path(inbox), recursiveFileLookup=True)
-
-
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie together under ``location``."""
 
+    # The input tables whose rows the job's streams carry.
+    feeds: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
 
+    def watch(self, *inboxes: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> list[DataFrame]:
+        """One stream per feed, of the Parquet files that appear under its inbox. Files must appear complete."""
+        options = {**stream_options(max_bytes_per_batch), "recursiveFileLookup": "true"}
+        return [
+            self.spark.readStream.schema(input_schema(feed)).options(**options).parquet(literal_path(inbox))
+            for feed, inbox in zip(self.feeds, inboxes, strict=True)
+        ]
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from where the job last stopped, looking for new rows ``every`` so often, such as '1 minute'.
 
@@ -48,9 +52,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, stop, and return the result."""
-        self.start(*streams).awaitTermination()
+    def catch_up(self, *inboxes: str) -> DataFrame:
+        """Process all that has arrived in the inboxes since the last run, stop, and return the result."""
+        self.start(*self.watch(*inboxes)).awaitTermination()
         return self.result()
 
     @abstractmethod

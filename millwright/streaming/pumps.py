@@ -18,13 +18,8 @@ from millwright.streaming.job import MAX_BYTES_PER_BATCH, StreamJob
 _PUMPS_PER_PARTITION = 100_000
 
 
-def watch_pump_files(spark: SparkSession, root: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The lines of the pump files that appear under a landing folder. A file must be complete when it appears."""
-    return watch_lines(spark, root, PUMP_FILES, max_bytes_per_batch)
-
-
-class PumpFileLoad(StreamJob):
-    """Ingests each file of ``watch_pump_files`` once, and quarantines the lines that it rejects."""
+class PumpFileIngest(StreamJob):
+    """Ingests each pump CSV file under a landing folder once, and quarantines the lines that it rejects."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -34,6 +29,10 @@ class PumpFileLoad(StreamJob):
             spark, f"{location}/readings", f"folder string, pump_id bigint, {measures}, is_failing boolean"
         )
 
+    def watch(self, root: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> list[DataFrame]:
+        """The lines of the pump files that appear under a landing folder. Files must appear complete."""
+        return [watch_lines(self.spark, root, PUMP_FILES, max_bytes_per_batch)]
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
 
@@ -56,6 +55,8 @@ class PumpStatus(StreamJob):
     it keep rows of their own, because a healthy reading that arrives late may fall between any two of them.
     """
 
+    feeds = ("pump_readings",)
+
     def __init__(self, spark: SparkSession, location: str, alert_streak: int = 3):
         super().__init__(spark, location)
         self._alert_streak = alert_streak

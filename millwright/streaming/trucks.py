@@ -17,6 +17,8 @@ _TRUCKS_PER_PARTITION = 100_000
 class TruckSnapshot(StreamJob):
     """Keeps each truck's readout with the greatest time step. An older one that arrives late changes nothing."""
 
+    feeds = ("truck_readouts",)
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._snapshot = MergedTable(

@@ -1,5 +1,6 @@
 """The hourly calendar dimension."""
 
+import threading
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -21,7 +22,10 @@ from millwright.warehouse.schema import DIM_TIME
 from millwright.warehouse.store import Warehouse
 
 _HOUR = timedelta(hours=1)
-_HOURS_PER_TASK = 1_000_000
+_HOURS_PER_TASK = 250_000
+
+# Loads that overlap must not both add the same hours.
+_extending = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -81,13 +85,14 @@ def add_hours(warehouse: Warehouse, hours: HourRange = STANDARD_HOURS) -> int:
 
     The names of the stored ranges tell which hours are present, so no stored row needs to be read.
     """
-    stored = [HourRange.of_batch(batch) for batch in warehouse.batches(DIM_TIME)]
-    if any(present.covers(hours) for present in stored):
-        return 0
-    new_hours = hours.rows(warehouse.spark).withColumn("range_no", F.lit(len(stored) + 1))
-    for present in stored:
-        new_hours = new_hours.where(~F.col("hour_no").between(present.start, present.stop - 1))
-    return warehouse.append(DIM_TIME, new_hours, hours.batch)
+    with _extending:
+        stored = [HourRange.of_batch(batch) for batch in warehouse.batches(DIM_TIME)]
+        if any(present.covers(hours) for present in stored):
+            return 0
+        new_hours = hours.rows(warehouse.spark).withColumn("range_no", F.lit(len(stored) + 1))
+        for present in stored:
+            new_hours = new_hours.where(~F.col("hour_no").between(present.start, present.stop - 1))
+        return warehouse.append(DIM_TIME, new_hours, hours.batch)
 
 
 def in_stored_calendar(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

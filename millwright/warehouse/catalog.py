@@ -1,6 +1,7 @@
 """The warehouse as SQL users see it: a namespace of external tables with one partition per complete batch."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -49,9 +50,10 @@ class Namespace:
 
     def check_ownership(self) -> None:
         """Refuse a namespace that exists but was not made for this warehouse."""
-        catalog = self.spark.catalog
-        if catalog.databaseExists(self.name) and catalog.getDatabase(self.name).locationUri != self._own_folder:
-            raise ValueError(f"The namespace {self.name} is already used for another location")
+        if self.spark.catalog.databaseExists(self.name):
+            location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+            if location != self._own_folder:
+                raise ValueError(f"The namespace {self.name} is already used for another location: {location}")
 
 
 def _literal(text: str) -> str:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.failures import FAILURE_MODES
@@ -60,6 +60,10 @@ class Field:
     default: bool | int | str | None = None
     defaults_to_load_time: bool = False
 
+    def default_value(self, load_time: datetime) -> Column:
+        """The value for rows that omit the column."""
+        return zoneless(load_time) if self.defaults_to_load_time else F.lit(self.default).cast(self.data_type)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -81,11 +85,7 @@ class Table:
     def conform(self, rows: DataFrame, load_time: datetime) -> DataFrame:
         """Pick the table's columns by name. Omitted ones get their default; a null that was given stays null."""
         given = set(rows.columns)
-        defaults = {
-            field.name: zoneless(load_time) if field.defaults_to_load_time else F.lit(field.default).cast(field.data_type)
-            for field in self.fields
-            if field.name not in given
-        }
+        defaults = {field.name: field.default_value(load_time) for field in self.fields if field.name not in given}
         return rows.withColumns(defaults).select(*[field.name for field in self.fields])
 
 
@@ -199,8 +199,11 @@ QUARANTINE = Table(
         Field("quarantined_at", "timestamp_ntz", defaults_to_load_time=True),
     ),
 )
+DELIVERED_FILES = Table(
+    "delivered_files", (Field("path", "string", required=True), *_fields("bigint", "size_bytes", "modified_ms"))
+)
 
 DIMENSIONS = (DIM_EQUIPMENT, DIM_TIME, DIM_FAILURE_TYPE)
 SOURCE_FACTS = (FACT_MACHINE, FACT_TRUCK, FACT_COMPRESSOR, FACT_PUMP)
 # Every table comes after the tables it points to.
-ALL_TABLES = (*DIMENSIONS, QUARANTINE, *SOURCE_FACTS, FACT_FLEET_EVENTS, FACT_UNIFIED, TRUCK_TRIAL)
+ALL_TABLES = (*DIMENSIONS, DELIVERED_FILES, QUARANTINE, *SOURCE_FACTS, FACT_FLEET_EVENTS, FACT_UNIFIED, TRUCK_TRIAL)

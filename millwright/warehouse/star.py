@@ -26,11 +26,15 @@ def create_star(warehouse: Warehouse, registry: DataFrame | None = None) -> Ware
 
     The equipment dimension starts with the rows of ``registry``, or empty.
     """
+    if registry is None:
+        start_equipment = partial(warehouse.create, DIM_EQUIPMENT)
+    else:
+        start_equipment = partial(adopt, warehouse, DIM_EQUIPMENT, registry)
     side_by_side(
         warehouse.spark,
+        start_equipment,
         partial(add_hours, warehouse),
         partial(seed_failure_types, warehouse),
-        partial(warehouse.create, DIM_EQUIPMENT) if registry is None else partial(adopt, warehouse, DIM_EQUIPMENT, registry),
         partial(warehouse.create, *map(warehouse.current, SOURCE_FACTS)),
     )
     return warehouse

@@ -32,6 +32,8 @@ class Warehouse:
         self._opened: dict[str, StoredTable] = {}
         self.namespace = Namespace(spark, namespace, self._folder.path)
         self.namespace.check_ownership()
+        if self._folder.names():
+            self.create(*self.tables())
 
     @classmethod
     def temporary(cls, spark: SparkSession, load_time: datetime | None = None) -> "Warehouse":

@@ -2,14 +2,19 @@
 
 import inspect
 import math
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright.sources.schemas import INPUT_TABLES
 
+CASES = ("typical", "awkward", "empty")
+
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, as sorted tuples."""
@@ -31,11 +36,14 @@ def sql_file(job: Callable) -> Path:
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view of every input table."""
+    """A DuckDB connection that holds every input table.
+
+    The tables are copied in, because DuckDB trusts Parquet statistics, which leave NaN out.
+    """
     connection = duckdb.connect()
     for table in INPUT_TABLES:
         path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(table)
     return connection
 
 
@@ -47,6 +55,37 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def assert_scalable_plan(result: DataFrame) -> None:
+    """The plan has no join without keys, no row-at-a-time Python and no window over all rows."""
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
+
+
+def check_job(spark: SparkSession, job: Callable, data_dir: str) -> None:
+    """Run a job, check its plan, and compare its result with its SQL if it has any."""
+    result = job(spark, data_dir)
+    assert_scalable_plan(result)
+    if sql_file(job).exists():
+        assert_matches_sql(result, sql_file(job).read_text(encoding="utf-8"), data_dir)
+    else:
+        rows_of(result)
+
+
+def check_in_background(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dirs: Mapping[str, str], jobs: Mapping[str, Callable]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start ``check_job`` for all of a module's selected cases. On small tables a job mostly waits, so they overlap."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(check_job, spark, jobs[case["job"]], data_dirs[case["tables"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=_sort_key)
 
