@@ -17,7 +17,7 @@ from millwright.plans.verification import log_calendar, table_row_counts, verifi
 from millwright.quality.constraints import violation_counts
 from millwright.session import build_session
 from millwright.sources.files import read_lines
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, small_table
 from millwright.sources.schemas import TRUCK_SENSORS
 from millwright.streaming import STREAM_JOBS
 from millwright.warehouse.schema import FACT_UNIFIED
@@ -123,6 +123,11 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return table_row_counts(warehouse)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders whose Parquet files are no longer needed. Nothing is removed."""
+    return small_table(spark, [(folder,) for folder in _warehouse(spark, options).unused_folders()], "folder string")
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Profile the CSV files under a folder."""
     if options.report in _LINE_REPORTS:
@@ -180,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit)
     option = add("reset", _reset)
     option("--drop-namespace", action="store_true", help="drop the tables and the namespace instead")
+    add("unused", _unused)
     option = add("profile", _profile, on_warehouse=False)
     option("folder")
     option("--report", choices=["files", "manifest", *_LINE_REPORTS], default="files")

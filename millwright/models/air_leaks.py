@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from millwright.feeds.compressors import motor_state, readings
 from millwright.feeds.incidents import with_incident, with_phase
+from millwright.functions.columns import name_at
 from millwright.functions.numbers import finite, quotient
 from millwright.functions.times import epoch_second, zoneless
-from millwright.models.training import quartiles, robust_features, roc_auc, train, with_probability
+from millwright.models.training import robust_features, roc_auc, train, with_probability
 from millwright.operators.keyed import look_up
+from millwright.operators.statistics import usual_levels
 from millwright.scratch import materialize, new_folder
 from millwright.sources.folders import literal_path
 from millwright.sources.inputs import read_input, read_inputs
@@ -57,9 +59,12 @@ def leak_warnings(
 
 
 def fit_normal_profile(rows: DataFrame, location: str) -> DataFrame:
-    """Save the quartiles of each analog sensor per state of the motor, and return them as loaded from there."""
-    usual = [quartiles(name).alias(f"usual_{name}") for name in COMPRESSOR_ANALOG]
-    rows.groupBy(_state().alias("state")).agg(*usual).write.parquet(location)
+    """Save each analog sensor's usual level per state of the motor, and return them as loaded from there."""
+    levels = usual_levels(rows.withColumn("state", _state()), ["state"], COMPRESSOR_ANALOG)
+    entry = F.struct(name_at(COMPRESSOR_ANALOG, "sensor_no"), F.struct("median", "spread"))
+    per_state = levels.groupBy("state").agg(F.map_from_entries(F.collect_list(entry)).alias("usual"))
+    usual = [F.try_element_at("usual", F.lit(name)).alias(f"usual_{name}") for name in COMPRESSOR_ANALOG]
+    per_state.select("state", *usual).write.parquet(location)
     return rows.sparkSession.read.parquet(literal_path(location))
 
 
@@ -67,9 +72,8 @@ def with_anomaly_score(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Add the root mean square of the sensors' distances from their usual level; a missing sensor counts as usual."""
 
     def deviation(name: str) -> Column:
-        low, median, high = (F.col(f"usual_{name}")[position] for position in range(3))
-        distance = F.abs(F.col(name) - median)
-        return F.when(distance > 0, F.least(F.try_divide(distance, high - low), F.lit(_MAX_DEVIATION))).otherwise(0.0)
+        distance, spread = F.abs(F.col(name) - F.col(f"usual_{name}.median")), F.col(f"usual_{name}.spread")
+        return F.when(distance > 0, F.least(F.try_divide(distance, spread), F.lit(_MAX_DEVIATION))).otherwise(0.0)
 
     score = F.sqrt(sum(deviation(name) ** 2 for name in COMPRESSOR_ANALOG) / len(COMPRESSOR_ANALOG))
     # The profile has one row for each of the four states.

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.statistics import usual_levels
 from millwright.scratch import new_folder
 
 SEED = 17
@@ -22,21 +23,17 @@ def is_held_out(identifier: str) -> Column:
     return F.col(identifier) % 5 == 0
 
 
-def quartiles(name: str) -> Column:
-    """The approximate lower quartile, median and upper quartile of a column, which spikes do not move."""
-    return F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
-
-
 def robust_features(training: DataFrame, inputs: Sequence[str], also: Sequence[str] = ()) -> list[Transformer]:
     """Stages that assemble ``features`` for a linear model from ``inputs`` and the ready-made columns ``also``.
 
     Inputs are centred on their training median, scaled by their interquartile range and clipped, so a spike
     has bounded weight and a missing value counts as typical.
     """
+    levels = {inputs[number]: level for number, *level in usual_levels(training, [], inputs).collect()}
     columns = []
-    for name, found in zip(inputs, training.agg(*map(quartiles, inputs)).first(), strict=True):
-        low, median, high = map(float, found or (0, 0, 0))
-        scaled = f"coalesce(nanvl(({name} - {median!r}D) / {high - low or 1.0!r}D, 0D), 0D)"
+    for name in inputs:
+        median, spread = levels.get(name, (0.0, 0.0))
+        scaled = f"coalesce(nanvl(({name} - double('{median}')) / double('{spread or 1}'), 0D), 0D)"
         columns.append(f"greatest(-{_MAX_SCALED}D, least({_MAX_SCALED}D, {scaled})) AS scaled_{name}")
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),

@@ -1,6 +1,8 @@
 """Time intervals: merging them, and finding those that cover a moment.
 
 Intervals and moments of one key are never compared pair by pair, which would be quadratic for a busy key.
+Instead a span, which covers the seconds from its ``start_second`` up to but excluding its ``end_second``, is cut
+into cells of an hour, a minute or a second. A moment lies in exactly three such cells, so covering is an equi-join.
 """
 
 from collections.abc import Sequence
@@ -35,50 +37,48 @@ def number_periods(
 
 
 def lowest_covering(moments: DataFrame, spans: DataFrame, keys: Sequence[str], second: Column, value: str) -> DataFrame:
-    """Give each moment the lowest ``value`` among the spans of its key that cover it, or null.
+    """Give each moment the lowest ``value`` among the spans of its key that cover its ``second``, or null.
 
-    A span covers the seconds from its ``start_second`` up to but excluding its ``end_second``. Spans are cut
-    into whole hours, whole minutes and single seconds, and equal cells are merged. However many spans overlap,
-    an hour then has at most 3,661 cells, and a moment needs one join row and three lookups.
+    Equal cells are merged. However many spans overlap, an hour then has at most 3,661 cells, and a moment needs
+    one join row and three lookups.
     """
-    start, end = F.col("start_second"), F.col("end_second")
-    cells = spans.select(*keys, start, end, value, F.lit(False).alias("is_cell")).where(start < end)
-    for width in _CELL_SECONDS:
-        cells = _cut(cells, width, only_if=~F.col("is_cell"))
-        cells = cells.withColumn("is_cell", F.col("is_cell") | (end - start == width))
     hours = (
-        cells.groupBy(*keys, quotient(start, _HOUR).alias("_hour"), _cell_id(start, end - start).alias("cell"))
+        _cells(spans.select(*keys, "start_second", "end_second", value))
+        .groupBy(*keys, "_hour", "_cell")
         .agg(F.min(value).alias(value))
         .groupBy(*keys, "_hour")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cell", value))).alias("_cells"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("_cell", value))).alias("_cells"))
     )
-    covering = [F.try_element_at("_cells", _cell_id(second - second % width, F.lit(width))) for width in _CELL_SECONDS]
     return (
         look_up(moments.withColumn("_hour", quotient(second, _HOUR)), hours, [*keys, "_hour"])
-        .withColumn(value, F.least(*covering))
+        .withColumn(value, F.least(*[F.try_element_at("_cells", cell) for cell in _cells_around(second)]))
         .select(*moments.columns, value)
     )
 
 
 def all_covering(moments: DataFrame, spans: DataFrame, keys: Sequence[str], second: Column) -> DataFrame:
-    """One row per moment and span of its key that covers it. Only those within the same hour are compared."""
-    start, end = F.col("start_second"), F.col("end_second")
-    pieces = _cut(spans.where(start < end), _HOUR, only_if=F.lit(True)).withColumn("_hour", quotient(start, _HOUR))
-    return (
-        moments.withColumn("_hour", quotient(second, _HOUR))
-        .join(pieces, [*keys, "_hour"])
-        .where((start <= second) & (second < end))
-        .drop("_hour", "start_second", "end_second")
-    )
+    """One row per moment and span of its key that covers it. Every pair that the join forms is such a match."""
+    placed = moments.withColumns({"_hour": quotient(second, _HOUR), "_cell": F.explode(F.array(_cells_around(second)))})
+    return placed.join(_cells(spans), [*keys, "_hour", "_cell"]).drop("_hour", "_cell")
+
+
+def _cells(spans: DataFrame) -> DataFrame:
+    """Cut spans into whole hours, what remains into whole minutes, and the rest into seconds."""
+    start, end, block, is_whole = map(F.col, ("start_second", "end_second", "_block", "_is_whole"))
+    pieces = spans.where(start < end).withColumn("_is_whole", F.lit(False))
+    for width in _CELL_SECONDS:
+        blocks = F.when(~is_whole, F.sequence(quotient(start, width), quotient(end - 1, width)))
+        in_block = {"start_second": F.greatest(start, block * width), "end_second": F.least(end, (block + 1) * width)}
+        pieces = pieces.withColumn("_block", F.explode_outer(blocks)).withColumns(in_block)
+        pieces = pieces.withColumn("_is_whole", is_whole | (end - start == width))
+    cells = pieces.withColumns({"_hour": quotient(start, _HOUR), "_cell": _cell_id(start, end - start)})
+    return cells.drop("start_second", "end_second", "_block", "_is_whole")
 
 
-def _cut(spans: DataFrame, width: int, only_if: Column) -> DataFrame:
-    """Cut spans at every multiple of ``width`` seconds."""
-    start, end, block = F.col("start_second"), F.col("end_second"), F.col("_block")
-    blocks = F.when(only_if, F.sequence(quotient(start, width), quotient(end - 1, width)))
-    piece = {"start_second": F.greatest(start, block * width), "end_second": F.least(end, (block + 1) * width)}
-    return spans.withColumn("_block", F.explode_outer(blocks)).withColumns(piece).drop("_block")
+def _cells_around(second: Column) -> list[Column]:
+    return [_cell_id(second - second % width, F.lit(width)) for width in _CELL_SECONDS]
 
 
 def _cell_id(start: Column, width: Column) -> Column:
+    """Tells the cells of one hour apart."""
     return width * _HOUR + start % _HOUR

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from millwright.functions.columns import ColumnOrName, all_of, as_column
+from millwright.functions.columns import ColumnOrName, all_of, as_column, holds
 from millwright.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -114,8 +114,8 @@ class Slices:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cut_schema: StructType
-    cuts_json: str = "[]"
-    cut_count: int = 0
+    # The positions at which slices begin, in order and as JSON, which spares converting them to Python and back.
+    cuts: Sequence[str] = ()
     # Whether the sample suggests that some position holds more rows than a slice should.
     has_hot_ties: bool = False
 
@@ -136,7 +136,8 @@ class Slices:
         sampled = F.sort_array(F.collect_list(F.struct(*keys, *order)))
         cuts = F.filter(sampled, lambda _, index: (index + 1) % samples_per_slice == 0)
         repeated_cuts = F.filter("cuts", lambda cut, index: cut == F.get("cuts", index - 1))
-        found = sample.agg(cuts.alias("cuts")).select(F.to_json("cuts"), F.size("cuts"), F.size(repeated_cuts) > 0)
+        as_json = F.transform("cuts", lambda cut: F.to_json(cut))
+        found = sample.agg(cuts.alias("cuts")).select(as_json, F.size(repeated_cuts) > 0)
         return cls(tuple(keys), tuple(order), positions.schema, *found.first())
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -146,13 +147,15 @@ class Slices:
         """
         if SLICE in rows.columns:
             return rows
-        position = F.struct(*self.keys, *self.order)
-        searched = rows.withColumns({"_position": position, "_cuts": self._cuts(self.cut_schema), "_passed": F.lit(0)})
-        for power in reversed(range(self.cut_count.bit_length())):
-            advance = f"_passed + if(get(_cuts, _passed + {2**power - 1}) <= _position, {2**power}, 0)"
-            searched = searched.withColumn("_passed", F.expr(advance))
+        searched = rows.withColumns({"_position": F.struct(*self.keys, *self.order), "_node": F.lit(0)})
+        node = F.col("_node")
+        for power in reversed(range(len(self.cuts).bit_length())):
+            # Each step gets only its own level of the search tree, so the plan holds every cut once.
+            level = _literal(self.cuts[2**power - 1 :: 2 ** (power + 1)], self.cut_schema)
+            is_past = holds(F.get(level, node) <= F.col("_position"))
+            searched = searched.withColumn("_node", node * 2 + is_past.cast("int"))
         # Filters cannot pass a generator, so the optimizer does not copy the whole search into each of them.
-        return searched.withColumn(SLICE, F.explode(F.array("_passed"))).drop("_position", "_cuts", "_passed")
+        return searched.withColumn(SLICE, F.explode(F.array(node))).drop("_position", "_node")
 
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure. ``rows`` are read twice, so they must not depend on chance."""
@@ -160,7 +163,7 @@ class Slices:
         group = [*self.keys, SLICE]
         window = Window.partitionBy(*group)
         within = {name: m.fold(m.value).over(m.frame(window, self.order)) for name, m in measures.items()}
-        if not self.cut_count:
+        if not self.cuts:
             return rows.withColumns({name: m.combine(within[name], F.lit(None)) for name, m in measures.items()})
         same_group = all_of(F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in group)
         return (
@@ -183,7 +186,7 @@ class Slices:
     def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """What each slice needs from the others. At most two groups per slice cross a cut, so this is small."""
         if self.keys:
-            cut_keys = self._cuts(self.cut_schema[: len(self.keys)])
+            cut_keys = _literal(self.cuts, self.cut_schema[: len(self.keys)])
             bordering_keys = F.slice(cut_keys, F.greatest(F.col(SLICE), F.lit(1)), 2)
             rows = rows.where(F.array_contains(bordering_keys, F.struct(*self.keys)))
         position = F.struct(*self.order)
@@ -193,8 +196,9 @@ class Slices:
         across = [m.fold(F.col(name)).over(m.frame(window, [SLICE])).alias(name) for name, m in measures.items()]
         return summaries.select(F.struct(*self.keys, SLICE, *across).alias("_carried"))
 
-    def _cuts(self, fields: StructType) -> Column:
-        return F.from_json(F.lit(self.cuts_json), ArrayType(fields))
+
+def _literal(cuts: Sequence[str], fields: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(fields))
 
 
 def number_rows(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import ColumnOrName
@@ -10,6 +10,8 @@ from millwright.functions.numbers import is_finite, quotient
 from millwright.operators.slices import Slices, group_total, total_before
 from millwright.sources.inputs import small_table
 
+_BINS_PER_LOG_UNIT = 1000
+
 
 def finite_values(rows: DataFrame, keep: Sequence[ColumnOrName], sensors: Sequence[str]) -> DataFrame:
     """One row per finite sensor value: the ``keep`` columns, ``sensor_no`` (its place in ``sensors``) and ``value``."""
@@ -30,6 +32,23 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, at
     return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
 
 
+def usual_levels(rows: DataFrame, keys: Sequence[str], sensors: Sequence[str]) -> DataFrame:
+    """Per key and ``sensor_no``: the ``median`` and the interquartile range as ``spread``, which spikes do not move.
+
+    Values are counted in logarithmic bins a thousandth wide, of which there are boundedly many. Unlike with a
+    quantile sketch, the result does not depend on the order or partitioning of the rows.
+    """
+    series, value = [*keys, "sensor_no"], F.col("value")
+    magnitude = F.floor(F.log(F.abs(value)) * _BINS_PER_LOG_UNIT)
+    values = finite_values(rows, keys, sensors)
+    bins = values.groupBy(*series, F.signum(value).alias("sign"), magnitude.alias("bin")).count()
+    level = F.coalesce(F.col("sign") * F.exp(F.col("bin") / _BINS_PER_LOG_UNIT), F.lit(0.0))
+    window = Window.partitionBy(*series)
+    shares = bins.withColumn("share", F.sum("count").over(window.orderBy(level)) / F.sum("count").over(window))
+    lower, median, upper = (F.min(F.when(F.col("share") >= share, level)) for share in (0.25, 0.5, 0.75))
+    return shares.groupBy(*series).agg(median.alias("median"), (upper - lower).alias("spread"))
+
+
 def deviation_scores(rows: DataFrame, sensors: Sequence[str], phases: Sequence[str]) -> DataFrame:
     """How far each sensor's mean in each phase lies from its normal mean, in normal standard deviations.
 

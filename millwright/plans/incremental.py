@@ -21,6 +21,7 @@ from millwright.sources.stored import MergedTable, StoredTable, ranges_of
 log = logging.getLogger(__name__)
 
 _CHUNK = "through_"
+_FIRST_LABELS = "readings"
 _INCIDENTS_PER_PARTITION = 100_000
 
 
@@ -110,7 +111,7 @@ def store_labelled_readings(location: str, readings: DataFrame, reports: DataFra
     labelled = labelled.withColumn("label_status", compressors.label_status(F.col("incident_id").isNotNull()))
     labelled = labelled.drop("incident_id")
     table = MergedTable(readings.sparkSession, location, labelled.schema, month_key(from_epoch_second("second")))
-    table.append(labelled, "readings")
+    table.append(labelled, _FIRST_LABELS)
     return table
 
 
@@ -139,7 +140,7 @@ def relabel_late_incidents(spark: SparkSession, data_dir: str, location: str | N
     reports = read_input(spark, data_dir, "compressor_incidents")
     is_prompt = holds(F.col("reported_at") <= F.timestamp_add("HOUR", F.lit(1), F.col("ended_at")))
     table = store_labelled_readings(location or new_folder(spark, "labelled"), readings, reports.where(is_prompt))
-    before = table.read().withColumn("is_after", F.lit(False))
+    before = table.read_batches([_FIRST_LABELS]).withColumn("is_after", F.lit(False))
     backfill_labels(table, reports.where(~is_prompt))
     after = table.read().withColumn("is_after", F.lit(True))
 

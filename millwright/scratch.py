@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.session import is_local
+from millwright.sources.folders import Folder, literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -17,12 +20,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.split("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if configured and not (current or "").startswith(f"{Folder(spark, configured).path}/"):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="millwright-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="millwright-"))
         return context.getCheckpointDir()
 
 
@@ -40,7 +46,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

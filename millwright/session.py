@@ -24,6 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process, and so see its disks and its memory."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks the cluster is configured to spread a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -90,4 +90,6 @@ def _file_columns(spark: SparkSession, root: str) -> list[Column]:
 
 def _unescape(part: Column) -> Column:
     # In a path, unlike in a query string, a plus sign is not a space.
-    return F.when(part.contains("%"), F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))).otherwise(part)
+    name = F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    # A name that cannot be null is not decoded once more for the null check of every join on it.
+    return F.coalesce(name, F.lit(""))

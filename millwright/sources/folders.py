@@ -1,5 +1,6 @@
 """Folders on whatever file system the cluster uses. Nothing here deletes anything."""
 
+import posixpath
 import re
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,8 @@ class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
@@ -33,7 +35,11 @@ class Folder:
         """The sorted names in the folder or in one of its subfolders; none if that does not exist."""
         if not self.contains(subfolder):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._child(subfolder)))
+        # Joined in the JVM, because asking for each name takes seconds once a table has thousands of batches.
+        statuses = self._files.listStatus(self._child(subfolder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
 
     def contains(self, name: str) -> bool:
         """Whether something exists at this relative path."""

@@ -59,7 +59,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows stored now."""
-        return self._scan(self.batches().values())
+        return self._scan(self._live_subfolders())
 
     def read_batches(self, batches: Collection[str]) -> DataFrame:
         """The rows that the named batches wrote."""
@@ -77,6 +77,20 @@ class StoredTable:
         """Mark the table as gone."""
         self._folder.make(self._next_entry(_DROPPED))
 
+    def unused_folders(self) -> list[str]:
+        """The folders whose Parquet files no new read needs, for a retention job to remove between writes.
+
+        The folders themselves and their ``_SUCCESS`` markers must stay: they are the table's history.
+        """
+        live = set(self._live_subfolders())
+        return [f"{self.path}/{subfolder}" for subfolder in self._written_subfolders() if subfolder not in live]
+
+    def _live_subfolders(self) -> list[str]:
+        return list(self.batches().values())
+
+    def _written_subfolders(self) -> list[str]:
+        return [entry for entry in self._entries() if _label(entry) not in (_EMPTIED, _DROPPED)]
+
     def _write(self, rows: DataFrame, entry: str) -> int:
         written = Observation()
         arranged = self._arrange(rows.to(self.schema.toNullable()))
@@ -122,7 +136,7 @@ class PartitionedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition: Column):
         super().__init__(spark, path, schema)
         self._partition = partition
-        self._known_partitions: dict[str, list[int]] = {}
+        self._known_pieces: dict[str, list[tuple[int, str]]] = {}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows fall into."""
@@ -152,14 +166,16 @@ class PartitionedTable(StoredTable):
 
     def _pieces(self) -> list[tuple[int, str]]:
         """The subfolders that hold rows, each with its partition, oldest first."""
-        entries = self.batches().values()
-        return [(n, f"{entry}/{_PARTITION}={n}") for entry in entries for n in self._partitions_in(entry)]
+        return [piece for entry in self.batches().values() for piece in self._pieces_in(entry)]
 
-    def _partitions_in(self, entry: str) -> list[int]:
-        if entry not in self._known_partitions:
-            parts = (name.partition("=") for name in self._folder.names(entry))
-            self._known_partitions[entry] = [int(number) for column, _, number in parts if column == _PARTITION]
-        return self._known_partitions[entry]
+    def _pieces_in(self, entry: str) -> list[tuple[int, str]]:
+        if entry in self._known_pieces:
+            return self._known_pieces[entry]
+        names = [name for name in self._folder.names(entry) if name.startswith(f"{_PARTITION}=")]
+        pieces = [(int(name.partition("=")[2]), f"{entry}/{name}") for name in names]
+        if entry in self._known_complete:
+            self._known_pieces[entry] = pieces
+        return pieces
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
@@ -169,10 +185,6 @@ class PartitionedTable(StoredTable):
 class MergedTable(PartitionedTable):
     """A table whose rows can change: a batch replaces the partitions it has rows in and leaves the rest alone."""
 
-    def read(self) -> DataFrame:
-        """The newest version of every partition."""
-        return self._scan(subfolder for _, subfolder in self._pieces())
-
     def replace(self, partitions: Collection[int], rows: DataFrame, batch: str) -> None:
         """Make ``rows`` the contents of their partitions, and empty those of ``partitions`` that get no row."""
         if batch not in self.batches():
@@ -191,8 +203,15 @@ class MergedTable(PartitionedTable):
             self.replace(touched, reconcile(self.read_partitions(touched).unionByName(changes)), batch)
 
     def _pieces(self) -> list[tuple[int, str]]:
+        """Only the newest version of every partition."""
         return list(dict(super()._pieces()).items())
 
+    def _live_subfolders(self) -> list[str]:
+        return [subfolder for _, subfolder in self._pieces()]
+
+    def _written_subfolders(self) -> list[str]:
+        return [subfolder for entry in super()._written_subfolders() for _, subfolder in self._pieces_in(entry)]
+
 
 def ranges_of(value: ColumnOrName, width: int) -> Column:
     """Partition by ranges of an id or a time, so that rows which tend to change together share a partition.

@@ -206,29 +206,26 @@ class IncidentMatches(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         is_reading = F.col("reading_no").isNotNull()
-        readings = rows.where(is_reading).select(*self._readings.schema.names)
-        new_readings, _, reached = side_by_side(
+        readings, reports = rows.where(is_reading).select(*self._readings.schema.names), rows.where(~is_reading)
+        new_readings, _, of_readings, of_reports = side_by_side(
             self.spark,
             lambda: self._readings.append_unseen(readings, "reading_no", batch),
-            lambda: self._reports.append(rows.where(~is_reading), batch),
-            lambda: self._periods_reached(rows.where(~is_reading)),
+            lambda: self._reports.append(reports, batch),
+            lambda: self._readings.partitions_of(readings),
+            lambda: reports.select(F.explode(self._periods_spanned())).agg(F.collect_set("col")).first()[0],
         )
         earlier_reports = self._reports.read_batches(self._reports.batches().keys() - {batch})
+        may_cover_new = F.arrays_overlap(self._periods_spanned(), F.lit(sorted(of_readings)).cast("array<bigint>"))
         # Every match is found in the batch in which the later of its two rows arrives.
         matches = [
-            self._match(self._readings.read_partitions(reached), self._reports.read_batches([batch])),
-            self._match(new_readings, self._still_running(earlier_reports, new_readings)),
+            self._match(self._readings.read_partitions(of_reports), self._reports.read_batches([batch])),
+            self._match(new_readings, earlier_reports.where(may_cover_new)),
         ]
         self._matches.append(stack(matches), batch)
 
-    def _periods_reached(self, reports: DataFrame) -> set[int]:
-        first, last = _period(F.col("start_second"), self._days), _period(F.col("end_second") - 1, self._days)
-        periods = reports.where(first <= last).select(F.explode(F.sequence(first, last)).alias("period"))
-        return set(periods.agg(F.collect_set("period")).first()[0])
-
-    @staticmethod
-    def _still_running(reports: DataFrame, readings: DataFrame) -> DataFrame:
-        return reports.where(F.col("end_second") > readings.agg(F.min("second")).scalar())
+    def _periods_spanned(self) -> Column:
+        start, end = F.col("start_second"), F.col("end_second")
+        return F.when(start < end, F.sequence(_period(start, self._days), _period(end - 1, self._days)))
 
     @staticmethod
     def _match(readings: DataFrame, reports: DataFrame) -> DataFrame:

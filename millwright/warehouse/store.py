@@ -90,7 +90,7 @@ class Warehouse:
         self.create(new)
 
     def drop(self, *tables: Table) -> None:
-        """Drop those of the tables that exist. Their files stay until the storage's retention rules remove them."""
+        """Drop those of the tables that exist. Their files stay; see ``unused_folders``."""
         for table in filter(self.has, tables):
             self.namespace.withdraw(table.name)
             self._stored(table).drop()
@@ -109,6 +109,10 @@ class Warehouse:
             self.namespace.hide_rows(table.name, self._stored(table))
             self._stored(table).empty()
 
+    def unused_folders(self) -> list[str]:
+        """Where resets, drops and stopped loads have left Parquet files that a retention job may remove."""
+        return [folder for table in ALL_TABLES for folder in self._stored(table).unused_folders()]
+
     def _stored(self, table: Table) -> StoredTable:
         if table.name not in self._opened:
             self._opened[table.name] = StoredTable(self.spark, f"{self._folder.path}/{table.name}", table.ddl)

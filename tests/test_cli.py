@@ -29,6 +29,7 @@ def test_a_warehouse_from_creation_to_removal(run, tmp_path):
     assert ("table_rows", "fact_pump", 2) in run("load-csv", "--pumps", landing, *warehouse)
     assert run("consolidate", "--drop-sources", *warehouse) == [("Pump", 2, 1, 0, 0, 0.5)]
     assert ("equipment_with_readings", "Pump", 2) in run("verify", *warehouse)
+    assert any("/fact_pump/" in folder for (folder,) in run("unused", *warehouse))
     assert run("audit", *warehouse) == []
     assert {count for _, count in run("reset", *warehouse)} == {0}
     assert run("reset", "--drop-namespace", *warehouse) == []

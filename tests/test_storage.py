@@ -12,7 +12,7 @@ from millwright.feeds.trucks import BAG_SENSORS
 from millwright.plans.upkeep import export_truck_facts, write_clustered
 from millwright.scratch import checkpoint, materialize, shared_folder
 from millwright.sources.database import Database
-from millwright.sources.inputs import read_input
+from millwright.sources.inputs import read_input, small_table
 from millwright.sources.stored import MergedTable, PartitionedTable, StoredTable, ranges_of
 from tests.comparing import assert_same_rows, rows_of
 
@@ -54,6 +54,7 @@ def test_emptying_a_table_removes_no_file(spark, tmp_path):
     table.empty()
     table.append(spark.range(5, 6), "rows")
     assert (ids_of(earlier), ids_of(table.read())) == ([0, 1], [5])
+    assert table.unused_folders() == [f"{table.path}/00000001-rows"]
 
 
 @pytest.mark.parametrize("name", ["", "../up", "_emptied", "a b"])
@@ -78,6 +79,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table.merge(spark.range(11, 22, 10), "second", lambda rows: rows.where("id < 20"))
     assert ids_of(table.read()) == [0, 5, 10, 11, 15]
     assert table.read_partitions({0}).inputFiles() == untouched
+    assert table.unused_folders() == [f"{table.path}/00000001-first/part={number}" for number in (1, 2)]
 
 
 def test_a_stop_during_a_merge_leaves_the_previous_state(spark, tmp_path):
@@ -124,6 +126,13 @@ def test_an_export_comes_back_exactly_and_only_once(spark, data_dirs):
     assert [(*row[:3], json.loads(row[3]), row[4]) for row in exported] == expected
 
 
+def test_an_export_binds_columns_by_name(spark):
+    database = Database.in_memory(spark)
+    small_table(spark, [("old", 5, 0)], "NOTE string, AMOUNT bigint, ID bigint").write.jdbc(database.url, "facts")
+    database.append(spark.range(2).selectExpr("id", "9L AS amount"), "facts", "id", batch_size=1)
+    assert rows_of(database.read("facts", "id")) == [(None, 9, 1), ("old", 5, 0)]
+
+
 def test_a_connection_does_not_show_its_secrets(spark):
     # The address and the password are made up for the test.
     database = Database(spark, "jdbc:postgresql://db.example/plant?password=made-up", {"password": "made-up"})

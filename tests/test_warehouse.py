@@ -126,7 +126,8 @@ def test_a_later_load_takes_only_new_files_and_keeps_keys(data_dir, warehouse, t
     later = [{"line_no": 10, "pump_id": 4, "maintenance_flag": 0}, {"line_no": 11, "pump_id": 1, "maintenance_flag": 0}]
     write_part(tmp_path / "input/pump_readings.parquet", "pump_readings", later)
     load_tables(warehouse, data_dir, [PumpLoad])
-    query = "SELECT measurement_id, pump_id, equipment_key FROM {0}.fact_pump NATURAL JOIN {0}.dim_equipment"
+    joined = "{0}.fact_pump JOIN {0}.dim_equipment USING (equipment_key)"
+    query = f"SELECT measurement_id, pump_id, equipment_key FROM {joined}"
     assert sql(warehouse, query) == [(1, "2", 1), (2, "4", 2), (3, "3", 3), (4, "4", 2), (5, "1", 4)]
 
 
