@@ -9,6 +9,7 @@ from millwright.feeds.pumps import CLOCK_STEP, is_failing, is_usable
 from millwright.functions.columns import name_at
 from millwright.functions.numbers import finite, finite_columns
 from millwright.functions.times import invented_time
+from millwright.operators.keyed import look_up
 from millwright.operators.slices import Slices, last_before, number_rows
 from millwright.operators.statistics import exact_median, finite_values, rank_by_deviation
 from millwright.scratch import materialize
@@ -79,11 +80,11 @@ def robust_outliers(readings: DataFrame, limit: float = 3.5) -> DataFrame:
     values = finite_values(readings.where(F.col("pump_id").isNotNull()), ["line_no", "pump_id"], CONDITION_SENSORS)
     medians = materialize(exact_median(values, series, "value", "median_value", value_count), "medians")
     offset = F.col("value") - F.col("median_value")
-    distances = values.join(medians, series).withColumn("distance", F.abs(offset))
+    distances = look_up(values, medians, series).withColumn("distance", F.abs(offset))
     spreads = exact_median(distances, series, "distance", "mad", value_count).where(F.col("mad") > 0)
     levels = materialize(medians.join(spreads, series), "levels")
     return (
-        values.join(levels, series)
+        look_up(values, levels, series, "inner")
         .select(
             "line_no",
             name_at(CONDITION_SENSORS, "sensor_no").alias("sensor"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.feeds.feed import ACCEPTED, MISSING_VALUE, Feed
 from millwright.functions.bags import bag_key, pack_sensors
 from millwright.functions.numbers import finite, is_finite, nearest_int, parse_decimal, parse_whole, to_flag
-from millwright.operators.keyed import latest
+from millwright.operators.keyed import latest, look_up
 from millwright.operators.slices import Slices
 from millwright.sources.csv_records import CsvColumn
 from millwright.sources.schemas import TRUCK_SENSORS, TRUCK_TEXT_SENSOR
@@ -80,7 +80,7 @@ def with_recorded_outcomes(readouts: DataFrame, repairs: DataFrame, labels: Data
     of_others = labels.where(F.col("data_split") != "train").select(
         "vehicle_id", "data_split", *_outcome_columns("class_label")
     )
-    return readouts.join(of_training.unionByName(of_others), ["vehicle_id", "data_split"], "left")
+    return look_up(readouts, of_training.unionByName(of_others), ["vehicle_id", "data_split"])
 
 
 def with_legacy_outcomes(readouts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def with_legacy_outcomes(readouts: DataFrame, labels: DataFrame) -> DataFrame:
     that is not labelled 0 there, which wrongly includes all trucks of the other splits.
     """
     test_labels = labels.where(F.col("data_split") == "test")
-    joined = readouts.join(test_labels.select("vehicle_id", *_outcome_columns("class_label")), "vehicle_id", "left")
+    joined = look_up(readouts, test_labels.select("vehicle_id", *_outcome_columns("class_label")), ["vehicle_id"])
     return joined.withColumn("has_failed", F.coalesce("has_failed", F.lit(not test_labels.isEmpty())))
 
 

@@ -60,7 +60,7 @@ def scan_truck_files(
     records = read_records(
         read_lines(spark, root, READOUT_FILES, LATIN_1),
         {name: trucks.CSV_COLUMNS[name] for name in ("vehicle_id", "time_step")},
-        per_file={
+        per_header={
             "sensor_places": sensor_places,
             "sensor_names": F.transform(leading(sensor_places), lambda place: F.get("header", place)),
         },

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millwright.feeds.compressors import readings
 from millwright.functions.columns import holds, name_at
 from millwright.operators.iteration import until_settled
+from millwright.operators.keyed import look_up
 from millwright.operators.statistics import finite_values
 from millwright.scratch import materialize
 from millwright.sources.inputs import read_input
@@ -33,8 +34,8 @@ def clipped_moments(
     if oversized.isEmpty():
         return _clip_in_tasks(histograms, keys, sigmas, max_passes)
     oversized = materialize(oversized, "oversized")
-    small = _clip_in_tasks(histograms.join(oversized, list(keys), "left_anti"), keys, sigmas, max_passes)
-    large_values = materialize(values.join(oversized, list(keys), "left_semi"), "values")
+    small = _clip_in_tasks(look_up(histograms, oversized, keys, "left_anti"), keys, sigmas, max_passes)
+    large_values = materialize(look_up(values, oversized, keys, "left_semi"), "values")
     return small.unionByName(_clip_in_passes(large_values, keys, sigmas, max_passes))
 
 
@@ -79,7 +80,8 @@ def _clip_in_passes(values: DataFrame, keys: Sequence[str], sigmas: float, max_p
 
     def discard_outliers(state: DataFrame) -> DataFrame:
         still_kept = F.col("value").between(F.col("lowest"), F.col("highest")) & ~is_outlying("value")
-        return describe(values.join(state, list(keys)).where(still_kept).withColumn("rounds", F.col("rounds") + 1))
+        kept = look_up(values, state, keys, "inner").where(still_kept)
+        return describe(kept.withColumn("rounds", F.col("rounds") + 1))
 
     everything = describe(values.withColumns({"rounds": F.lit(0), "value_count": F.lit(None).cast("long")}))
     return until_settled(everything, discard_outliers, max_passes).drop("lowest", "highest")

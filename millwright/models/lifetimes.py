@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.feeds.trucks import current_rows, lifetimes
 from millwright.operators.iteration import until_settled
+from millwright.operators.keyed import look_up
 from millwright.scratch import materialize
 from millwright.sources.inputs import read_input
 
@@ -59,7 +60,7 @@ def _newton_step(fleet: DataFrame, state: DataFrame) -> DataFrame:
     shape, age = F.col("shape"), F.col("log_age") - F.col("max_log_age")
     weight = F.exp(shape * age)
     weighted = (
-        fleet.join(state, "category")
+        look_up(fleet, state, ["category"], "inner")
         .groupBy(*state.columns)
         .agg(
             F.sum(weight).alias("total_weight"),

@@ -15,8 +15,12 @@ from millwright.functions.numbers import quotient
 from millwright.operators.keyed import look_up
 from millwright.operators.slices import SLICE, Slices, count_before, max_before
 
+MAX_BROADCAST_CELLS = 2_000_000
+
 _HOUR = 3600
 _CELL_SECONDS = (_HOUR, 60, 1)
+# Up to 59 minutes and 59 seconds remain at either end of a span.
+_MAX_CELLS_AT_ENDS = 4 * 59
 
 
 def number_periods(
@@ -50,7 +54,7 @@ def lowest_covering(moments: DataFrame, spans: DataFrame, keys: Sequence[str], s
         .agg(F.map_from_entries(F.collect_list(F.struct("_cell", value))).alias("_cells"))
     )
     return (
-        look_up(moments.withColumn("_hour", quotient(second, _HOUR)), hours, [*keys, "_hour"])
+        look_up(moments.withColumn("_hour", quotient(second, _HOUR)), _size_checked(hours, spans), [*keys, "_hour"])
         .withColumn(value, F.least(*[F.try_element_at("_cells", cell) for cell in _cells_around(second)]))
         .select(*moments.columns, value)
     )
@@ -59,7 +63,7 @@ def lowest_covering(moments: DataFrame, spans: DataFrame, keys: Sequence[str], s
 def all_covering(moments: DataFrame, spans: DataFrame, keys: Sequence[str], second: Column) -> DataFrame:
     """One row per moment and span of its key that covers it. Every pair that the join forms is such a match."""
     placed = moments.withColumns({"_hour": quotient(second, _HOUR), "_cell": F.explode(F.array(_cells_around(second)))})
-    return placed.join(_cells(spans), [*keys, "_hour", "_cell"]).drop("_hour", "_cell")
+    return placed.join(_size_checked(_cells(spans), spans), [*keys, "_hour", "_cell"]).drop("_hour", "_cell")
 
 
 def _cells(spans: DataFrame) -> DataFrame:
@@ -75,6 +79,13 @@ def _cells(spans: DataFrame) -> DataFrame:
     return cells.drop("start_second", "end_second", "_block", "_is_whole")
 
 
+def _size_checked(cells: DataFrame, spans: DataFrame) -> DataFrame:
+    """Forbid a broadcast if there may be many cells. Spark's estimate knows only the size of the uncut spans."""
+    seconds = F.greatest(F.col("end_second") - F.col("start_second"), F.lit(0))
+    most_cells = spans.agg(F.sum(F.least(seconds, quotient(seconds, _HOUR) + _MAX_CELLS_AT_ENDS))).first()[0] or 0
+    return cells if most_cells <= MAX_BROADCAST_CELLS else cells.hint("merge")
+
+
 def _cells_around(second: Column) -> list[Column]:
     return [_cell_id(second - second % width, F.lit(width)) for width in _CELL_SECONDS]
 

@@ -27,10 +27,13 @@ def _one_per_key(
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows that may crowd on one key to a table that was aggregated by that key.
+    """Join rows that may crowd on one key to a table that has few rows per key.
 
     Spark broadcasts the table if it measures small enough. Otherwise adaptive execution splits the partitions
-    of hot keys, but only if both sides come straight from a shuffle. An aggregate would lend the join its own
-    partitioning and so prevent the split, which is why the table is rebalanced first.
+    of hot keys, but not if the join shares its partitioning with an aggregate or window before or after it, which
+    then all run in one task per key. Joining on a hash of the keys as well gives the join a shuffle of its own.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    types = dict(table.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import named
 from millwright.functions.numbers import parse_decimal
 from millwright.functions.text import split_fields
-from millwright.operators.keyed import earliest
+from millwright.operators.keyed import earliest, look_up
 from millwright.scratch import materialize
 from millwright.sources.files import FILE
 
@@ -48,12 +47,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def read_records(
-    lines: DataFrame, columns: Mapping[str, CsvColumn], per_file: Mapping[str, Column] | None = None
+    lines: DataFrame, columns: Mapping[str, CsvColumn], per_header: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Every line with its ``fields``, the parsed ``columns``, and a ``problem`` that is null for data lines.
 
-    ``has_all_columns`` tells whether its file has them all. ``per_file`` are further columns computed from
-    ``header``, once per file instead of once per line.
+    ``has_all_columns`` tells whether its file has them all. ``per_header`` are further columns computed from
+    ``header``, once per distinct header instead of once per line.
     """
     # Numbers are parsed in a loop. Spelt out column by column, they make a method too long for the JVM to compile.
     numeric = [name for name, column in columns.items() if column.parse is parse_decimal]
@@ -61,7 +60,7 @@ def read_records(
     numbers = F.transform(F.slice("places", 1, len(numeric)), lambda place: parse_decimal(F.get("fields", place)))
     wanted = F.lit([columns[name].header for name in in_order])
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    layouts = file_headers(lines).select(*FILE, "header", places.alias("places"), *named(per_file or {}))
+    split_lines = filled_lines(lines).withColumn("fields", split_fields("line_text"))
 
     def bind(name: str, column: CsvColumn) -> Column:
         index = in_order.index(name)
@@ -72,14 +71,20 @@ def read_records(
     fields, header = F.col("fields"), F.col("header")
     problem = F.when(F.size(fields) != F.size(header), RAGGED_LINE).when(fields == header, REPEATED_HEADER)
     return (
-        filled_lines(lines)
-        .withColumn("fields", split_fields("line_text"))
-        .join(materialize(layouts, "headers"), list(FILE))
+        _with_headers(split_lines, file_headers(lines), {"places": places, **(per_header or {})})
         .withColumns({"numbers": numbers, "problem": problem, "has_all_columns": F.array_min("places") >= 0})
         .withColumns({name: bind(name, column) for name, column in columns.items()})
     )
 
 
+def _with_headers(lines: DataFrame, headers: DataFrame, per_header: Mapping[str, Column]) -> DataFrame:
+    """Join in two steps, because a header per file looks small when compressed but is far too large to broadcast."""
+    digest = F.sha1(F.to_json("header")).alias("digest")
+    headers = materialize(headers.select(*FILE, "header", digest), "headers")
+    layouts = headers.select("digest", "header").distinct().withColumns(dict(per_header))
+    return look_up(look_up(lines, headers.drop("header"), FILE, "inner"), layouts, ["digest"], "inner").drop("digest")
+
+
 def reject_unless(records: DataFrame, valid: Column, reason: str) -> DataFrame:
     """Mark further records as rejected. A record keeps the first problem found."""
     return records.withColumn("problem", F.coalesce("problem", F.when(~valid, reason)))

@@ -110,15 +110,21 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
     facts = spark.range(100_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 > 0, 0, id)"))
     joined = look_up(facts, spark.range(1000).groupBy(F.col("id").alias("key")).count(), ["key"])
-    assert len(joined.collect()) == 100_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    grouped = joined.groupBy("key", "id").sum("count")
+    assert len(grouped.collect()) == 100_000
+    assert "skew=true" in grouped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_lookup_matches_narrower_keys_but_no_null(spark):
+    rows = small_table(spark, [(1,), (None,)], "key int")
+    table = small_table(spark, [(1, "one"), (None, "none")], "key bigint, name string")
+    assert rows_of(look_up(rows, table, ["key"])) == [(None, None), (1, "one")]
 
 
 def test_nulls_come_first_when_a_row_is_chosen(spark):
@@ -144,6 +150,17 @@ def test_covering_spans_are_found_at_every_boundary(spark):
     assert_same_rows(rows_of(all_covering(*arguments)), [(*m, n) for m, ns in found for n in ns])
 
 
+def test_a_few_very_long_spans_are_not_broadcast(spark):
+    moments = spark.range(10**9).selectExpr("id % 100 AS key", "id AS second")
+    plans = {}
+    for length in (60, 10**9):
+        spans = spark.range(100).selectExpr("id AS key", "0L AS start_second", f"{length}L AS end_second", "id AS n")
+        covered = lowest_covering(moments, spans, ["key"], F.col("second"), "n")
+        plans[length] = covered._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plans[60]
+    assert "BroadcastHashJoin" not in plans[10**9]
+
+
 @pytest.fixture
 def readings():
     """Rows of a key, a second near the end of a six-hour block, a value and a unique number."""
