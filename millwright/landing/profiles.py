@@ -141,8 +141,10 @@ def column_types(lines: DataFrame) -> DataFrame:
     """
     kinds = ("missing", "integer", "text")
     fields = _csv_lines(lines).select(*FILE, split_fields("line_text").alias("fields"))
+    # For an inner explode or a nullable join key, the optimizer adds checks that split every line again.
+    each_field = F.posexplode_outer("fields").alias("column_position", "field")
     tallies = (
-        fields.select(*FILE, F.size("fields").alias("width"), F.posexplode("fields").alias("column_position", "field"))
+        fields.select(*FILE, F.coalesce(F.size("fields"), F.lit(0)).alias("width"), each_field)
         .withColumn("kind", _kind_of(F.col("field")))
         .groupBy(*FILE, "width", "column_position")
         .agg(F.count("*").alias("lines"), *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])

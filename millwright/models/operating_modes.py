@@ -55,5 +55,5 @@ def _nearest(means: Sequence[Row], spreads: Mapping[str, float]) -> Column:
 
 def cluster_compressor_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the readings whose analog values are all finite, starting from the state of the motor."""
-    complete = readings(read_input(spark, data_dir, "compressor_readings"), *COMPRESSOR_ANALOG).dropna()
-    return k_means(materialize(complete.select(*COMPRESSOR_ANALOG), "points"), motor_state())
+    rows = readings(read_input(spark, data_dir, "compressor_readings"), *COMPRESSOR_ANALOG)
+    return k_means(materialize(rows.select(*COMPRESSOR_ANALOG).dropna(), "points"), motor_state())

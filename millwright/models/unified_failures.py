@@ -47,7 +47,9 @@ def train_failure_model(rows: DataFrame, location: str | None = None) -> Pipelin
     training = rows.where(~F.col("held_out")).select(
         _features(F.col("sensors")).alias("features"), F.col("label_binary").alias("label")
     )
-    forest = RandomForestClassifier(numTrees=16, maxDepth=8, maxBins=64, featureSubsetStrategy="0.5", seed=SEED)
+    forest = RandomForestClassifier(
+        numTrees=16, maxDepth=8, maxBins=64, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=SEED
+    )
     return train([forest], training, location)
 
 

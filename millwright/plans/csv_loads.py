@@ -5,12 +5,13 @@ no records are quarantined with their file.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.feeds.feed import Feed
 from millwright.feeds.trucks import BAG_SENSORS, CSV_COLUMNS, READOUT_FILE_SUFFIX
 from millwright.landing.scans import COMPRESSOR_FILES, MACHINE_FILES, PUMP_FILES, split_of_readout_file
 from millwright.plans.loading import CompressorLoad, Load, LoadReport, MachineLoad, PumpLoad, TruckLoad, run_loads
@@ -51,74 +52,79 @@ class CsvSources:
         return cls(root, root, root, root)
 
 
+@dataclass(frozen=True)
+class _ParsedDelivery:
+    name: str
+    rows: DataFrame
+    bad_lines: int
+
+
 def load_csv(warehouse: Warehouse, sources: CsvSources) -> list[LoadReport]:
     """Load the feeds that have a path, creating the warehouse if it is absent."""
     create_star(warehouse)
     pending_loads = {
-        "machines": partial(_pending_load, warehouse, MachineLoad, sources.machines, MACHINE_FILES),
-        "trucks": partial(_pending_truck_load, warehouse, sources),
-        "compressors": partial(_pending_compressor_load, warehouse, sources),
-        "pumps": partial(_pending_load, warehouse, PumpLoad, sources.pumps, PUMP_FILES),
+        "machines": sources.machines and partial(_plain_load, warehouse, MachineLoad, sources.machines, MACHINE_FILES),
+        "trucks": sources.trucks and partial(_truck_load, warehouse, sources),
+        "compressors": sources.compressors and partial(_compressor_load, warehouse, sources),
+        "pumps": sources.pumps and partial(_plain_load, warehouse, PumpLoad, sources.pumps, PUMP_FILES),
     }
-    return run_loads(warehouse, {name: load for name, load in pending_loads.items() if getattr(sources, name)})
+    return run_loads(warehouse, {name: load for name, load in pending_loads.items() if load})
 
 
-def _pending_compressor_load(warehouse: Warehouse, sources: CsvSources) -> Load | None:
-    load = _pending_load(warehouse, CompressorLoad, sources.compressors, COMPRESSOR_FILES)
-    if load:
-        numbered = load.rows.withColumnRenamed("line_no", "reading_no")
-        load.rows = numbered.withColumn("compressor_id", F.lit(sources.compressor_id))
-    return load
+def _plain_load(warehouse: Warehouse, kind: type[Load], path: str, usual_name: str) -> Load | None:
+    parsed = _parse_new_files(warehouse, kind.feed, path, usual_name)
+    return None if parsed is None else kind(warehouse, parsed.rows, parsed.name, bad_lines=parsed.bad_lines)
 
 
-def _pending_truck_load(warehouse: Warehouse, sources: CsvSources) -> Load | None:
-    columns = {name: CSV_COLUMNS[name] for name in ("vehicle_id", "time_step", *sources.truck_sensors)}
+def _compressor_load(warehouse: Warehouse, sources: CsvSources) -> Load | None:
+    parsed = _parse_new_files(warehouse, CompressorLoad.feed, sources.compressors, COMPRESSOR_FILES)
+    if parsed is None:
+        return None
+    readings = parsed.rows.withColumnRenamed("line_no", "reading_no")
+    return CompressorLoad(warehouse, readings, parsed.name, unit=sources.compressor_id, bad_lines=parsed.bad_lines)
 
-    def read_outcomes(pattern: str, flag: str) -> DataFrame:
-        lines = read_lines(warehouse.spark, sources.trucks, pattern, LATIN_1)
-        records = _parse_once(lines, {"vehicle_id": columns["vehicle_id"], flag: CsvColumn(flag)})
-        reported = data_records(records).where("has_all_columns")
-        return reported.withColumn("data_split", F.lower(F.substring_index("file_name", "_", 1)))
 
+def _truck_load(warehouse: Warehouse, sources: CsvSources) -> Load | None:
+    columns = {name: CSV_COLUMNS[name] for name in ("vehicle_id", "time_step", *sources.truck_sensors)}
+    feed = replace(TruckLoad.feed, csv_columns=columns)
+    parsed = _parse_new_files(warehouse, feed, sources.trucks, sources.truck_split + READOUT_FILE_SUFFIX, LATIN_1)
+    if parsed is None:
+        return None
     repairs, labels = side_by_side(
         warehouse.spark,
-        partial(read_outcomes, REPAIR_FILES, "in_study_repair"),
-        partial(read_outcomes, LABEL_FILES, "class_label"),
+        partial(_truck_outcomes, warehouse.spark, sources.trucks, REPAIR_FILES, "in_study_repair"),
+        partial(_truck_outcomes, warehouse.spark, sources.trucks, LABEL_FILES, "class_label"),
     )
-    load = _pending_load(
+    return TruckLoad(
         warehouse,
-        TruckLoad,
-        sources.trucks,
-        sources.truck_split + READOUT_FILE_SUFFIX,
-        columns,
-        LATIN_1,
-        repairs=repairs,
-        labels=labels,
-        sensors=sources.truck_sensors,
-        legacy_labels=sources.legacy_labels,
+        parsed.rows.withColumn("data_split", split_of_readout_file()),
+        parsed.name,
+        repairs,
+        labels,
+        sources.truck_sensors,
+        sources.legacy_labels,
+        bad_lines=parsed.bad_lines,
     )
-    if load:
-        load.rows = load.rows.withColumn("data_split", split_of_readout_file())
-    return load
-
-
-def _pending_load(
-    warehouse: Warehouse,
-    kind: type[Load],
-    path: str,
-    usual_name: str,
-    columns: Mapping[str, CsvColumn] | None = None,
-    encoding: str = UTF_8,
-    **options,
-) -> Load | None:
-    spark, feed = warehouse.spark, kind.feed
+
+
+def _truck_outcomes(spark: SparkSession, folder: str, pattern: str, flag: str) -> DataFrame:
+    """The records of the matching files that have a ``flag`` column, with the split that each file is named after."""
+    columns = {"vehicle_id": CSV_COLUMNS["vehicle_id"], flag: CsvColumn(flag)}
+    reported = data_records(_parse_once(read_lines(spark, folder, pattern, LATIN_1), columns)).where("has_all_columns")
+    return reported.withColumn("data_split", F.lower(F.substring_index("file_name", "_", 1)))
+
+
+def _parse_new_files(
+    warehouse: Warehouse, feed: Feed, path: str, usual_name: str, encoding: str = UTF_8
+) -> _ParsedDelivery | None:
+    spark = warehouse.spark
     delivery = next_delivery(warehouse, feed.fact, path, "*" if Folder(spark, path).is_file() else usual_name)
     if delivery is None:
         return None
-    records = _parse_once(read_lines(spark, path, encoding=encoding, only=delivery.paths), columns or feed.csv_columns)
+    records = _parse_once(read_lines(spark, path, encoding=encoding, only=delivery.paths), feed.csv_columns)
     bad_lines = quarantine_lines(warehouse, rejected_lines(records), f"{batch_of(feed.fact, delivery.name)}.lines")
-    rows = data_records(records).drop("folder", "problem", "has_all_columns", "line_text")
-    return kind(warehouse, rows, delivery.name, bad_lines=bad_lines, **options)
+    rows = data_records(records).select("line_no", "file_name", *feed.csv_columns)
+    return _ParsedDelivery(delivery.name, rows, bad_lines)
 
 
 def _parse_once(lines: DataFrame, columns: Mapping[str, CsvColumn]) -> DataFrame:

@@ -100,5 +100,6 @@ def in_stored_calendar(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
     Hours that invented clocks added beyond it do not count, which also bounds the broadcast at 61,368 keys.
     """
-    keys = warehouse.read(DIM_TIME).where(in_calendar("full_timestamp")).select("time_key")
-    return rows.join(F.broadcast(keys), "time_key", "left_semi")
+    keys = warehouse.read(DIM_TIME).where(in_calendar("full_timestamp")).select(F.col("time_key").alias("stored_key"))
+    # Unlike a plain equality, this does not make the optimizer compute each row's key again for a null check.
+    return rows.join(F.broadcast(keys), F.col("time_key").eqNullSafe(F.col("stored_key")), "left_semi")

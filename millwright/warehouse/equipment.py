@@ -10,6 +10,7 @@ from millwright.operators.keyed import look_up
 from millwright.operators.slices import number_rows
 from millwright.operators.unions import stack
 from millwright.scratch import checkpoint
+from millwright.session import side_by_side
 from millwright.sources.inputs import small_table
 from millwright.warehouse.schema import DIM_EQUIPMENT
 from millwright.warehouse.store import Warehouse
@@ -53,13 +54,14 @@ def register_units(warehouse: Warehouse, sightings: Mapping[EquipmentKind, DataF
     """
     known = warehouse.read(DIM_EQUIPMENT)
     unknown = (_unknown_units(known, kind, rank, units) for rank, (kind, units) in enumerate(sightings.items()))
-    newcomers = checkpoint(stack(unknown))
+    newcomers, last_key = side_by_side(
+        warehouse.spark, lambda: checkpoint(stack(unknown)), lambda: warehouse.highest_key(DIM_EQUIPMENT)
+    )
     count = newcomers.count()
     if not count:
         return 0
-    first_key = warehouse.highest_key(DIM_EQUIPMENT) + 1
-    keyed = number_rows(newcomers, ["kind_rank", "first_seen"], "equipment_key", first_key, at_most=count)
-    return warehouse.append(DIM_EQUIPMENT, keyed, f"keys_from_{first_key}")
+    keyed = number_rows(newcomers, ["kind_rank", "first_seen"], "equipment_key", last_key + 1, at_most=count)
+    return warehouse.append(DIM_EQUIPMENT, keyed, f"keys_after_{last_key}")
 
 
 def _unknown_units(known: DataFrame, kind: EquipmentKind, rank: int, sightings: DataFrame) -> DataFrame:

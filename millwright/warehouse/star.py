@@ -60,7 +60,8 @@ def adopt(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
 
 def seed_failure_types(warehouse: Warehouse) -> None:
     """Fill the failure type dimension."""
-    warehouse.append(DIM_FAILURE_TYPE, small_table(warehouse.spark, FAILURE_TYPES, DIM_FAILURE_TYPE.ddl), "seed")
+    types = small_table(warehouse.spark, FAILURE_TYPES, DIM_FAILURE_TYPE.ddl)
+    warehouse.append(DIM_FAILURE_TYPE, types.coalesce(1), "seed")
 
 
 def seed_equipment(warehouse: Warehouse) -> None:
