@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from millwright.analytics.estimates import activity_by_period, monthly_activity, sensor_quantiles
 from millwright.feeds.compressors import readings
-from millwright.models.baselines import clipped_moments
-from millwright.models.lifetimes import weibull_fits
+from millwright.models.baselines import BASELINE_SENSORS, clipped_moments, compressor_clipped_baseline
+from millwright.models.lifetimes import fit_truck_weibull, weibull_fits
 from millwright.models.operating_modes import cluster_compressor_modes, k_means
 from millwright.models.pump_boundary import fit_pump_logistic, ridge_logistic
 from millwright.models.usage_patterns import covariance, truck_usage_components
@@ -49,6 +49,20 @@ def test_a_tie_goes_to_the_lower_mode_and_an_empty_mode_disappears(spark):
     assert rows_of(k_means(points, (F.col("x") == 0).cast("int"))) == [(0, 3, 0.0, 7.0)]
 
 
+def clipped(values, max_passes):
+    kept, passes = values, 0
+    while passes < max_passes and np.ptp(kept) and (outlying := abs(kept - kept.mean()) > 3 * kept.std(ddof=1)).any():
+        kept, passes = kept[~outlying], passes + 1
+    return len(values), len(kept), passes, kept.mean(), kept.std(ddof=1) if len(kept) > 1 else None
+
+
+def test_every_compressor_sensor_gets_its_clipped_baseline(spark, data_dir):
+    rows = readings(read_input(spark, data_dir, "compressor_readings"), *BASELINE_SENSORS).toPandas()
+    series = rows.melt("compressor_id", list(BASELINE_SENSORS)).dropna().groupby(["compressor_id", "variable"])
+    expected = [(*key, *clipped(group.value.to_numpy(), 50)) for key, group in series]
+    assert_same_rows(rows_of(compressor_clipped_baseline(spark, data_dir)), expected)
+
+
 @pytest.mark.parametrize("max_task_values", [1000, 2, 0], ids=["in tasks", "mixed", "in passes"])
 def test_sigma_clipping_is_the_same_in_tasks_and_in_passes(spark, max_task_values):
     groups = {
@@ -57,13 +71,7 @@ def test_sigma_clipping_is_the_same_in_tasks_and_in_passes(spark, max_task_value
         "flat after one pass": np.append(np.full(40, 0.1), 5.0),
         "single": np.array([2.0]),
     }
-    expected = []
-    for name, values in groups.items():
-        kept, passes = values, 0
-        while passes < 4 and np.ptp(kept) and (outlying := abs(kept - kept.mean()) > 3 * kept.std(ddof=1)).any():
-            kept, passes = kept[~outlying], passes + 1
-        stddev = kept.std(ddof=1) if len(kept) > 1 else None
-        expected.append((name, len(values), len(kept), passes, kept.mean(), stddev))
+    expected = [(name, *clipped(values, 4)) for name, values in groups.items()]
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     values = small_table(spark, rows, "name string, value double")
     baselines = clipped_moments(values, ["name"], max_passes=4, max_task_values=max_task_values)
@@ -98,6 +106,22 @@ def test_weibull_fits_maximise_the_censored_likelihood(spark):
     assert_same_rows(rows_of(weibull_fits(fleet)), expected)
 
 
+def test_every_truck_category_gets_its_weibull_fit(spark, data_dir):
+    specs = rows_of(read_input(spark, data_dir, "truck_specs"), "line_no", "vehicle_id", "spec_0")
+    categories = {vehicle: category for _, vehicle, category in specs if vehicle is not None}
+    outcomes = {vehicle: outcome for _, vehicle, *outcome in rows_of(read_input(spark, data_dir, "truck_repairs"))}
+    fleet = defaultdict(list)
+    for vehicle, (length, flag) in outcomes.items():
+        if categories.get(vehicle) is not None and flag is not None and 0 < (length or 0) < np.inf:
+            fleet[categories[vehicle]].append((length, flag != 0))
+    expected = []
+    for category, trucks in fleet.items():
+        lengths, repaired = map(np.array, zip(*trucks, strict=True))
+        fit = weibull_by_bisection(lengths, repaired) if len(set(lengths[repaired])) > 1 else (None, None, None)
+        expected.append((category, len(trucks), repaired.sum(), *fit))
+    assert_same_rows(rows_of(fit_truck_weibull(spark, data_dir)), expected)
+
+
 def test_the_logistic_fit_has_no_gradient_left(spark, data_dir):
     rows = finite_rows(read_input(spark, data_dir, "pump_readings"), *PUMP_MEASURES, "maintenance_flag")
     fitted = {term: (weight, count) for term, weight, count in rows_of(fit_pump_logistic(spark, data_dir))}

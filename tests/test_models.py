@@ -12,7 +12,7 @@ from millwright.models import air_leaks, failure_modes, truck_wear, unified_fail
 from millwright.models.training import roc_auc
 from millwright.sources.inputs import read_inputs, small_table
 from tests.building import input_frame
-from tests.comparing import assert_same_rows, duckdb_over, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
 READINGS_SQL = """
 SELECT reading_no, coalesce(bool_or(started_at <= t AND t < ended_at), false) AS covered,
@@ -23,6 +23,38 @@ WHERE strftime(t, '%Y-%m-%d %H:%M:%S') = read_at AND year(t) BETWEEN 2020 AND 20
 GROUP BY reading_no, t
 """
 
+LAST_REPAIRS = "(FROM truck_repairs QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY line_no DESC) = 1)"
+
+# What each job returns besides its prediction, which is its last column.
+KNOWN_COLUMNS_SQL = {
+    unified_failures.classify_unified_failures: """
+        SELECT measurement_id, equipment_key, source_system, label_binary, equipment_key % 5 = 0 AS held_out
+        FROM sensor_history
+        WHERE equipment_key IS NOT NULL AND label_binary IN (0, 1) AND source_system IN ('AI4I', 'MetroPT3', 'Pump')
+    """,
+    failure_modes.classify_failure_modes: """
+        SELECT line_no, CASE WHEN twf <> 0 THEN 'TWF' WHEN hdf <> 0 THEN 'HDF' WHEN pwf <> 0 THEN 'PWF'
+                             WHEN osf <> 0 THEN 'OSF' WHEN rnf <> 0 THEN 'RNF' ELSE 'NONE' END AS actual_mode,
+               udi IS NULL OR udi % 5 = 0 AS held_out
+        FROM machine_cycles
+        WHERE isfinite(air_temperature_k + process_temperature_k + rotational_speed_rpm + torque_nm + tool_wear_min)
+    """,
+    truck_wear.predict_truck_repair: f"""
+        SELECT DISTINCT vehicle_id, in_study_repair <> 0 AS repaired, vehicle_id % 5 = 0 OR repaired IS NULL AS held_out
+        FROM truck_readouts LEFT JOIN {LAST_REPAIRS} USING (vehicle_id)
+        WHERE vehicle_id IS NOT NULL
+    """,
+    truck_wear.predict_remaining_life: f"""
+        SELECT line_no, vehicle_id,
+               if(in_study_repair <> 0 AND isfinite(steps) AND steps >= 0, steps, NULL) AS actual_remaining,
+               vehicle_id % 5 = 0 AS held_out
+        FROM (SELECT max(r.line_no) AS line_no, vehicle_id, time_step, in_study_repair,
+                     length_of_study_time_step - time_step AS steps
+              FROM truck_readouts r LEFT JOIN {LAST_REPAIRS} USING (vehicle_id) GROUP BY ALL)
+        WHERE vehicle_id IS NOT NULL AND isfinite(time_step)
+    """,
+}
+
 
 def exact_auc(labels: pd.Series, scores: pd.Series) -> float:
     positive = labels.astype(bool)
@@ -38,6 +70,13 @@ def test_binned_auc_is_close_to_the_exact_one(spark):
     assert roc_auc(scored.where("label"), F.col("label"), F.col("score")) is None
 
 
+@pytest.mark.parametrize("job", KNOWN_COLUMNS_SQL)
+def test_every_awkward_row_gets_its_labels_and_a_prediction(spark, data_dirs, job):
+    result = job(spark, data_dirs["awkward"])
+    *known, prediction = result.columns
+    assert_matches_sql(result.dropna(subset=prediction).select(known), KNOWN_COLUMNS_SQL[job], data_dirs["awkward"])
+
+
 def test_failures_are_recognised_on_unseen_equipment(spark, large_data_dir, tmp_path):
     scores = unified_failures.classify_unified_failures(spark, large_data_dir, str(tmp_path / "model")).toPandas()
     assert (scores.held_out == (scores.equipment_key % 5 == 0)).all()
