@@ -9,7 +9,6 @@ Nothing is shuffled. Ids are packed as little-endian unsigned 32-bit integers, a
 """
 
 import json
-import math
 import re
 import struct
 from functools import partial
@@ -25,14 +24,45 @@ from tokenizers import Tokenizer
 
 from millwright.llm.arrays import as_bytes, as_lists, offsets_of, split_words
 from millwright.llm.frames import batch_function, text_of, with_fields
+from millwright.llm.memo import Memo
 
 ID_BYTES = 4
 
 # Stands for the end of a word. Byte-level spelling writes a real space with another character.
 _WORD_END = " "
 _NO_TOKEN = -1
-_CACHE_ENTRIES = 250_000
-_LONGEST_CACHED = 48
+_NEVER = 2**29
+
+
+class _MergeHistory:
+    """How each token came about, which decides whether two can be neighbours."""
+
+    def __init__(self, size: int):
+        self._size = size
+        self._ranks: dict[int, int] = {}
+        # For each token the rank of the merge that makes it (-1 for a single symbol) and the two tokens it joins.
+        self._origins = [(-1, _NO_TOKEN, _NO_TOKEN)] * size
+
+    def record(self, rank: int, left: int, right: int, token: int) -> None:
+        self._origins[token] = (rank, left, right)
+        self._ranks[left * self._size + right] = rank
+
+    def stay_apart(self, pair: int) -> bool:
+        """Undo the merges on both sides of the boundary, latest first, and look for an earlier one across it."""
+        origins, ranks, size = self._origins, self._ranks, self._size
+        left, right = divmod(pair, size)
+        undone = _NEVER
+        while ranks.get(left * size + right, _NEVER) >= undone:
+            left_rank, _, left_tail = origins[left]
+            right_rank, right_head, _ = origins[right]
+            if left_rank > right_rank:
+                undone, left = left_rank, left_tail
+            elif right_rank >= 0:
+                # Of two merges of one rank the left is made first, so here one across the boundary wins a tie.
+                undone, right = right_rank + 1, right_head
+            else:
+                return True
+        return False
 
 
 class MergeTable:
@@ -40,20 +70,18 @@ class MergeTable:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], word_end: str = ""):
         self._size = max(vocabulary.values()) + 1
-        self._ranks: dict[int, int] = {}
-        # For each token the rank of the merge that makes it (-1 for a single symbol) and the two tokens it joins.
-        self._origins = [(-1, _NO_TOKEN, _NO_TOKEN)] * self._size
-        # All pairs would take hundreds of megabytes, so the compatibility table is filled as pairs are met.
-        self._compatible: dict[int, bool] = {}
+        history = _MergeHistory(self._size)
         spellings = {token: text for text, token in vocabulary.items() if len(text) == 1}
         if word_end:
             spellings |= {token: text[0] + _WORD_END for text, token in vocabulary.items() if text[1:] == word_end}
         for rank, (left_text, right_text) in enumerate(merges):
             left, right, token = vocabulary[left_text], vocabulary[right_text], vocabulary[left_text + right_text]
-            if left in spellings and right in spellings and self._stay_apart(left, right):
+            # A merge that earlier ones always forestall makes no token.
+            if left in spellings and right in spellings and history.stay_apart(left * self._size + right):
                 spellings[token] = spellings[left] + spellings[right]
-                self._origins[token] = (rank, left, right)
-                self._ranks[left * self._size + right] = rank
+                history.record(rank, left, right, token)
+        # All pairs would take hundreds of megabytes, so the compatibility table is filled as pairs are met.
+        self._compatible = Memo(history.stay_apart)
 
         self._automaton = Automaton()
         for token, spelling in spellings.items():
@@ -74,10 +102,7 @@ class MergeTable:
         end, token = len(word), longest[-1]
         while end:
             start = end - lengths[token]
-            fits = start not in given_up
-            if fits and tokens and (fits := compatible.get(pair := token * size + tokens[-1])) is None:
-                fits = _remember(compatible, pair, self._stay_apart(token, tokens[-1]))
-            if fits:
+            if start not in given_up and (not tokens or compatible[token * size + tokens[-1]]):
                 tokens.append(token)
                 end, token = start, longest[start - 1]
                 continue
@@ -88,27 +113,39 @@ class MergeTable:
             token = shorter[token]
         return tokens[::-1]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges on both sides of the boundary, latest first, and look for an earlier one across it."""
-        origins, ranks, size = self._origins, self._ranks, self._size
-        undone = math.inf
-        while ranks.get(left * size + right, math.inf) >= undone:
-            left_rank, _, left_tail = origins[left]
-            right_rank, right_head, _ = origins[right]
-            if left_rank > right_rank:
-                undone, left = left_rank, left_tail
-            elif right_rank >= 0:
-                # Of two merges of one rank the left is made first, so here one across the boundary wins a tie.
-                undone, right = right_rank + 1, right_head
-            else:
-                return True
-        return False
-
     def _longest_proper_suffix(self, spelling: str) -> int:
         suffixes = (spelling[start:] for start in range(1, len(spelling)))
         return next((self._automaton.get(suffix) for suffix in suffixes if suffix in self._automaton), _NO_TOKEN)
 
 
+class _ChunkEncoder:
+    """Splits a stretch of text into special tokens and words, and encodes these."""
+
+    def __init__(self, settings: dict, tokenizer: Tokenizer):
+        model = settings["model"]
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self._merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._word_end = _WORD_END if model.get("end_of_word_suffix") else ""
+        self.specials = {added["content"]: added["id"] for added in settings["added_tokens"]}
+        longest_first = sorted(self.specials, key=len, reverse=True)
+        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def words(self, text: str) -> list[str]:
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+
+    def encode(self, chunk: str) -> bytes:
+        ids = []
+        for part in self._special_pattern.split(chunk):
+            if part in self.specials:
+                ids.append(self.specials[part])
+                continue
+            for word in self.words(part):
+                ids += self._merges.encode(word + self._word_end)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class BpeCodec:
     """Encodes and decodes as a byte-level BPE file of the ``tokenizers`` library prescribes.
 
@@ -120,20 +157,13 @@ class BpeCodec:
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         _refuse_unsupported(settings)
         model = settings["model"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._word_end = _WORD_END if model.get("end_of_word_suffix") else ""
-        self._specials = {added["content"]: added["id"] for added in settings["added_tokens"]}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        tokenizer = Tokenizer.from_file(path)
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._drops_white_space = self._words("a \t\n\v\f\r b") == ["a", "b"]
-        self._encoded_chunks: dict[str, bytes] = {}
+        encoder = _ChunkEncoder(settings, Tokenizer.from_file(path))
+        self._drops_white_space = encoder.words("a \t\n\v\f\r b") == ["a", "b"]
+        self._encoded = Memo(encoder.encode)
 
         self._spells_bytes = settings["decoder"] is not None
         byte_of = _byte_spelling()
-        texts = {token: text.encode() for text, token in (model["vocab"] | self._specials).items()}
+        texts = {token: text.encode() for text, token in (model["vocab"] | encoder.specials).items()}
         if self._spells_bytes:
             texts |= {token: bytes(map(byte_of.get, text)) for text, token in model["vocab"].items()}
         pieces = [texts.get(token, b"") for token in range(max(texts) + 1)]
@@ -143,11 +173,11 @@ class BpeCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if not self._drops_white_space:
-            return pa.array(map(self._encode_chunk, texts.to_pylist()), pa.binary())
+            return pa.array(map(self._encoded.__getitem__, texts.to_pylist()), pa.binary())
         chunks = split_words(texts)
         coded = chunks.values.dictionary_encode()
-        known = self._encoded_chunks.get
-        packed = pa.array([known(c) or self._encode_chunk(c) for c in coded.dictionary.to_pylist()], pa.binary())
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(map(self._encoded.__getitem__, distinct), pa.binary())
         return pc.binary_join(as_lists(chunks.offsets, packed.take(coded.indices)), b"")
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -164,21 +194,6 @@ class BpeCodec:
             return pc.binary_join(tokens, b" ").cast(pa.string())
         return pa.array([text.decode(errors="replace") for text in as_bytes(pc.binary_join(tokens, b""))], pa.string())
 
-    def _words(self, text: str) -> list[str]:
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = []
-        for part in self._special_pattern.split(chunk):
-            if part in self._specials:
-                ids.append(self._specials[part])
-                continue
-            for word in self._words(part):
-                ids += self._merges.encode(word + self._word_end)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        return _remember(self._encoded_chunks, chunk, packed) if len(chunk) <= _LONGEST_CACHED else packed
-
 
 def encode_documents(
     documents: DataFrame, codec: BpeCodec, text_column: str = "text", decode_again: bool = False
@@ -208,14 +223,6 @@ def _encode_texts(texts: pa.Array, codec: BpeCodec, decode_again: bool) -> dict[
     return columns | {"decoded": codec.decode(packed)} if decode_again else columns
 
 
-def _remember(cache: dict, key, value):
-    """Store a value in a cache that starts over when it is full."""
-    if len(cache) >= _CACHE_ENTRIES:
-        cache.clear()
-    cache[key] = value
-    return value
-
-
 def _byte_spelling() -> dict[str, int]:
     """Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]

@@ -2,9 +2,10 @@
 
 The vocabulary is a trie. Where a word cannot go on, the node's failure link says where matching resumes and its pop
 count says how many pieces that completes, so no character is read twice and no piece is ever built. Nothing is
-shuffled, and each batch runs the automaton once per distinct word.
+shuffled, and a task remembers the counts of the words it has met.
 """
 
+import struct
 from collections import deque
 from collections.abc import Iterable
 from functools import partial
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from millwright.llm.arrays import split_words, sum_lists
 from millwright.llm.frames import batch_function, text_of, with_fields
+from millwright.llm.memo import Memo
 
 CONTINUATION = "##"
 
@@ -25,6 +27,7 @@ CONTINUATION = "##"
 _PUNCTUATION = r"\p{P}$+<=>^`|~"
 _WORDS = regex.compile(rf"[^\p{{White_Space}}{_PUNCTUATION}]+|[{_PUNCTUATION}]")
 _WORD_ROOT, _CONTINUATION_ROOT, _NOWHERE = 0, 1, -1
+_COUNTS = ("n_words", "n_tokens", "n_unknown")
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -96,18 +99,22 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str], text_column: s
     is one unknown token; no word is unknown merely for its length. Null and empty texts count 0, repeated rows
     stay and get equal counts, and an empty table stays empty.
     """
-    compute = partial(_count_texts, counter=PieceCounter(vocabulary))
-    count = batch_function(compute, "n_words long, n_tokens long, n_unknown long")
+    compute = partial(_count_texts, chunk_counts=Memo(partial(_count_chunk, counter=PieceCounter(vocabulary))))
+    count = batch_function(compute, ", ".join(f"{name} long" for name in _COUNTS))
     return with_fields(documents, count(text_of(text_column)))
 
 
-def _count_texts(texts: pa.Array, counter: PieceCounter) -> dict[str, np.ndarray]:
+def _count_chunk(chunk: str, counter: PieceCounter) -> bytes:
+    """The packed counts of a stretch of text between ASCII white space."""
+    pieces = [counter.count(chunk)] if chunk.isalpha() else list(map(counter.count, _WORDS.findall(chunk)))
+    unknown = pieces.count(0)
+    return struct.pack("3i", len(pieces), sum(pieces) + unknown, unknown)
+
+
+def _count_texts(texts: pa.Array, chunk_counts: Memo) -> dict[str, np.ndarray]:
     chunks = split_words(texts)
     coded = chunks.values.dictionary_encode()
-    split = [[chunk] if chunk.isalpha() else _WORDS.findall(chunk) for chunk in coded.dictionary.to_pylist()]
-    words = pa.array(split, pa.list_(pa.string()))
-    distinct = words.values.dictionary_encode()
-    pieces = np.fromiter(map(counter.count, distinct.dictionary.to_pylist()), np.int64)[distinct.indices.to_numpy()]
-    per_word = {"n_words": np.ones_like(pieces), "n_tokens": np.maximum(pieces, 1), "n_unknown": (pieces == 0) * 1}
+    packed = b"".join(map(chunk_counts.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+    columns = np.frombuffer(packed, np.int32).reshape(-1, len(_COUNTS)).T.astype(np.int64, order="C")
     places = coded.indices.to_numpy()
-    return {name: sum_lists(chunks, sum_lists(words, counts)[places]) for name, counts in per_word.items()}
+    return {name: sum_lists(chunks, counts.take(places)) for name, counts in zip(_COUNTS, columns, strict=True)}
