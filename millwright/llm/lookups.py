@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.arrays import filter_lists, sum_lists, text_slices
+from millwright.llm.arrays import filter_lists, run_offsets, sum_lists, text_slices
 from millwright.llm.frames import batch_function, with_fields
 from millwright.operators.unions import stack
 from millwright.scratch import materialize
@@ -24,15 +24,17 @@ from millwright.scratch import materialize
 # Together these bound the broadcast of a lookup at about 50 MB.
 MAX_FREQUENT_KEYS = 600_000
 _LONGEST_FREQUENT_KEY = 64
+_SLOT_BITS = 21
 
 _KEYS_PER_PARTIAL_COUNT = 2_000_000
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 KeysOf = Callable[[pa.Array], pa.ListArray]
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """How to get the keys of texts, and their weights.
+    """How to get the keys of texts, which are strings or non-negative 64-bit integers, and their weights.
 
     ``known`` has the columns ``key``, ``count`` and one double for each weight. ``weigh_unknown`` gives the weights
     of a table of other keys; without it they weigh nothing.
@@ -57,13 +59,15 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
 def sum_weights(texts: DataFrame, max_frequent: int = MAX_FREQUENT_KEYS, **lookups: Lookup) -> DataFrame:
     """For each row of ``id`` and ``text``: the id, the sum of every weight, and ``n_<lookup>``, the number of keys."""
     broadcast = texts.sparkSession.sparkContext.broadcast
-    frequent = {name: (one.keys_of, broadcast(_most_frequent(one.known, max_frequent))) for name, one in lookups.items()}
+    frequent = {
+        name: (one.keys_of, broadcast(_most_frequent(one.known, max_frequent))) for name, one in lookups.items()
+    }
     sums = {f"n_{name}": "long" for name in lookups} | {w: "double" for one in lookups.values() for w in one.weights}
     rare = {f"rare_{name}": f"array<{dict(one.known.dtypes)['key']}>" for name, one in lookups.items()}
     add_up = batch_function(partial(_add_up, frequent=frequent), ", ".join(map(" ".join, (sums | rare).items())))
     # Row numbers depend on the run, which is harmless once they are stored.
-    numbered = with_fields(texts, add_up("text")).select(F.monotonically_increasing_id().alias("row"), "id", *sums, *rare)
-    stored = materialize(numbered, "partial-sums")
+    numbered = with_fields(texts, add_up("text")).withColumn("row", F.monotonically_increasing_id())
+    stored = materialize(numbered.select("row", "id", *sums, *rare), "partial-sums")
     remainders = [_weigh(stored.select("row", F.explode(f"rare_{n}").alias("key")), one) for n, one in lookups.items()]
     parts = stack([stored.drop(*rare), *remainders])
     return parts.groupBy("row").agg(F.max("id").alias("id"), *[F.sum(name).alias(name) for name in sums]).drop("row")
@@ -71,13 +75,13 @@ def sum_weights(texts: DataFrame, max_frequent: int = MAX_FREQUENT_KEYS, **looku
 
 def _count(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[pa.RecordBatch]:
     def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return totals.select(["values", "counts_sum"]).rename_columns(["key", "count"]).to_batches()
+        totals = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("count", "sum")])
+        return totals.select(["key", "count_sum"]).rename_columns(["key", "count"]).to_batches(100_000)
 
     pending: list[pa.Table] = []
     for batch in batches:
         for piece in text_slices(batch["text"]):
-            pending.append(pa.Table.from_struct_array(pc.value_counts(keys_of(batch["text"][piece]).values)))
+            pending.append(_tally(keys_of(batch["text"][piece]).values))
             if sum(map(len, pending)) > _KEYS_PER_PARTIAL_COUNT:
                 yield from merged(pending)
                 pending = []
@@ -85,24 +89,60 @@ def _count(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[pa.Re
         yield from merged(pending)
 
 
-def _most_frequent(known: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` keys with their weights: those of the highest powers of two among the counts."""
+def _tally(keys: pa.Array) -> pa.Table:
+    if not pa.types.is_integer(keys.type):
+        return pa.table(pc.value_counts(keys).flatten(), ["key", "count"])
+    # Integers sort several times faster than they hash.
+    in_order = np.sort(keys.to_numpy())
+    runs = run_offsets(in_order)
+    return pa.table({"key": in_order[runs[:-1]], "count": np.diff(runs)})
+
+
+def _most_frequent(known: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray | None, dict[str, np.ndarray]]:
+    """At most ``limit`` keys in order, a hash index if they are integers, and their weights followed by a 0.
+
+    They are the keys with the highest powers of two among the counts, which takes no global sort.
+    """
     short = known.where(F.octet_length(F.col("key").cast("string")) <= _LONGEST_FREQUENT_KEY)
     magnitude = F.floor(F.log2("count"))
     sizes = dict(short.groupBy(magnitude).count().collect())
     fitting = [lowest for lowest in sizes if sum(size for power, size in sizes.items() if power >= lowest) <= limit]
-    return short.where(magnitude.isin(fitting)).drop("count").toArrow().combine_chunks()
+    table = short.where(magnitude.isin(fitting)).toArrow().sort_by("key")
+    keys, index = table["key"].combine_chunks(), None
+    if pa.types.is_integer(keys.type):
+        rarest_first = np.argsort(table["count"].to_numpy())
+        index = np.full(1 << _SLOT_BITS, len(keys), np.int32)
+        index[_slots(keys.to_numpy()[rarest_first])] = rarest_first
+    return keys, index, {name: np.append(table[name].to_numpy(), 0.0) for name in known.drop("key", "count").columns}
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    mixed = keys.view(np.uint64) * np.uint64(_GOLDEN_RATIO)
+    mixed >>= np.uint64(64 - _SLOT_BITS)
+    return mixed.view(np.int64)
+
+
+def _places(wanted: pa.Array, keys: pa.Array, index: np.ndarray | None) -> np.ndarray:
+    """Where each wanted key is among the keys; past the last if it is not."""
+    if index is None:
+        return pc.index_in(wanted, keys).fill_null(len(keys)).to_numpy()
+    numbers, padded = wanted.to_numpy(), np.append(keys.to_numpy(), -1)
+    places = index.take(_slots(numbers))
+    # A slot holds only the most frequent of its keys. The others are searched for.
+    missed = np.flatnonzero(padded.take(places) != numbers)
+    nearest = np.searchsorted(padded[:-1], numbers[missed])
+    places[missed] = np.where(padded[nearest] == numbers[missed], nearest, len(keys))
+    return places
 
 
 def _add_up(texts: pa.Array, frequent: dict[str, tuple[KeysOf, Broadcast]]) -> dict:
     columns = {}
     for name, (keys_of, table) in frequent.items():
-        keys, known = keys_of(texts), table.value
-        places = pc.index_in(keys.values, known["key"]).fill_null(len(known)).to_numpy()
+        keys, (known, index, weights) = keys_of(texts), table.value
+        places = _places(keys.values, known, index)
         columns[f"n_{name}"] = keys.value_lengths().cast(pa.int64())
         columns[f"rare_{name}"] = filter_lists(keys, places == len(known))
-        for weight in known.drop_columns("key").column_names:
-            columns[weight] = sum_lists(keys, np.append(known[weight].to_numpy(), 0.0)[places])
+        columns |= {weight: sum_lists(keys, values.take(places)) for weight, values in weights.items()}
     return columns
 
 

@@ -27,12 +27,12 @@ _EDGE = [*_NODE, "symbol"]
 
 
 def grams_of(texts: list[bytes], order: int) -> pa.ListArray:
-    """For each text, the gram of every byte and of its end."""
+    """For each text, the grams of its end and of all its bytes, last first."""
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-    # Reading eight bytes at every offset gives each byte with the seven before it.
-    windows = [np.ndarray(len(text) + 1, ">i8", BOUNDARY * 7 + text + BOUNDARY, strides=1) for text in texts]
-    grams = np.concatenate(windows, dtype=np.int64)
+    # Eight bytes of the reversed text, read at every offset, are each byte with the seven before it.
+    windows = [np.ndarray(len(text) + 1, "<i8", BOUNDARY + text[::-1] + BOUNDARY * 7, strides=1) for text in texts]
+    grams = np.concatenate(windows)
     grams &= ALPHABET ** (order + 1) - 1
     return as_lists(offsets_of(np.array(list(map(len, windows)))), grams)
 
@@ -67,7 +67,8 @@ class ContextTrie:
         """The grams that need no escape, as ``key``, ``count`` and ``score``, the log10 of their probability."""
         leaves = self.edges.where(F.col("order") == self.order).join(self.nodes, _NODE)
         score = F.log10(F.col("count") / (F.col("total") + F.col("symbols")))
-        return leaves.select((F.col("context") * ALPHABET + F.col("symbol")).alias("key"), "count", score.alias("score"))
+        gram = F.col("context") * ALPHABET + F.col("symbol")
+        return materialize(leaves.select(gram.alias("key"), "count", score.alias("score")), "trie-leaves")
 
     def score_grams(self, grams: DataFrame) -> DataFrame:
         """The ``score`` of any distinct grams (``key``): their escapes down the trie, and then their symbol."""

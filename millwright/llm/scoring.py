@@ -85,4 +85,4 @@ def _words(texts: pa.Array) -> pa.ListArray:
 
 
 def _grams(texts: pa.Array, order: int) -> pa.ListArray:
-    return grams_of([b" ".join(text.lower().split()) for text in as_bytes(texts)], order)
+    return grams_of(as_bytes(pc.binary_join(_words(texts), " ")), order)
