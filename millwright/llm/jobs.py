@@ -76,7 +76,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """The tokens of each document, and the text they decode to."""
     codec = BpeCodec(tokenizer_path(BPE_FILE, tokenizer_dir))
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return encode_documents(read_corpus(spark, data_dir), codec, decode_again=True).select("doc_id", "n_tokens", *digests)
+    encoded = encode_documents(read_corpus(spark, data_dir), codec, decode_again=True)
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def _dictionary(sample: pa.Table) -> pa.Table:
     # Matches near the end of a dictionary are the cheapest.
     ranked = sorted(spread, key=lambda word: (spread[word], xxhash.xxh3_64_intdigest(word)))
     content = b" ".join([b"", *ranked, b""])[-DICTIONARY_BYTES:]
-    return pa.table({"language": sample["language"][:1], "rows": [sum(sample["rows"].to_pylist())], "content": [content]})
+    rows = sum(sample["rows"].to_pylist())
+    return pa.table({"language": sample["language"][:1], "rows": [rows], "content": [content]})
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
