@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,74 +15,51 @@ from millwright.sources.inputs import read_input
 
 BASELINE_SENSORS = ("tp3", "reservoirs", "oil_temperature")
 
-_FIGURES = "value_count bigint, kept_count bigint, rounds int, baseline_mean double, baseline_stddev double"
+# Dividing by a power of two is exact, and this one keeps a sum of any number of doubles finite.
+_HEADROOM = 2.0**64
 
 
-def clipped_moments(
-    values: DataFrame, keys: Sequence[str], sigmas: float = 3, max_passes: int = 50, max_task_values: int = 2_000_000
-) -> DataFrame:
+def clipped_moments(values: DataFrame, keys: Sequence[str], sigmas: float = 3, max_passes: int = 50) -> DataFrame:
     """Per key, the mean and deviation of ``value`` after repeatedly discarding values beyond ``sigmas`` deviations.
 
-    Sensors have a limited resolution, so even a huge group usually has few distinct values. A group with at
-    most ``max_task_values`` of them is iterated in one task, on its histogram. Larger groups get the same
-    result from one distributed aggregation per pass.
+    The values are read once, into a histogram, which is far smaller because sensors have a limited resolution.
+    What a group keeps is always a range of it, so the state between passes is one row per group. Distances are
+    divided by the width of that range before they are squared, so no spike is too large.
     """
-    histograms = materialize(values.groupBy(*keys, "value").count(), "histograms")
-    oversized = histograms.groupBy(*keys).count().where(F.col("count") > max_task_values).select(*keys)
-    if oversized.isEmpty():
-        return _clip_in_tasks(histograms, keys, sigmas, max_passes)
-    oversized = materialize(oversized, "oversized")
-    small = _clip_in_tasks(look_up(histograms, oversized, keys, "left_anti"), keys, sigmas, max_passes)
-    large_values = materialize(look_up(values, oversized, keys, "left_semi"), "values")
-    return small.unionByName(_clip_in_passes(large_values, keys, sigmas, max_passes))
-
-
-def _clip_in_tasks(histograms: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
-    def clip(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
-        values, counts = histogram["value"].to_numpy(), histogram["count"].to_numpy()
-        value_count = counts.sum()
-        for passes in range(max_passes + 1):
-            kept_count = counts.sum()
-            if len(values) == 1:
-                mean, stddev = values[0], 0.0 if kept_count > 1 else None
-                break
-            mean = np.average(values, weights=counts)
-            stddev = np.sqrt(np.dot(counts, (values - mean) ** 2) / (kept_count - 1))
-            outlying = np.abs(values - mean) > sigmas * stddev
-            if not outlying.any():
-                break
-            values, counts = values[~outlying], counts[~outlying]
-        return pd.DataFrame([(*key, value_count, kept_count, passes, mean, stddev)])
-
-    return histograms.groupBy(*keys).applyInPandas(clip, f"{histograms.select(*keys).schema.toDDL()}, {_FIGURES}")
-
-
-def _clip_in_passes(values: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
-    """What a group keeps is always a range of values, so its whole state is one row."""
+    histogram = materialize(values.groupBy(*keys, "value").count(), "histograms")
+    lowest, highest, mean = F.col("lowest"), F.col("highest"), F.col("baseline_mean")
+    half_width = highest / 2 - lowest / 2
+
+    def distance(value: str) -> Column:
+        return F.try_divide(F.abs(F.col(value) / 2 - mean / 2), half_width)
 
     def is_outlying(value: str) -> Column:
-        return holds(F.abs(F.col(value) - F.col("baseline_mean")) > sigmas * F.col("baseline_stddev"))
+        return holds(distance(value) > sigmas * F.col("spread"))
+
+    def in_range(state: DataFrame) -> DataFrame:
+        return look_up(histogram, state, keys, "inner").where(F.col("value").between(lowest, highest))
 
     def describe(kept: DataFrame) -> DataFrame:
-        varies = F.min("value") < F.max("value")
-        moments = kept.groupBy(*keys, "rounds").agg(
-            F.coalesce(F.max("value_count"), F.count("*")).alias("value_count"),
-            F.count("*").alias("kept_count"),
-            F.avg("value").alias("baseline_mean"),
-            F.when(varies, F.stddev_samp("value")).when(F.count("*") > 1, 0.0).alias("baseline_stddev"),
+        ranges = kept.groupBy(*keys, "rounds").agg(
+            F.coalesce(F.max("value_count"), F.sum("count")).alias("value_count"),
+            F.sum("count").alias("kept_count"),
+            (F.sum(F.col("value") / _HEADROOM * F.col("count")) / F.sum("count") * _HEADROOM).alias("baseline_mean"),
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),
         )
-        has_outliers = (F.col("lowest") < F.col("highest")) & (is_outlying("lowest") | is_outlying("highest"))
+        squares = F.coalesce(F.sum(F.col("count") * distance("value") ** 2), F.lit(0.0))
+        spread = F.sqrt(F.try_divide(squares, F.col("kept_count") - 1))
+        moments = in_range(ranges).groupBy(*ranges.columns).agg(spread.alias("spread"))
+        has_outliers = is_outlying("lowest") | is_outlying("highest")
         return moments.withColumn("settled", ~has_outliers | (F.col("rounds") == max_passes))
 
     def discard_outliers(state: DataFrame) -> DataFrame:
-        still_kept = F.col("value").between(F.col("lowest"), F.col("highest")) & ~is_outlying("value")
-        kept = look_up(values, state, keys, "inner").where(still_kept)
-        return describe(kept.withColumn("rounds", F.col("rounds") + 1))
+        return describe(in_range(state).where(~is_outlying("value")).withColumn("rounds", F.col("rounds") + 1))
 
-    everything = describe(values.withColumns({"rounds": F.lit(0), "value_count": F.lit(None).cast("long")}))
-    return until_settled(everything, discard_outliers, max_passes).drop("lowest", "highest")
+    everything = describe(histogram.withColumns({"rounds": F.lit(0), "value_count": F.lit(None).cast("long")}))
+    stddev = (F.col("spread") * half_width * 2).alias("baseline_stddev")
+    settled = until_settled(everything, discard_outliers, max_passes)
+    return settled.select(*keys, "value_count", "kept_count", "rounds", mean, stddev)
 
 
 def compressor_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,7 @@ def test_every_compressor_sensor_gets_its_clipped_baseline(spark, data_dir):
     assert_same_rows(rows_of(compressor_clipped_baseline(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("max_task_values", [1000, 2, 0], ids=["in tasks", "mixed", "in passes"])
-def test_sigma_clipping_is_the_same_in_tasks_and_in_passes(spark, max_task_values):
+def test_sigma_clipping_matches_a_plain_loop(spark):
     groups = {
         "spiky": np.append(np.random.default_rng(0).normal(size=200).round(1), [9.0, 1e4, -1e9]),
         "never settles": np.append(np.zeros(100), 4.0 ** np.arange(12)),
@@ -74,10 +73,16 @@ def test_sigma_clipping_is_the_same_in_tasks_and_in_passes(spark, max_task_value
     expected = [(name, *clipped(values, 4)) for name, values in groups.items()]
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     values = small_table(spark, rows, "name string, value double")
-    baselines = clipped_moments(values, ["name"], max_passes=4, max_task_values=max_task_values)
+    baselines = clipped_moments(values, ["name"], max_passes=4)
     assert_same_rows(rows_of(baselines), expected)
 
 
+def test_sigma_clipping_discards_spikes_whose_squares_overflow(spark):
+    rows = [(str(spike), value) for spike in (1e200, -1.7e308) for value in [8.0, 9.0] * 20 + [8.5, spike]]
+    baselines = clipped_moments(small_table(spark, rows, "name string, value double"), ["name"])
+    assert_same_rows(rows_of(baselines.drop("name")), [(42, 41, 1, 8.5, 0.5)] * 2)
+
+
 def weibull_by_bisection(lengths, repaired):
     ages, low, high = lengths / lengths.max(), 1e-4, 1e7
     for _ in range(200):
