@@ -7,10 +7,13 @@ from millwright.feeds.compressors import MAX_SILENCE_SECONDS, SAMPLING_SECONDS,
 from millwright.functions.numbers import quotient
 from millwright.functions.times import from_epoch_second, shift_of, time_key
 from millwright.operators.runs import find_runs
-from millwright.operators.slices import last_before, max_before
+from millwright.operators.slices import max_before
 from millwright.operators.timeseries import hold_on_grid, trailing_window
 from millwright.sources.inputs import read_input
 
+# A cell spans 2 to this power reading numbers, which splits even the second in which a clock is stuck.
+_CELL_BITS = 16
+
 
 def hourly_rollup(raw: DataFrame) -> DataFrame:
     """One row per compressor and hour, with its pressures, temperatures, duty cycle and low-pressure readings."""
@@ -36,32 +39,45 @@ def hourly_rollup(raw: DataFrame) -> DataFrame:
 
 
 def rolling_stats(raw: DataFrame, window_seconds: int = 600) -> DataFrame:
-    """Every reading with statistics of its compressor's trailing window, and the change since the one before."""
-    rows, slices = in_time_order(raw, "tp3", "oil_temperature", "motor_current")
+    """Every reading with statistics of its compressor's trailing window, and the change since the one before.
+
+    Readings are shuffled once, into cells of one second. Only the cells' summaries take part in the windows.
+    """
     averaged = ("oil_temperature", "motor_current")
-    windows = trailing_window(
-        rows.distinct(),
-        ["compressor_id"],
-        "second",
-        window_seconds,
-        {
-            "window_count": (F.sum, F.lit(1)),
-            "min_tp3": (F.min, F.col("tp3")),
-            "max_tp3": (F.max, F.col("tp3")),
-            **{f"sum_{name}": (F.sum, F.col(name)) for name in averaged},
-            **{f"count_{name}": (F.sum, F.col(name).isNotNull().cast("int")) for name in averaged},
-        },
+    cell = ["compressor_id", "second", "part"]
+    # Keys that cannot be null get no filter on one side of the join, so both sides share the scan and the shuffle.
+    place = {"second": F.col("second"), "part": F.shiftright("reading_no", _CELL_BITS)}
+    cells = (
+        timed_rows(raw, "tp3", *averaged)
+        .withColumns({name: F.coalesce(value, F.lit(0)) for name, value in place.items()})
+        .groupBy(*cell)
+        .agg(F.sort_array(F.collect_set(F.struct("reading_no", "tp3", *averaged))).alias("readings"))
     )
-    in_sequence = slices.first_of_ties(slices.scan(rows, previous=last_before(F.struct("second", "tp3"))))
-    previous_in_window = F.col("second") - F.col("previous.second") <= window_seconds
-    return in_sequence.join(windows, ["compressor_id", "second"]).select(
-        "reading_no",
-        "compressor_id",
-        "window_count",
-        *[F.try_divide(f"sum_{name}", f"count_{name}").alias(f"mean_{name}") for name in averaged],
-        "min_tp3",
-        "max_tp3",
-        F.when(previous_in_window, F.col("tp3") - F.col("previous.tp3")).alias("tp3_change"),
+    tp3 = F.col("readings.tp3")
+    measures = {
+        "tp3_before": (F.lag, F.element_at(tp3, -1)),
+        "window_count": (F.sum, F.size("readings")),
+        "min_tp3": (F.min, F.array_min(tp3)),
+        "max_tp3": (F.max, F.array_max(tp3)),
+    }
+    for name in averaged:
+        values = F.array_compact(f"readings.{name}")
+        measures[f"sum_{name}"] = F.sum, F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+        measures[f"count_{name}"] = F.sum, F.size(values)
+    windows = trailing_window(cells, cell[:1], cell[1:], window_seconds, measures)
+    before = F.when(F.col("place") > 0, F.get("tp3s", F.col("place") - 1)).otherwise(F.col("tp3_before"))
+    return (
+        cells.join(windows, cell)
+        .select("compressor_id", *measures, tp3.alias("tp3s"), F.posexplode("readings").alias("place", "reading"))
+        .select(
+            "reading.reading_no",
+            "compressor_id",
+            "window_count",
+            *[F.try_divide(f"sum_{name}", f"count_{name}").alias(f"mean_{name}") for name in averaged],
+            "min_tp3",
+            "max_tp3",
+            (F.col("reading.tp3") - before).alias("tp3_change"),
+        )
     )
 
 

@@ -11,7 +11,6 @@ from millwright.functions.numbers import quotient
 from millwright.functions.times import calendar_hour
 from millwright.operators.statistics import finite_values
 from millwright.scratch import materialize
-from millwright.session import shuffle_partitions
 from millwright.sources.inputs import read_input
 from millwright.sources.schemas import UNIFIED_FEATURES
 
@@ -19,12 +18,12 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 # A sketch keeps 2 to this power hashes: 128 KB, exact up to that many values, and 0.8% standard error beyond.
 _SKETCH_SIZE = 14
+_MERGE_GROUPS = 8
 
 
 def sensor_quantiles(history: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 5000) -> DataFrame:
     """Per source and feature, actual values whose rank is within one in ``accuracy`` of each percentile."""
-    # Each task yields one sketch per group, so fewer and longer tasks keep the final merges small.
-    known = history.where(has_known_source()).coalesce(shuffle_partitions(history.sparkSession))
+    known = history.where(has_known_source())
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
     return (
         finite_values(known, ["source_system"], UNIFIED_FEATURES)
@@ -45,16 +44,21 @@ def monthly_activity(history: DataFrame) -> DataFrame:
     """One summary per calendar month: its rows, and sketches of its units and of their observed hours.
 
     A theta sketch depends only on the set of values, so neither repeats nor the order of rows change an estimate.
+    The sketches of all tasks are merged in two levels, so that no single task receives them all.
     """
     usable = history.where(F.col("equipment_key").isNotNull() & calendar_hour("time_key").isNotNull())
     return (
-        usable.coalesce(shuffle_partitions(history.sparkSession))
-        .groupBy(quotient("time_key", 10_000).alias("month_key"))
+        usable.groupBy(quotient("time_key", 10_000).alias("month_key"), F.pmod("equipment_key", F.lit(_MERGE_GROUPS)))
         .agg(
             F.count("*").alias("row_count"),
             F.theta_sketch_agg("equipment_key", _SKETCH_SIZE).alias("equipment"),
             F.theta_sketch_agg(F.xxhash64("equipment_key", "time_key"), _SKETCH_SIZE).alias("equipment_hours"),
         )
+        .groupBy("month_key")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            *[F.theta_union_agg(sketch, _SKETCH_SIZE).alias(sketch) for sketch in ("equipment", "equipment_hours")],
+        )
     )
 
 

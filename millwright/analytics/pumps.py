@@ -76,11 +76,12 @@ def sensor_correlations(readings: DataFrame) -> DataFrame:
 def robust_outliers(readings: DataFrame, limit: float = 3.5) -> DataFrame:
     """The values whose distance from their pump's median, in robust standard deviations, exceeds ``limit``."""
     series = ["pump_id", "sensor_no"]
-    value_count = readings.count() * len(CONDITION_SENSORS)
     values = finite_values(readings.where(F.col("pump_id").isNotNull()), ["line_no", "pump_id"], CONDITION_SENSORS)
-    medians = materialize(exact_median(values, series, "value", "median_value", value_count), "medians")
+    histogram = materialize(values.groupBy(*series, "value").count(), "histograms")
+    value_count = histogram.count()
+    medians = materialize(exact_median(histogram, series, "value", "median_value", value_count), "medians")
     offset = F.col("value") - F.col("median_value")
-    distances = look_up(values, medians, series).withColumn("distance", F.abs(offset))
+    distances = look_up(histogram, medians, series).withColumn("distance", F.abs(offset))
     spreads = exact_median(distances, series, "distance", "mad", value_count).where(F.col("mad") > 0)
     levels = materialize(medians.join(spreads, series), "levels")
     return (

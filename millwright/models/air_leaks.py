@@ -61,7 +61,7 @@ def leak_warnings(
 def fit_normal_profile(rows: DataFrame, location: str) -> DataFrame:
     """Save each analog sensor's usual level per state of the motor, and return them as loaded from there."""
     levels = usual_levels(rows.withColumn("state", _state()), ["state"], COMPRESSOR_ANALOG)
-    entry = F.struct(name_at(COMPRESSOR_ANALOG, "sensor_no"), F.struct("median", "spread"))
+    entry = F.struct(name_at(COMPRESSOR_ANALOG, "sensor_no"), F.struct("median", "spread", "resolution"))
     per_state = levels.groupBy("state").agg(F.map_from_entries(F.collect_list(entry)).alias("usual"))
     usual = [F.try_element_at("usual", F.lit(name)).alias(f"usual_{name}") for name in COMPRESSOR_ANALOG]
     per_state.select("state", *usual).write.parquet(location)
@@ -72,8 +72,10 @@ def with_anomaly_score(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Add the root mean square of the sensors' distances from their usual level; a missing sensor counts as usual."""
 
     def deviation(name: str) -> Column:
-        distance, spread = F.abs(F.col(name) - F.col(f"usual_{name}.median")), F.col(f"usual_{name}.spread")
-        return F.when(distance > 0, F.least(F.try_divide(distance, spread), F.lit(_MAX_DEVIATION))).otherwise(0.0)
+        usual = F.col(f"usual_{name}")
+        distance = F.abs(F.col(name) - usual["median"])
+        in_spreads = F.least(F.try_divide(distance, usual["spread"]), F.lit(_MAX_DEVIATION))
+        return F.when(distance > usual["resolution"], in_spreads).otherwise(0.0)
 
     score = F.sqrt(sum(deviation(name) ** 2 for name in COMPRESSOR_ANALOG) / len(COMPRESSOR_ANALOG))
     # The profile has one row for each of the four states.

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import any_of
 from millwright.functions.numbers import finite
 from millwright.functions.text import stored_width
+from millwright.operators.keyed import look_up
+from millwright.scratch import materialize
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Key values that occur more than once: a 'replay' if all their rows are identical, else a 'clash'."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    """Key values that occur more than once: a 'replay' if all their rows are identical, else a 'clash'.
+
+    The keys are counted first, so that whole rows are compared only where one is repeated.
+    """
+    counts = rows.groupBy(F.struct(key).alias("_key")).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("_key"), "repeated-keys")
+    suspects = look_up(rows.withColumn("_key", F.struct(key)), repeated, ["_key"], "left_semi")
+    versions = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return (
         versions.groupBy(key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))

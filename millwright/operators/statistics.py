@@ -1,5 +1,6 @@
 """Statistics over many sensors at once."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,14 +19,15 @@ def finite_values(rows: DataFrame, keep: Sequence[ColumnOrName], sensors: Sequen
     return rows.select(*keep, F.posexplode(F.array(*sensors)).alias("sensor_no", "value")).where(is_finite("value"))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, at_most: int | None = None) -> DataFrame:
-    """The median of a non-null value per key: the mean of the middle two for an even count.
+def exact_median(
+    counts: DataFrame, keys: Sequence[str], value: str, name: str, at_most: int | None = None
+) -> DataFrame:
+    """The median per key of non-null values that each occur ``count`` times; the mean of the middle two if need be.
 
     Spark's own ``median`` holds all distinct values of a group in the memory of one task. This ranks them
     across slices instead. ``at_most`` is a close upper bound of the number of rows, and saves counting them.
     """
-    counts = rows.groupBy(*keys, value).count()
-    slices = Slices.of(rows, keys, [value], at_most)
+    slices = Slices.of(counts, keys, [value], at_most)
     ranked = slices.scan(counts, below=total_before("count"), total=group_total("count"))
     below, total = F.col("below"), F.col("total")
     middle = ranked.where((below <= quotient(total, 2)) & (below + F.col("count") > quotient(total - 1, 2)))
@@ -36,7 +38,8 @@ def usual_levels(rows: DataFrame, keys: Sequence[str], sensors: Sequence[str]) -
     """Per key and ``sensor_no``: the ``median`` and the interquartile range as ``spread``, which spikes do not move.
 
     Values are counted in logarithmic bins a thousandth wide, of which there are boundedly many. Unlike with a
-    quantile sketch, the result does not depend on the order or partitioning of the rows.
+    quantile sketch, the result does not depend on the order or partitioning of the rows. ``resolution`` is the
+    width of the median's bin: values closer than that cannot be told from the median, and no spread is smaller.
     """
     series, value = [*keys, "sensor_no"], F.col("value")
     magnitude = F.floor(F.log(F.abs(value)) * _BINS_PER_LOG_UNIT)
@@ -46,7 +49,9 @@ def usual_levels(rows: DataFrame, keys: Sequence[str], sensors: Sequence[str]) -
     window = Window.partitionBy(*series)
     shares = bins.withColumn("share", F.sum("count").over(window.orderBy(level)) / F.sum("count").over(window))
     lower, median, upper = (F.min(F.when(F.col("share") >= share, level)) for share in (0.25, 0.5, 0.75))
-    return shares.groupBy(*series).agg(median.alias("median"), (upper - lower).alias("spread"))
+    resolution = F.abs(median) * math.expm1(1 / _BINS_PER_LOG_UNIT)
+    spread = F.greatest(upper - lower, resolution)
+    return shares.groupBy(*series).agg(median.alias("median"), spread.alias("spread"), resolution.alias("resolution"))
 
 
 def deviation_scores(rows: DataFrame, sensors: Sequence[str], phases: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Trailing windows and regular grids over readings with whole-second times.
 
-Both first reduce a key's rows to at most one per second and then work on blocks of time that overlap by the
-distance they look back. A window partition therefore has a fixed largest size, however busy the key is.
+Both work on summaries of a key's seconds, in blocks of time that overlap by the distance they look back. A window
+partition therefore stays small, however busy the key is.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,30 +21,34 @@ _COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda left, right: F.coal
 def trailing_window(
     rows: DataFrame,
     keys: Sequence[str],
-    second: str,
+    order: Sequence[str],
     length: int,
     measures: Mapping[str, tuple[Fold, Column]],
 ) -> DataFrame:
-    """One row per key and second that has rows, aggregating the ``length`` seconds up to it, both ends included.
+    """For each row, its keys, its ``order`` and measures of the ``length`` seconds up to it, both ends included.
 
-    A measure is ``F.sum``, ``F.min`` or ``F.max`` with the value to apply it to. Spark would recompute a sliding
-    frame for every row. With time cut into blocks of that length, a window is instead the tail of one block and
-    the head of the next, and both are running aggregates (van Herk, 1992).
+    ``order`` is the row's second and what breaks ties; rows should be summaries of which a second has few. A measure
+    is ``F.sum``, ``F.min`` or ``F.max`` with the value to apply it to, or ``F.lag`` for the value of the row before if
+    that is in the window. Spark would recompute a sliding frame for every row. With time cut into blocks of that
+    length, a window is instead the tail of one block and the head of the next, and both are running aggregates
+    (van Herk, 1992).
     """
-    per_second = rows.groupBy(*keys, second).agg(*[fold(value).alias(name) for name, (fold, value) in measures.items()])
-    is_own = F.col("_ahead") == 0
-    in_blocks = per_second.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumns(
-        {"_block": quotient(second, length) + F.col("_ahead"), "_offset": F.col(second) % length}
+    second, is_own = F.col(order[0]), F.col("_ahead") == 0
+    in_blocks = rows.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumns(
+        {"_block": quotient(second, length) + F.col("_ahead"), "_offset": second % length}
     )
     block = Window.partitionBy(*keys, "_block")
 
-    def over_window(name: str, fold: Fold) -> Column:
-        head_of_own = fold(F.when(is_own, F.col(name))).over(block.orderBy("_offset"))
-        tail_of_previous = fold(F.when(~is_own, F.col(name))).over(block.orderBy(F.desc("_offset")))
+    def over_window(fold: Fold, value: Column) -> Column:
+        if fold is F.lag:
+            in_order = block.orderBy(*order)
+            return F.when(second - F.lag(second).over(in_order) <= length, F.lag(value).over(in_order))
+        head_of_own = fold(F.when(is_own, value)).over(block.orderBy(second))
+        tail_of_previous = fold(F.when(~is_own, value)).over(block.orderBy(F.desc("_offset")))
         return _COMBINE[fold](head_of_own, tail_of_previous)
 
-    totals = [over_window(name, fold).alias(name) for name, (fold, _) in measures.items()]
-    return in_blocks.select(*keys, second, "_ahead", *totals).where(is_own).drop("_ahead")
+    totals = [over_window(*measure).alias(name) for name, measure in measures.items()]
+    return in_blocks.select(*keys, *order, "_ahead", *totals).where(is_own).drop("_ahead")
 
 
 def hold_on_grid(

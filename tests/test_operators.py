@@ -87,7 +87,8 @@ def test_runs_are_joined_across_slices(spark, series, min_length):
 
 def test_medians_are_exact(spark, series):
     values = [(key, float(place % 17)) for key, place, _ in series]
-    medians = exact_median(small_table(spark, values, "key string, value double"), ["key"], "value", "median")
+    counts = small_table(spark, values, "key string, value double").groupBy("key", "value").count()
+    medians = exact_median(counts, ["key"], "value", "median")
     expected = [(key, statistics.median(v for own_key, v in values if own_key == key)) for key in set(KEYS)]
     assert_same_rows(rows_of(medians), expected)
 
@@ -171,12 +172,12 @@ def readings():
 @pytest.mark.parametrize("length", [1, 7, 100])
 def test_trailing_windows_include_both_ends(spark, readings, length):
     expected = []
-    for key, second in {row[:2] for row in readings}:
+    for key, second, _, _ in readings:
         values = [v for k, s, v, _ in readings if k == key and second - length <= s <= second and v is not None]
         expected.append((key, second, sum(values) or None, min(values, default=None), max(values, default=None)))
     measures = {fold.__name__: (fold, F.col("value")) for fold in (F.sum, F.min, F.max)}
     rows = small_table(spark, readings, f"{SERIES}, n int")
-    assert_same_rows(rows_of(trailing_window(rows, ["key"], "place", length, measures)), expected)
+    assert_same_rows(rows_of(trailing_window(rows, ["key"], ["place"], length, measures)), expected)
 
 
 @pytest.mark.parametrize(("step", "max_age"), [(10, 60), (7, 20), (30, 5)])
