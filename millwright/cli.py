@@ -2,7 +2,9 @@
 
 import argparse
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +13,24 @@ from millwright.feeds.trucks import BAG_SIZE
 from millwright.jobs import JOBS, JOBS_BY_TOPIC
 from millwright.landing import profiles
 from millwright.plans.consolidation import consolidate
-from millwright.plans.csv_loads import CsvSources, load_csv
+from millwright.plans.csv_loads import FEEDS, CsvSources, load_csv
 from millwright.plans.table_loads import load_tables
-from millwright.plans.verification import log_calendar, table_row_counts, verification_report
+from millwright.plans.upkeep import export_table
+from millwright.plans.verification import (
+    calendar_coverage,
+    calendar_sample,
+    log_calendar,
+    table_row_counts,
+    verification_report,
+)
 from millwright.quality.constraints import violation_counts
 from millwright.session import build_session
-from millwright.sources.files import read_lines
+from millwright.sources.database import Database
+from millwright.sources.files import Files, read_lines
 from millwright.sources.inputs import read_input, small_table
 from millwright.sources.schemas import TRUCK_SENSORS
 from millwright.streaming import STREAM_JOBS
-from millwright.warehouse.schema import FACT_UNIFIED
+from millwright.warehouse.schema import DIMENSIONS, FACT_FLEET_EVENTS, FACT_UNIFIED, SOURCE_FACTS
 from millwright.warehouse.star import create_star, seed_equipment
 from millwright.warehouse.store import DEFAULT_NAMESPACE, Warehouse
 
@@ -29,10 +39,11 @@ log = logging.getLogger(__name__)
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _LINE_REPORTS = {
-    "preview": profiles.file_previews,
     "types": profiles.column_types,
     "drift": profiles.header_changes,
 }
+_PREVIEWED_RECORDS = 3
+_EXPORTABLE = {table.name: table for table in (*DIMENSIONS, *SOURCE_FACTS, FACT_FLEET_EVENTS, FACT_UNIFIED)}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -78,22 +89,26 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the new files of all four feeds from Parquet tables."""
     warehouse = _warehouse(spark, options)
-    load_tables(warehouse, options.input)
+    load_tables(warehouse, options.input, reload_changed=options.reload_changed)
     return verification_report(warehouse)
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load new CSV deliveries."""
-    paths = {feed: getattr(options, feed) or options.landing for feed in ("machines", "trucks", "compressors", "pumps")}
+    """Load new CSV deliveries. A feed without any matching file fails the command, after the others are loaded."""
+    paths = {feed: getattr(options, feed) or options.landing for feed in FEEDS}
     sources = CsvSources(
         **paths,
+        machine_files=options.machine_files,
+        compressor_files=options.compressor_files,
+        pump_files=options.pump_files,
         compressor_id=options.compressor_id,
         truck_split=options.truck_split,
         truck_sensors=TRUCK_SENSORS[: options.truck_sensors],
         legacy_labels=options.legacy_labels,
+        reload_changed=options.reload_changed,
     )
     warehouse = _warehouse(spark, options)
-    load_csv(warehouse, sources)
+    load_csv(warehouse, sources, required=[feed for feed in FEEDS if feed not in options.optional])
     return verification_report(warehouse)
 
 
@@ -111,6 +126,20 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return verification_report(warehouse)
 
 
+def _calendar(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the calendar's size with its first and last hour, or a sample of its rows."""
+    warehouse = _warehouse(spark, options)
+    return calendar_sample(warehouse, options.sample) if options.sample else calendar_coverage(warehouse)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Send a table's new rows to a relational database, and count the rows that are there."""
+    properties = {name: str(value) for name, value in tomllib.loads(options.connection.read_text()).items()}
+    database = Database(spark, properties.pop("url"), properties, options.connections)
+    exported = export_table(_warehouse(spark, options), _EXPORTABLE[options.table], database, options.target)
+    return exported.selectExpr("count(*) AS rows_in_database")
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the rows that break a constraint."""
     return violation_counts(_warehouse(spark, options))
@@ -132,6 +161,9 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Profile the CSV files under a folder."""
     if options.report in _LINE_REPORTS:
         return _LINE_REPORTS[options.report](read_lines(spark, options.folder, "*.csv"))
+    if options.report == "preview":
+        heads = Files.under(spark, options.folder, "*.csv").heads(_PREVIEWED_RECORDS + 1)
+        return profiles.file_previews(heads, _PREVIEWED_RECORDS)
     if options.report == "manifest":
         return profiles.manifest(spark, options.folder)
     return profiles.profile_folder(spark, options.folder, options.expect)
@@ -170,10 +202,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--registry", help="a folder with equipment_registry.parquet to take over")
     option = add("load", _load)
     option("--input", required=True, help="the folder of the input tables")
+    option("--reload-changed", action="store_true", help="load changed files once more instead of refusing them")
     option = add("load-csv", _load_csv)
+    option("--reload-changed", action="store_true", help="load changed files once more instead of refusing them")
     option("--landing", help="a folder to search for every feed that has no path of its own")
     for feed in ("machines", "compressors", "pumps"):
         option(f"--{feed}", help="a file or a folder")
+        usual = getattr(CsvSources, f"{feed[:-1]}_files")
+        option(f"--{feed[:-1]}-files", default=usual, metavar="PATTERN", help=f"their names in a folder ({usual})")
+    option("--optional", nargs="+", default=[], choices=FEEDS, help="feeds that need not have any file")
     option("--trucks", help="a folder of readout, repair and label files")
     option("--compressor-id", default=CsvSources.compressor_id, help="the unit that the compressor files come from")
     option("--truck-split", default=CsvSources.truck_split, help="load only this split's readouts")
@@ -182,13 +219,20 @@ def _parser() -> argparse.ArgumentParser:
     option = add("consolidate", _consolidate)
     option("--drop-sources", action="store_true", help="drop the source facts once all are accounted for")
     add("verify", _verify)
+    option = add("calendar", _calendar)
+    option("--sample", type=int, metavar="HOURS", help="show this many of the first hours instead")
+    option = add("export", _export)
+    option("table", choices=_EXPORTABLE)
+    option("--connection", required=True, type=Path, help="a TOML file with the JDBC 'url' and its properties")
+    option("--target", help="the table's name in the database, if it differs")
+    option("--connections", type=int, default=Database.max_connections, help="how many to open at once")
     add("audit", _audit)
     option = add("reset", _reset)
     option("--drop-namespace", action="store_true", help="drop the tables and the namespace instead")
     add("unused", _unused)
     option = add("profile", _profile, on_warehouse=False)
     option("folder")
-    option("--report", choices=["files", "manifest", *_LINE_REPORTS], default="files")
+    option("--report", choices=["files", "manifest", "preview", *_LINE_REPORTS], default="files")
     option("--expect", action="append", default=[], metavar="PATH", help="report this file if it is missing")
     option = add("run", _run, on_warehouse=False)
     option("job", choices=JOBS, metavar="JOB")

@@ -71,27 +71,35 @@ def lifetimes(repairs: DataFrame) -> DataFrame:
     )
 
 
-def with_recorded_outcomes(readouts: DataFrame, repairs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_recorded_outcomes(
+    readouts: DataFrame, repairs: DataFrame, labels: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Join training readouts to their repair records, and the others to the labels of their own split.
 
-    Adds ``has_failed``, null without a match, and the match's ``outcome_line_no``. Several matches multiply.
+    Adds ``has_failed``, null without a match, and the match's ``outcome_line_no``. Several matches multiply. A
+    match must also agree in the columns ``within``, such as the folder it was delivered in.
     """
-    of_training = repairs.select("vehicle_id", F.lit("train").alias("data_split"), *_outcome_columns("in_study_repair"))
+    truck = [*within, "vehicle_id"]
+    of_training = repairs.select(*truck, F.lit("train").alias("data_split"), *_outcome_columns("in_study_repair"))
     of_others = labels.where(F.col("data_split") != "train").select(
-        "vehicle_id", "data_split", *_outcome_columns("class_label")
+        *truck, "data_split", *_outcome_columns("class_label")
     )
-    return look_up(readouts, of_training.unionByName(of_others), ["vehicle_id", "data_split"])
+    return look_up(readouts, of_training.unionByName(of_others), [*truck, "data_split"])
 
 
-def with_legacy_outcomes(readouts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Label readouts as earlier loads did, for comparing with their results.
+def with_legacy_outcomes(readouts: DataFrame, labels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Label training readouts as earlier loads did, for comparing with their results.
 
     The legacy rule reads only the test labels. Without any, no truck has failed; otherwise every truck has
     that is not labelled 0 there, which wrongly includes all trucks of the other splits.
     """
-    test_labels = labels.where(F.col("data_split") == "test")
-    joined = look_up(readouts, test_labels.select("vehicle_id", *_outcome_columns("class_label")), ["vehicle_id"])
-    return joined.withColumn("has_failed", F.coalesce("has_failed", F.lit(not test_labels.isEmpty())))
+    test_labels, truck = labels.where(F.col("data_split") == "test"), [*within, "vehicle_id"]
+    joined = look_up(readouts, test_labels.select(*truck, *_outcome_columns("class_label")), truck)
+    if within:
+        joined = look_up(joined, test_labels.select(*within, F.lit(True).alias("has_labels")).distinct(), within)
+    else:
+        joined = joined.withColumn("has_labels", F.lit(not test_labels.isEmpty()))
+    return joined.withColumn("has_failed", F.coalesce("has_failed", "has_labels", F.lit(False)))
 
 
 def _outcome_columns(flag: str) -> list[Column]:

@@ -55,6 +55,11 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_CANNOT_OVERFLOW), number).when(is_decimal(text), finite(number))
 
 
+def casts_only_decimals(text: ColumnOrName) -> Column:
+    """Whether the text lacks every character that could make a cast accept a part of it that is no decimal."""
+    return ~as_column(text).rlike(r"[dDfFnNxX\x00-\x1f]")
+
+
 def parse_whole(text: ColumnOrName) -> Column:
     """A whole number within 64 bits in any decimal spelling ('17', '17.0', '1.7e1'), else null.
 

@@ -65,14 +65,20 @@ def _lines_per_vehicle(lines: DataFrame) -> DataFrame:
     )
 
 
-def _label_file_per_split(labels: DataFrame) -> DataFrame:
-    """The first label file per folder and beginning of a name, which turns 'starts with' into an equi-join."""
-    files = labels.groupBy("folder", "label_file").agg(
-        F.bool_or(F.col("has_all_columns") & (F.col("lines") > 0)).alias("is_usable")
-    )
-    name = F.lower("label_file")
+def first_label_files(label_files: DataFrame, name_column: str = "file_name") -> DataFrame:
+    """The first label file per folder and ``data_split`` that its lower-cased name starts with.
+
+    Every beginning of a name counts as a split, which turns 'starts with' into an equi-join.
+    """
+    name = F.lower(name_column)
     beginnings = F.transform(F.sequence(F.lit(0), F.length(name)), lambda length: F.left(name, length))
-    return earliest(files.withColumn("data_split", F.explode(beginnings)), ["folder", "data_split"], ["label_file"])
+    candidates = label_files.withColumn("data_split", F.explode(beginnings))
+    return earliest(candidates, ["folder", "data_split"], [name_column])
+
+
+def _label_file_per_split(labels: DataFrame) -> DataFrame:
+    is_usable = F.bool_or(F.col("has_all_columns") & (F.col("lines") > 0)).alias("is_usable")
+    return first_label_files(labels.groupBy("folder", "label_file").agg(is_usable), "label_file")
 
 
 def label_landing_readouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ The functions take lines, either the ``landing_lines`` table or real files throu
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from millwright.functions.text import display_names, split_fields
 from millwright.operators.keyed import earliest, look_up
 from millwright.scratch import materialize
 from millwright.sources.csv_records import file_headers, filled_lines
-from millwright.sources.files import FILE, list_files, read_lines
+from millwright.sources.files import FILE, Files, list_files
 from millwright.sources.inputs import read_input, small_table
 
 # Field texts that stand for no value.
@@ -37,7 +39,11 @@ def is_label_file() -> Column:
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """The size and kind of every file under a folder, from the folder listing alone."""
-    return list_files(spark, root).select(
+    return _described(list_files(spark, root))
+
+
+def _described(listing: DataFrame) -> DataFrame:
+    return listing.select(
         *FILE,
         "size_bytes",
         F.bround(F.col("size_bytes") / _BYTES_PER_MB, 2).alias("size_mb"),
@@ -53,10 +59,20 @@ def _csv_lines(lines: DataFrame) -> DataFrame:
 def _file_heads(lines: DataFrame, record_count: int) -> DataFrame:
     """Per CSV file, its column ``names`` and the fields of its first ``records``.
 
-    Spark applies the rank limit in every task before the shuffle, so no file is gathered in one place.
+    Each batch of lines passes on only its own first few of every file, so only those are sorted and shuffled.
     """
+
+    def keep_leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = pc.sort_indices(batch, [("line_no", "ascending")])
+            files = batch.select(["folder", "file_name"]).take(order).to_pandas(strings_to_categorical=True)
+            ranks = files.groupby(list(files), observed=True).cumcount().to_numpy()
+            yield batch.take(order.filter(ranks <= record_count))
+
+    csv_lines = _csv_lines(lines)
     rank = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_no"))
-    leading = _csv_lines(lines).withColumn("rank", rank).where(F.col("rank") <= record_count + 1)
+    candidates = csv_lines.mapInArrow(keep_leading, csv_lines.schema)
+    leading = candidates.withColumn("rank", rank).where(F.col("rank") <= record_count + 1)
     in_order = F.sort_array(F.collect_list(F.struct("rank", split_fields("line_text").alias("fields"))))["fields"]
     names, records = display_names(F.col("lines")[0]), F.slice("lines", 2, record_count)
     heads = leading.groupBy(*FILE).agg(in_order.alias("lines"))
@@ -65,8 +81,15 @@ def _file_heads(lines: DataFrame, record_count: int) -> DataFrame:
 
 def file_profiles(lines: DataFrame, shown_columns: int = 5) -> DataFrame:
     """Per CSV file: its exact shape, its ragged lines, its leading column names and its first record."""
-    widths = _csv_lines(lines).groupBy(*FILE, F.size(split_fields("line_text")).alias("width")).count()
-    heads = _file_heads(lines, 1).select(
+    return _profiles(_csv_lines(lines).groupBy(*FILE, _width()).count(), lines, shown_columns)
+
+
+def _width() -> Column:
+    return F.when(F.col("line_text") != "", F.size(split_fields("line_text"))).alias("width")
+
+
+def _profiles(widths: DataFrame, leading_lines: DataFrame, shown_columns: int) -> DataFrame:
+    heads = _file_heads(leading_lines, 1).select(
         *FILE,
         F.size("names").alias("column_count"),
         F.slice("names", 1, shown_columns).alias("first_columns"),
@@ -81,16 +104,19 @@ def file_profiles(lines: DataFrame, shown_columns: int = 5) -> DataFrame:
     )
 
 
-def profile_folder(spark: SparkSession, root: str, expected: Sequence[str] = ()) -> DataFrame:
+def profile_folder(spark: SparkSession, root: str, expected: Sequence[str] = (), shown_columns: int = 5) -> DataFrame:
     """Profile the CSV files under a folder, giving each its size and a ``status``.
 
     A file that cannot be read to its end is 'unreadable', and one of the ``expected`` relative paths that is not
     there is 'missing'. Neither stops the others from being profiled.
     """
-    lines = read_lines(spark, root, "*.csv", skip_unreadable=True)
-    listed = manifest(spark, root).where("is_csv").select(*FILE, "size_bytes", "size_mb")
+    files = Files.under(spark, root, "*.csv")
+    listed = _described(files.listing).select(*FILE, "size_bytes", "size_mb")
+    by_width = files.lines(skip_unreadable=True).groupBy(*FILE, _width())
+    widths = materialize(by_width.agg(F.count("*").alias("count"), F.sum("line_bytes").alias("bytes")), "widths")
+    profiles = _profiles(widths.dropna(subset="width"), files.heads(2, skip_unreadable=True), shown_columns)
     wanted = small_table(spark, [posixpath.split(path) for path in set(expected)], "folder string, file_name string")
-    bytes_read = lines.groupBy(*FILE).agg(F.sum(F.col("line_bytes") + 1).alias("bytes_read"))
+    bytes_read = widths.groupBy(*FILE).agg(F.sum(F.col("bytes") + F.col("count")).alias("bytes_read"))
     cut_short = F.coalesce("bytes_read", F.lit(0)) + _BYTE_ORDER_MARK_BYTES < F.col("size_bytes")
     status = (
         F.when(F.col("size_bytes").isNull(), "missing")
@@ -101,7 +127,7 @@ def profile_folder(spark: SparkSession, root: str, expected: Sequence[str] = ())
     return (
         listed.join(wanted, list(FILE), "full")
         .join(bytes_read, list(FILE), "left")
-        .join(file_profiles(lines), list(FILE), "left")
+        .join(profiles, list(FILE), "left")
         .withColumn("status", status)
         .drop("bytes_read")
     )

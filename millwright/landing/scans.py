@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 from millwright.feeds import compressors, machines, pumps, trucks
 from millwright.feeds.feed import MISSING_VALUE
 from millwright.functions.bags import count_nulls
+from millwright.functions.columns import ColumnOrName
 from millwright.functions.numbers import parse_decimal, to_flag
 from millwright.functions.times import parse_timestamp, time_key
-from millwright.sources.csv_records import data_records, read_records, reject_unless, rejected_lines
-from millwright.sources.files import LATIN_1, read_lines
+from millwright.sources.csv_records import (
+    data_records,
+    file_records,
+    parse_once,
+    read_records,
+    reject_unless,
+    rejected_lines,
+)
+from millwright.sources.files import LATIN_1, Files
 from millwright.sources.schemas import COMPRESSOR_ANALOG, COMPRESSOR_DIGITAL, MACHINE_MEASURES
 from millwright.warehouse.schema import MODE_COLUMNS
 
@@ -34,13 +42,10 @@ def pump_records(lines: DataFrame) -> DataFrame:
 
 def scan_machine_files(spark: SparkSession, root: str, quarantine: str, pattern: str = MACHINE_FILES) -> DataFrame:
     """The cycles in all machine files. A flag that a file does not report counts as not raised."""
-    records = read_records(read_lines(spark, root, pattern), machines.CSV_COLUMNS)
-    return (
-        _after_quarantine(records, quarantine)
-        .withColumns({MODE_COLUMNS[code]: recorded for code, recorded in machines.recorded_modes().items()})
-        .withColumn("machine_failure", to_flag("machine_failure"))
-        .select("folder", "udi", "product_type", *MACHINE_MEASURES, "machine_failure", *MODE_COLUMNS.values())
-    )
+    records = file_records(Files.under(spark, root, pattern), machines.CSV_COLUMNS)
+    flags = {MODE_COLUMNS[code]: recorded for code, recorded in machines.recorded_modes().items()}
+    cycles = records.withColumns(flags | {"machine_failure": to_flag("machine_failure")})
+    return _after_quarantine(cycles, quarantine, "udi", "product_type", *MACHINE_MEASURES, "machine_failure", *flags)
 
 
 def scan_truck_files(
@@ -57,27 +62,25 @@ def scan_truck_files(
     def leading(values: Column) -> Column:
         return values if sensor_limit is None else F.slice(values, 1, sensor_limit)
 
-    records = read_records(
-        read_lines(spark, root, READOUT_FILES, LATIN_1),
+    records = file_records(
+        Files.under(spark, root, READOUT_FILES),
         {name: trucks.CSV_COLUMNS[name] for name in ("vehicle_id", "time_step")},
+        LATIN_1,
         per_header={
             "sensor_places": sensor_places,
             "sensor_names": F.transform(leading(sensor_places), lambda place: F.get("header", place)),
         },
     )
     values = F.transform("sensor_places", lambda place: parse_decimal(F.get("fields", place)))
-    return (
-        _after_quarantine(records, quarantine)
-        .withColumn("all_values", values)
-        .select(
-            "folder",
-            split_of_readout_file().alias("data_split"),
-            "vehicle_id",
-            "time_step",
-            "sensor_names",
-            leading(F.col("all_values")).alias("sensor_values"),
-            count_nulls("all_values").alias("null_sensors"),
-        )
+    return _after_quarantine(
+        records.withColumn("all_values", values),
+        quarantine,
+        split_of_readout_file().alias("data_split"),
+        "vehicle_id",
+        "time_step",
+        "sensor_names",
+        leading(F.col("all_values")).alias("sensor_values"),
+        count_nulls("all_values").alias("null_sensors"),
     )
 
 
@@ -85,22 +88,20 @@ def scan_compressor_files(
     spark: SparkSession, root: str, quarantine: str, pattern: str = COMPRESSOR_FILES
 ) -> DataFrame:
     """The readings in all compressor files. Lines without a real timestamp are quarantined as well."""
-    read_time = parse_timestamp("read_at")
-    records = read_records(read_lines(spark, root, pattern), compressors.CSV_COLUMNS)
-    records = reject_unless(records, read_time.isNotNull(), compressors.BAD_TIME)
-    return (
-        _after_quarantine(records, quarantine)
-        .withColumn("read_time", read_time)
-        .select(
-            "folder",
-            "read_time",
-            time_key("read_time").alias("time_key"),
-            F.array(*COMPRESSOR_ANALOG).alias("analog"),
-            F.array(*[F.col(signal) != 0 for signal in COMPRESSOR_DIGITAL]).alias("digital"),
-        )
+    records = file_records(Files.under(spark, root, pattern), compressors.CSV_COLUMNS)
+    timed = records.withColumn("read_time", parse_timestamp("read_at"))
+    return _after_quarantine(
+        reject_unless(timed, F.col("read_time").isNotNull(), compressors.BAD_TIME),
+        quarantine,
+        "read_time",
+        time_key("read_time").alias("time_key"),
+        F.array(*COMPRESSOR_ANALOG).alias("analog"),
+        F.array(*[F.col(signal) != 0 for signal in COMPRESSOR_DIGITAL]).alias("digital"),
     )
 
 
-def _after_quarantine(records: DataFrame, quarantine: str) -> DataFrame:
-    rejected_lines(records).write.parquet(quarantine)
-    return data_records(records)
+def _after_quarantine(records: DataFrame, quarantine: str, *columns: ColumnOrName) -> DataFrame:
+    """The ``folder`` and the given columns of the data records, after one pass over the files."""
+    parsed = parse_once(records, *columns)
+    rejected_lines(parsed).write.parquet(quarantine)
+    return data_records(parsed).drop("file_name", "problem", "line_text")

@@ -4,20 +4,24 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.feeds import pumps
 from millwright.feeds.feed import Feed
 from millwright.feeds.history import UNIFIED_FEEDS
+from millwright.operators.keyed import look_up
 from millwright.operators.slices import number_rows
-from millwright.plans.loading import CompressorLoad, MachineLoad, PumpLoad, on_invented_clock
+from millwright.operators.unions import stack
+from millwright.plans.loading import CompressorLoad, MachineLoad, PumpLoad
 from millwright.plans.table_loads import load_tables
 from millwright.session import side_by_side
+from millwright.sources.files import list_table_files
 from millwright.sources.inputs import input_path, read_input_files, read_inputs
 from millwright.warehouse.calendar import add_hours
-from millwright.warehouse.deliveries import batch_of, next_delivery
+from millwright.warehouse.deliveries import batch_of, direct_batch_of, next_delivery
 from millwright.warehouse.equipment import PUMP, with_equipment_keys
 from millwright.warehouse.quarantine import quarantine_rows
 from millwright.warehouse.schema import (
@@ -60,7 +64,7 @@ def consolidate(warehouse: Warehouse, drop_sources: bool = False) -> list[Reconc
     facts and the failure type dimension are dropped once the counts match.
     """
     if warehouse.has(FACT_TRUCK):
-        warehouse.rename(FACT_TRUCK, FACT_FLEET_EVENTS)
+        warehouse.create(FACT_FLEET_EVENTS)
     warehouse.create(FACT_UNIFIED)
     steps = (add_hours, seed_failure_types, seed_equipment, _migrate_new_facts)
     side_by_side(warehouse.spark, *[partial(step, warehouse) for step in steps])
@@ -74,36 +78,63 @@ def consolidate(warehouse: Warehouse, drop_sources: bool = False) -> list[Reconc
     return accounts
 
 
+@dataclass(frozen=True)
+class _Migration:
+    """The facts of one delivery that are still to be unified."""
+
+    feed: Feed
+    batch: str
+    facts: DataFrame
+    labelled: int
+    unlabelled: int
+    # The first fact id, if the labelled facts are numbered without gaps.
+    gapless_from: int | None
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, feed: Feed, delivery: str) -> "_Migration":
+        facts = warehouse.read_batches(feed.fact, [delivery])
+        if (direct := direct_batch_of(feed.fact, delivery)) in warehouse.batches(FACT_UNIFIED):
+            # A direct append took all of the delivery's rows for the units that were registered at the time.
+            units = warehouse.read_batches(FACT_UNIFIED, [direct]).select("equipment_key").distinct()
+            facts = look_up(facts, units, ["equipment_key"], "left_anti")
+        labelled_id = F.when(_has_label(feed), F.col("measurement_id"))
+        total, labelled, low, high = facts.agg(F.count("*"), *[f(labelled_id) for f in (F.count, F.min, F.max)]).first()
+        gapless_from = low if labelled and high - low + 1 == labelled else None
+        return cls(feed, batch_of(feed.fact, delivery), facts, labelled, total - labelled, gapless_from)
+
+    def unified_rows(self, warehouse: Warehouse, first_id: int) -> DataFrame:
+        """Quarantine the facts without a label, and number the others from ``first_id``."""
+        has_label = _has_label(self.feed)
+        if self.unlabelled:
+            unlabelled = self.facts.where(~has_label)
+            quarantine_rows(warehouse, unlabelled, self.feed.fact.name, F.lit("missing_label"), self.batch)
+        labelled = self.facts.where(has_label).withColumnRenamed("measurement_id", "fact_id")
+        unified = self.feed.unify(labelled, keep=("fact_id", "equipment_key", "time_key"))
+        if self.gapless_from is None:
+            return number_rows(unified, ["fact_id"], "measurement_id", first_id, self.labelled)
+        # Shifting the ids saves the shuffle.
+        return unified.withColumn("measurement_id", F.col("fact_id") + (first_id - self.gapless_from))
+
+
+def _has_label(feed: Feed) -> Column:
+    return feed.unified_columns()["label_binary"].isNotNull()
+
+
 def _migrate_new_facts(warehouse: Warehouse) -> None:
-    for feed in UNIFIED_FEEDS:
-        for delivery in warehouse.batches(feed.fact):
-            if batch_of(feed.fact, delivery) not in warehouse.batches(FACT_UNIFIED):
-                _migrate(warehouse, feed, delivery)
-
-
-def _migrate(warehouse: Warehouse, feed: Feed, delivery: str) -> None:
-    batch = batch_of(feed.fact, delivery)
-    facts = warehouse.read_batches(feed.fact, [delivery])
-    has_label = feed.unified_columns()["label_binary"].isNotNull()
-    (unlabelled, first_fact_id), last_id = side_by_side(
-        warehouse.spark,
-        facts.agg(F.count_if(~has_label), F.min("measurement_id")).first,
-        partial(warehouse.highest_key, FACT_UNIFIED),
-    )
-    labelled = facts.where(has_label).withColumnRenamed("measurement_id", "fact_id")
-    unified = feed.unify(labelled, keep=("fact_id", "equipment_key", "time_key"))
-    if unlabelled:
-        quarantine_rows(warehouse, facts.where(~has_label), feed.fact.name, F.lit("missing_label"), batch)
-        unified = number_rows(unified, ["fact_id"], "measurement_id", last_id + 1)
-    else:
-        # A load numbers its facts without gaps, so shifting their ids saves the shuffle.
-        unified = unified.withColumn("measurement_id", F.col("fact_id") + (last_id + 1 - (first_fact_id or 0)))
-    warehouse.append(FACT_UNIFIED, unified, batch)
+    """Deliveries are prepared side by side, but stored in order, so that a stop leaves no gap in the ids."""
+    unified = set(warehouse.batches(FACT_UNIFIED))
+    deliveries = [(feed, name) for feed in UNIFIED_FEEDS for name in warehouse.batches(feed.fact)]
+    pending = [(feed, name) for feed, name in deliveries if batch_of(feed.fact, name) not in unified]
+    migrations = side_by_side(warehouse.spark, *[partial(_Migration.of, warehouse, *one) for one in pending])
+    first_ids = accumulate((one.labelled for one in migrations), initial=warehouse.highest_key(FACT_UNIFIED) + 1)
+    steps = [partial(one.unified_rows, warehouse, first) for one, first in zip(migrations, first_ids, strict=False)]
+    for migration, rows in zip(migrations, side_by_side(warehouse.spark, *steps), strict=True):
+        warehouse.append(FACT_UNIFIED, rows, migration.batch)
 
 
 def _reconcile(warehouse: Warehouse, fact: Table) -> Reconciliation:
-    migrations = [batch_of(fact, delivery) for delivery in warehouse.batches(fact)]
-    unified, quarantined = (warehouse.read_batches(table, migrations).count() for table in (FACT_UNIFIED, QUARANTINE))
+    batches = {name(fact, delivery) for delivery in warehouse.batches(fact) for name in (batch_of, direct_batch_of)}
+    unified, quarantined = (warehouse.read_batches(table, batches).count() for table in (FACT_UNIFIED, QUARANTINE))
     return Reconciliation(fact.name, warehouse.read(fact).count(), unified, quarantined)
 
 
@@ -118,16 +149,19 @@ def consolidate_readings(
 
 
 def append_pump_readings(warehouse: Warehouse, readings: DataFrame, delivery: str) -> DataFrame:
-    """Insert the usable readings of registered pumps straight into the unified table, and read them back."""
-    batch = batch_of(pumps.FEED.fact, delivery)
+    """Insert the usable readings of registered pumps straight into the unified table, and read them back.
+
+    The delivery stays due for a regular load, after which consolidation adds only the rows that were skipped here.
+    """
+    batch = direct_batch_of(pumps.FEED.fact, delivery)
     if batch not in warehouse.batches(FACT_UNIFIED):
         first_id = warehouse.highest_key(FACT_UNIFIED) + 1
         keyed = with_equipment_keys(readings, warehouse.read(DIM_EQUIPMENT), PUMP)
         keep = pumps.is_usable() & F.col("equipment_key").isNotNull()
-        stamped = on_invented_clock(warehouse, keyed, keep, pumps.CLOCK_STEP, first_id)
+        stamped = PumpLoad(warehouse, keyed, delivery).on_invented_clock(keep, pumps.CLOCK_STEP, first_id)
         facts = stamped.withColumns(pumps.FEED.fact_columns())
         unified = pumps.FEED.unify(facts, keep=("measurement_id", "equipment_key", "time_key"))
-        written = warehouse.append(FACT_UNIFIED, unified, batch)
+        written = warehouse.append(FACT_UNIFIED, FACT_UNIFIED.refuse_missing(unified), batch)
         log.info("Appended %d pump readings and skipped %d", written, readings.count() - written)
     return warehouse.read_batches(FACT_UNIFIED, [batch])
 
@@ -137,7 +171,9 @@ def append_to_history(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     if warehouse is None:
         registry, history = read_inputs(spark, data_dir, "equipment_registry", "sensor_history")
         warehouse = adopt_history(Warehouse.temporary(spark, TRIAL_LOAD_TIME), registry, history)
-    delivery = next_delivery(warehouse, pumps.FEED.fact, input_path(data_dir, pumps.FEED.name))
-    if delivery is None:
-        return warehouse.read_batches(FACT_UNIFIED, [])
-    return append_pump_readings(warehouse, read_input_files(spark, delivery.paths, pumps.FEED.name), delivery.name)
+    files = list_table_files(spark, input_path(data_dir, pumps.FEED.name))
+    appended = [warehouse.read_batches(FACT_UNIFIED, [])]
+    while delivery := next_delivery(warehouse, pumps.FEED.fact, files, direct=True):
+        readings = read_input_files(spark, data_dir, pumps.FEED.name, delivery.paths)
+        appended.append(append_pump_readings(warehouse, readings, delivery.name))
+    return stack(appended)

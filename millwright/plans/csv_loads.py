@@ -4,6 +4,7 @@ A load takes the files that the warehouse has not seen, in the order of their fo
 no records are quarantined with their file.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -11,124 +12,136 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.feeds.feed import Feed
 from millwright.feeds.trucks import BAG_SENSORS, CSV_COLUMNS, READOUT_FILE_SUFFIX
+from millwright.landing.labels import first_label_files
+from millwright.landing.profiles import is_label_file
 from millwright.landing.scans import COMPRESSOR_FILES, MACHINE_FILES, PUMP_FILES, split_of_readout_file
 from millwright.plans.loading import CompressorLoad, Load, LoadReport, MachineLoad, PumpLoad, TruckLoad, run_loads
-from millwright.scratch import materialize
 from millwright.session import side_by_side
-from millwright.sources.csv_records import CsvColumn, data_records, read_records, rejected_lines
-from millwright.sources.files import FILE, LATIN_1, UTF_8, read_lines
+from millwright.sources.csv_records import CsvColumn, data_records, file_records, parse_once, rejected_lines
+from millwright.sources.files import LATIN_1, UTF_8, Files, name_matches
 from millwright.sources.folders import Folder
-from millwright.warehouse.deliveries import batch_of, next_delivery
+from millwright.warehouse.deliveries import Delivery, batch_of, next_delivery
 from millwright.warehouse.equipment import COMPRESSOR, FIXED_UNITS
 from millwright.warehouse.quarantine import quarantine_lines
 from millwright.warehouse.star import create_star
 from millwright.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
+FEEDS = ("machines", "trucks", "compressors", "pumps")
 REPAIR_FILES = "train_tte.csv"
-LABEL_FILES = "*_[Ll]abels.csv"
 
 
 @dataclass(frozen=True)
 class CsvSources:
-    """Where each feed's files are. A path is a file, or a folder to search for files of the feed's usual name."""
+    """Where each feed's files are. A path is a file, or a folder to search for names that match the feed's pattern."""
 
     machines: str | None = None
-    # Always a folder, which also holds the repair and label files.
+    # Always a folder. Readouts take their repairs and labels from the files beside them.
     trucks: str | None = None
     compressors: str | None = None
     pumps: str | None = None
+    machine_files: str = MACHINE_FILES
+    compressor_files: str = COMPRESSOR_FILES
+    pump_files: str = PUMP_FILES
     # Compressor files do not name their unit.
     compressor_id: str = FIXED_UNITS[COMPRESSOR]
     # The data split whose readouts are loaded; '*' is all.
     truck_split: str = "*"
     truck_sensors: Sequence[str] = BAG_SENSORS
     legacy_labels: bool = False
+    # Whether a loaded file whose content has changed is loaded once more instead of refused.
+    reload_changed: bool = False
 
     @classmethod
     def under(cls, root: str) -> "CsvSources":
         """All four feeds from anywhere under one landing folder."""
         return cls(root, root, root, root)
 
+    def pattern(self, spark: SparkSession, feed: str) -> str:
+        """The names of a feed's files."""
+        patterns = self.machine_files, self.truck_split + READOUT_FILE_SUFFIX, self.compressor_files, self.pump_files
+        return "*" if Folder(spark, getattr(self, feed)).is_file() else patterns[FEEDS.index(feed)]
 
-@dataclass(frozen=True)
-class _ParsedDelivery:
-    name: str
-    rows: DataFrame
-    bad_lines: int
 
+def load_csv(warehouse: Warehouse, sources: CsvSources, required: Sequence[str] = ()) -> list[LoadReport]:
+    """Load the feeds that have a path, creating the warehouse if it is absent.
 
-def load_csv(warehouse: Warehouse, sources: CsvSources) -> list[LoadReport]:
-    """Load the feeds that have a path, creating the warehouse if it is absent."""
-    create_star(warehouse)
-    pending_loads = {
-        "machines": sources.machines and partial(_plain_load, warehouse, MachineLoad, sources.machines, MACHINE_FILES),
-        "trucks": sources.trucks and partial(_truck_load, warehouse, sources),
-        "compressors": sources.compressors and partial(_compressor_load, warehouse, sources),
-        "pumps": sources.pumps and partial(_plain_load, warehouse, PumpLoad, sources.pumps, PUMP_FILES),
-    }
-    return run_loads(warehouse, {name: load for name, load in pending_loads.items() if load})
+    A feed whose pattern matches no file at all is logged as a warning, and fails the run if it is ``required``.
+    """
+    spark = warehouse.spark
+    paths = {feed: getattr(sources, feed) for feed in FEEDS if getattr(sources, feed)}
+    roots = [root for root in set(paths.values()) if Folder(spark, root).contains(".")]
+    _, *listed = side_by_side(spark, partial(create_star, warehouse), *[partial(Files.under, spark, r) for r in roots])
+    everything = {files.root: files for files in listed}
+
+    def pending_load(feed: str) -> Load | None:
+        if paths[feed] not in everything:
+            raise FileNotFoundError(paths[feed])
+        pattern = sources.pattern(spark, feed)
+        files = everything[paths[feed]].where(name_matches(pattern))
+        kind = (MachineLoad, TruckLoad, CompressorLoad, PumpLoad)[FEEDS.index(feed)]
+        if delivery := next_delivery(warehouse, kind.feed.fact, files, sources.reload_changed):
+            if kind is TruckLoad:
+                return _truck_load(warehouse, sources, delivery, everything[paths[feed]])
+            return _plain_load(warehouse, sources, delivery, kind)
+        if files.listing.isEmpty():
+            complaint = f"No file under {paths[feed]} matches {pattern}, the pattern for {feed}"
+            if feed in required:
+                raise FileNotFoundError(complaint)
+            log.warning(complaint)
+        return None
 
+    return run_loads(warehouse, {feed: partial(pending_load, feed) for feed in paths})
 
-def _plain_load(warehouse: Warehouse, kind: type[Load], path: str, usual_name: str) -> Load | None:
-    parsed = _parse_new_files(warehouse, kind.feed, path, usual_name)
-    return None if parsed is None else kind(warehouse, parsed.rows, parsed.name, bad_lines=parsed.bad_lines)
 
+def _plain_load(warehouse: Warehouse, sources: CsvSources, delivery: Delivery, kind: type[Load]) -> Load:
+    batch = batch_of(kind.feed.fact, delivery.name)
+    rows, bad_lines = _parse(warehouse, delivery.files, kind.feed.csv_columns, UTF_8, f"{batch}.lines")
+    rows = rows.select(F.col("line_no").alias(kind.feed.order), *kind.feed.csv_columns)
+    unit = sources.compressor_id if kind is CompressorLoad else None
+    return kind(warehouse, rows, delivery.name, unit=unit, bad_lines=bad_lines, is_last=delivery.is_last)
 
-def _compressor_load(warehouse: Warehouse, sources: CsvSources) -> Load | None:
-    parsed = _parse_new_files(warehouse, CompressorLoad.feed, sources.compressors, COMPRESSOR_FILES)
-    if parsed is None:
-        return None
-    readings = parsed.rows.withColumnRenamed("line_no", "reading_no")
-    return CompressorLoad(warehouse, readings, parsed.name, unit=sources.compressor_id, bad_lines=parsed.bad_lines)
 
+def _truck_load(warehouse: Warehouse, sources: CsvSources, delivery: Delivery, landed: Files) -> Load:
+    batch = batch_of(TruckLoad.feed.fact, delivery.name)
+    split = F.lit("test") if sources.legacy_labels else split_of_readout_file()
+    needed = delivery.files.listing.select("folder", split.alias("data_split"))
+
+    def outcomes(candidates: DataFrame, flag: str) -> DataFrame:
+        """The records of the candidate files that belong to this delivery's readouts and have a ``flag`` column."""
+        chosen = candidates.join(needed, ["folder", "data_split"], "left_semi")
+        columns = {"vehicle_id": CSV_COLUMNS["vehicle_id"], flag: CsvColumn(flag)}
+        files = replace(landed, listing=chosen.drop("data_split").distinct())
+        records, _ = _parse(warehouse, files, columns, LATIN_1, f"{batch}.{flag}")
+        return records.where("has_all_columns").join(chosen, ["folder", "file_name"])
 
-def _truck_load(warehouse: Warehouse, sources: CsvSources) -> Load | None:
     columns = {name: CSV_COLUMNS[name] for name in ("vehicle_id", "time_step", *sources.truck_sensors)}
-    feed = replace(TruckLoad.feed, csv_columns=columns)
-    parsed = _parse_new_files(warehouse, feed, sources.trucks, sources.truck_split + READOUT_FILE_SUFFIX, LATIN_1)
-    if parsed is None:
-        return None
-    repairs, labels = side_by_side(
+    repair_files = landed.listing.where(F.col("file_name") == REPAIR_FILES).withColumn("data_split", F.lit("train"))
+    (readouts, bad_lines), repairs, labels = side_by_side(
         warehouse.spark,
-        partial(_truck_outcomes, warehouse.spark, sources.trucks, REPAIR_FILES, "in_study_repair"),
-        partial(_truck_outcomes, warehouse.spark, sources.trucks, LABEL_FILES, "class_label"),
+        partial(_parse, warehouse, delivery.files, columns, LATIN_1, f"{batch}.lines"),
+        partial(outcomes, repair_files, "in_study_repair"),
+        partial(outcomes, first_label_files(landed.listing.where(is_label_file())), "class_label"),
     )
     return TruckLoad(
         warehouse,
-        parsed.rows.withColumn("data_split", split_of_readout_file()),
-        parsed.name,
+        readouts.select("line_no", "folder", split_of_readout_file().alias("data_split"), *columns),
+        delivery.name,
         repairs,
         labels,
         sources.truck_sensors,
         sources.legacy_labels,
-        bad_lines=parsed.bad_lines,
+        within=["folder"],
+        bad_lines=bad_lines,
+        is_last=delivery.is_last,
     )
 
 
-def _truck_outcomes(spark: SparkSession, folder: str, pattern: str, flag: str) -> DataFrame:
-    """The records of the matching files that have a ``flag`` column, with the split that each file is named after."""
-    columns = {"vehicle_id": CSV_COLUMNS["vehicle_id"], flag: CsvColumn(flag)}
-    reported = data_records(_parse_once(read_lines(spark, folder, pattern, LATIN_1), columns)).where("has_all_columns")
-    return reported.withColumn("data_split", F.lower(F.substring_index("file_name", "_", 1)))
-
-
-def _parse_new_files(
-    warehouse: Warehouse, feed: Feed, path: str, usual_name: str, encoding: str = UTF_8
-) -> _ParsedDelivery | None:
-    spark = warehouse.spark
-    delivery = next_delivery(warehouse, feed.fact, path, "*" if Folder(spark, path).is_file() else usual_name)
-    if delivery is None:
-        return None
-    records = _parse_once(read_lines(spark, path, encoding=encoding, only=delivery.paths), feed.csv_columns)
-    bad_lines = quarantine_lines(warehouse, rejected_lines(records), f"{batch_of(feed.fact, delivery.name)}.lines")
-    rows = data_records(records).select("line_no", "file_name", *feed.csv_columns)
-    return _ParsedDelivery(delivery.name, rows, bad_lines)
-
-
-def _parse_once(lines: DataFrame, columns: Mapping[str, CsvColumn]) -> DataFrame:
-    """A load passes over its rows several times. Storing them saves parsing again, and fixes their ``line_no``."""
-    text_if_rejected = F.when(F.col("problem").isNotNull(), F.col("line_text")).alias("line_text")
-    kept = [*FILE, "line_no", "problem", "has_all_columns", text_if_rejected, *columns]
-    return materialize(read_records(lines, columns).select(kept), "records")
+def _parse(
+    warehouse: Warehouse, files: Files, columns: Mapping[str, CsvColumn], encoding: str, batch: str
+) -> tuple[DataFrame, int]:
+    """The files' records, and the number of other lines, which are quarantined under the name ``batch``."""
+    records = parse_once(file_records(files, columns, encoding), "line_no", "has_all_columns", *columns)
+    return data_records(records), quarantine_lines(warehouse, rejected_lines(records), batch)

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_PARALLEL_STEPS = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits the jobs. They give the same results in any other session."""
@@ -40,6 +42,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. Every step is left to finish before the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_PARALLEL_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

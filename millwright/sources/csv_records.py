@@ -10,16 +10,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.numbers import parse_decimal
+from millwright.functions.columns import ColumnOrName
+from millwright.functions.numbers import casts_only_decimals, finite, parse_decimal
 from millwright.functions.text import split_fields
 from millwright.operators.keyed import earliest, look_up
 from millwright.scratch import materialize
-from millwright.sources.files import FILE
+from millwright.sources.files import FILE, UTF_8, Files
 
 RAGGED_LINE = "ragged_line"
 REPEATED_HEADER = "repeated_header"
 REJECTED_LINES = "folder string, file_name string, reason string, line_text string, copies bigint"
 
+_KEYS_PER_HEADER = 256
+
 
 @dataclass(frozen=True)
 class CsvColumn:
@@ -46,43 +49,69 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return first_lines.select(*FILE, "line_no", split_fields("line_text").alias("header"))
 
 
+def file_records(
+    files: Files,
+    columns: Mapping[str, CsvColumn],
+    encoding: str = UTF_8,
+    per_header: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``read_records`` of real files, whose headers take no pass of their own."""
+    return read_records(files.lines(encoding), columns, per_header, first_lines=files.heads(1, encoding))
+
+
 def read_records(
-    lines: DataFrame, columns: Mapping[str, CsvColumn], per_header: Mapping[str, Column] | None = None
+    lines: DataFrame,
+    columns: Mapping[str, CsvColumn],
+    per_header: Mapping[str, Column] | None = None,
+    first_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Every line with its ``fields``, the parsed ``columns``, and a ``problem`` that is null for data lines.
 
     ``has_all_columns`` tells whether its file has them all. ``per_header`` are further columns computed from
-    ``header``, once per distinct header instead of once per line.
+    ``header``, without doing so for each line. ``first_lines`` saves searching all lines for the headers.
     """
-    # Numbers are parsed in a loop. Spelt out column by column, they make a method too long for the JVM to compile.
     numeric = [name for name, column in columns.items() if column.parse is parse_decimal]
     in_order = [*numeric, *(name for name in columns if name not in numeric)]
-    numbers = F.transform(F.slice("places", 1, len(numeric)), lambda place: parse_decimal(F.get("fields", place)))
     wanted = F.lit([columns[name].header for name in in_order])
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     split_lines = filled_lines(lines).withColumn("fields", split_fields("line_text"))
+    headers = first_lines.withColumn("header", split_fields("line_text")) if first_lines else file_headers(lines)
+    # One test of the line spares testing each of its numbers, and casting an array keeps the generated code short.
+    texts = F.array(*[F.get("fields", F.col("places")[index]) for index in range(len(numeric))])
+    checked = F.transform(F.slice("places", 1, len(numeric)), lambda place: parse_decimal(F.get("fields", place)))
+    numbers = F.when(casts_only_decimals("line_text"), texts.try_cast("array<double>")).otherwise(checked)
 
     def bind(name: str, column: CsvColumn) -> Column:
         index = in_order.index(name)
         place = F.col("places")[index]
-        value = F.col("numbers")[index] if name in numeric else column.parse(F.get("fields", place))
+        value = finite(F.col("numbers")[index]) if name in numeric else column.parse(F.get("fields", place))
         return value if column.if_absent is None else F.when(place < 0, column.if_absent).otherwise(value)
 
     fields, header = F.col("fields"), F.col("header")
     problem = F.when(F.size(fields) != F.size(header), RAGGED_LINE).when(fields == header, REPEATED_HEADER)
     return (
-        _with_headers(split_lines, file_headers(lines), {"places": places, **(per_header or {})})
+        _with_headers(split_lines, headers, {"places": places, **(per_header or {})})
         .withColumns({"numbers": numbers, "problem": problem, "has_all_columns": F.array_min("places") >= 0})
         .withColumns({name: bind(name, column) for name, column in columns.items()})
     )
 
 
 def _with_headers(lines: DataFrame, headers: DataFrame, per_header: Mapping[str, Column]) -> DataFrame:
-    """Join in two steps, because a header per file looks small when compressed but is far too large to broadcast."""
-    digest = F.sha1(F.to_json("header")).alias("digest")
-    headers = materialize(headers.select(*FILE, "header", digest), "headers")
-    layouts = headers.select("digest", "header").distinct().withColumns(dict(per_header))
-    return look_up(look_up(lines, headers.drop("header"), FILE, "inner"), layouts, ["digest"], "inner").drop("digest")
+    """Join in two steps, because a header per file looks small when compressed but is far too large to broadcast.
+
+    Nearly all files share a few headers, so each header is stored under several keys that spread its files.
+    """
+    salt = F.pmod(F.xxhash64(*FILE), F.lit(_KEYS_PER_HEADER))
+    key = F.sha1(F.to_json(F.struct("header", salt))).alias("layout")
+    headers = materialize(headers.select(*FILE, "header", key), "headers")
+    layouts = headers.select("layout", "header").distinct().withColumns(dict(per_header))
+    return look_up(look_up(lines, headers.drop("header"), FILE, "inner"), layouts, ["layout"], "inner").drop("layout")
+
+
+def parse_once(records: DataFrame, *kept: ColumnOrName) -> DataFrame:
+    """Store some columns of the records, and the text of rejected lines, so that further passes parse nothing."""
+    text_if_rejected = F.when(F.col("problem").isNotNull(), F.col("line_text")).alias("line_text")
+    return materialize(records.select(*FILE, "problem", text_if_rejected, *kept), "records")
 
 
 def reject_unless(records: DataFrame, valid: Column, reason: str) -> DataFrame:

@@ -1,54 +1,131 @@
-"""Delivered files as tables: one row per file, or one row per line."""
+"""Delivered files as tables: one row per file, or one row per line. No file is left out because of its name."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.operators.unions import stack
+from millwright.scratch import materialize
+from millwright.sources import direct
 from millwright.sources.folders import Folder, literal_path
+from millwright.sources.inputs import small_table
 
 FILE = ("folder", "file_name")
+LISTING = "folder string, file_name string, path string, size_bytes bigint, modified_ms bigint"
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
+# The paths that Spark's readers skip.
+_HIDDEN_PATH = r"(\A|/)(\.|_[^=/]*(/|\z))|\._COPYING_(/|\z)"
+
+
+@dataclass(frozen=True)
+class Files:
+    """Some files under the path ``root``. ``listing`` has the columns of ``LISTING``; folders are relative to it."""
+
+    root: str
+    listing: DataFrame
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str, pattern: str = "*") -> "Files":
+        """The files whose name matches the pattern, as they are now."""
+        return cls(root, materialize(list_files(spark, root, pattern), "listing"))
+
+    def where(self, condition: Column) -> "Files":
+        """Those of the files that meet a condition on their listing."""
+        return replace(self, listing=self.listing.where(condition))
+
+    def lines(self, encoding: str = UTF_8, skip_unreadable: bool = False) -> DataFrame:
+        """All lines, in the shape of the ``landing_lines`` table. Large files are read in parallel.
+
+        ``line_bytes`` is the length of a line in its file, without the line feed.
+        """
+        return with_line_order(_decode(self._raw_lines(skip_unreadable), encoding))
+
+    def heads(self, count: int, encoding: str = UTF_8, skip_unreadable: bool = False) -> DataFrame:
+        """Of ``lines``, the first ``count`` of each file that are not empty. The rest of a file is not read."""
+        raw = direct.leading_lines(self.listing, count, skip_unreadable)
+        return with_line_order(_decode(_with_names(raw, self.root).drop("path"), encoding))
+
+    def digests(self) -> DataFrame:
+        """A ``digest`` of each file's content, whatever its format; empty files get no row.
+
+        It sums hashes of the stretches between line feeds, so many tasks can work on one file.
+        """
+        total = F.sum(F.xxhash64("value").cast("decimal(20,0)")).cast("string")
+        return self._raw_lines().groupBy(*FILE).agg(total.alias("digest"))
+
+    def _raw_lines(self, skip_unreadable: bool = False) -> DataFrame:
+        spark = self.listing.sparkSession
+        # Spark's readers hold every path in this process anyway. Given a path, they judge only its last name.
+        paths = self.listing.select("path", F.col("file_name").rlike(_HIDDEN_PATH).alias("hidden")).toArrow()
+        visible = [path for path, hidden in zip(*paths.to_pydict().values(), strict=True) if not hidden]
+        reader = spark.read.options(ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable)
+        parts = []
+        if visible:
+            raw = reader.text(list(map(literal_path, visible)), lineSep="\n", recursiveFileLookup=True)
+            parts.append(_scanned(raw, self.root))
+        if len(visible) < len(paths) or not parts:
+            hidden = direct.all_lines(self.listing.where(F.col("file_name").rlike(_HIDDEN_PATH)), skip_unreadable)
+            parts.append(_with_names(hidden, self.root).drop("path"))
+        return stack(parts)
+
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The matching files with their ``folder`` below ``root``, name, full path, size and time of change.
+    """The files at or below ``root`` whose name matches, with the columns of ``LISTING``. No file is opened.
 
-    No file is opened. As everywhere in Spark, empty files and names that start with '.' or '_' are left out.
+    In the pattern, ``*`` stands for any text, ``?`` for one character and ``[...]`` for one of several.
     """
-    listing = spark.read.load(literal_path(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return listing.select(
-        *_file_columns(spark, root),
-        "path",
-        F.col("length").alias("size_bytes"),
-        F.unix_millis("modificationTime").alias("modified_ms"),
+    folder = Folder(spark, root)
+    if not folder.contains("."):
+        raise FileNotFoundError(folder.path)
+    parent, _, name = folder.path.rpartition("/")
+    found = direct.walk(spark, parent, [name]) if folder.is_file() else direct.walk(spark, folder.path, folder.names())
+    return _with_names(found, root).where(name_matches(pattern))
+
+
+def list_table_files(spark: SparkSession, root: str) -> Files:
+    """The data files of a Parquet table, which by convention exclude empty ones and names that start with . or _."""
+    listing = spark.read.load(literal_path(root), "binaryFile", recursiveFileLookup=True).select(
+        "path", F.col("length").alias("size_bytes"), F.unix_millis("modificationTime").alias("modified_ms")
     )
+    return Files(root, _with_names(listing, root))
 
 
-def read_lines(
-    spark: SparkSession,
-    root: str,
-    pattern: str = "*",
-    encoding: str = UTF_8,
-    only: Sequence[str] = (),
-    skip_unreadable: bool = False,
-) -> DataFrame:
-    """The lines of matching files, in the shape of the ``landing_lines`` table. Large files are read in parallel.
+def listed_files(spark: SparkSession, root: str, rows: Sequence[Sequence]) -> Files:
+    """The files that some rows of a listing describe."""
+    return Files(root, small_table(spark, rows, LISTING))
 
-    ``only`` narrows the search to some paths below ``root``. ``line_bytes`` is the length of a line in its file,
-    without the line feed.
-    """
-    reader = spark.read.options(
-        **_text_options(pattern), ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable
-    )
-    return with_line_order(_decode(reader.text([literal_path(path) for path in only or [root]]), root, encoding))
+
+def name_matches(pattern: str) -> Column:
+    """Whether ``file_name`` matches a pattern as ``list_files`` takes it."""
+    wildcards = {"*": ".*", "?": "."}
+    pieces = re.findall(r"\[[^\]\[]+\]|.", pattern, re.DOTALL)
+    spelled = (wildcards.get(piece) or (piece if len(piece) > 1 else re.escape(piece)) for piece in pieces)
+    return F.col("file_name").rlike(rf"(?s)\A{''.join(spelled)}\z")
+
+
+def is_hidden_from_streams() -> Column:
+    """Whether a file's name or one of its folders' keeps Spark's file streams from seeing it."""
+    return F.concat_ws("/", *FILE).rlike(_HIDDEN_PATH)
+
+
+def read_lines(spark: SparkSession, root: str, pattern: str = "*", encoding: str = UTF_8) -> DataFrame:
+    """The lines of the matching files at or below ``root``."""
+    return Files.under(spark, root, pattern).lines(encoding)
 
 
 def watch_lines(spark: SparkSession, root: str, pattern: str, max_bytes_per_batch: int) -> DataFrame:
-    """The lines of UTF-8 files as they appear. A file never spans batches; apply ``with_line_order`` to each."""
-    reader = spark.readStream.options(**_text_options(pattern), **stream_options(max_bytes_per_batch))
-    return _decode(reader.text(literal_path(root)), root, UTF_8)
+    """The lines of UTF-8 files as they appear, except those that are ``is_hidden_from_streams``.
+
+    A file never spans batches; apply ``with_line_order`` to each.
+    """
+    reader = spark.readStream.options(lineSep="\n", **stream_options(max_bytes_per_batch))
+    raw = reader.text(literal_path(root), pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _decode(_scanned(raw, root), UTF_8)
 
 
 def stream_options(max_bytes_per_batch: int) -> dict[str, str]:
@@ -66,26 +143,29 @@ def with_line_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", place).drop("split_start")
 
 
-def _text_options(pattern: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": pattern, "lineSep": "\n"}
+def _scanned(raw: DataFrame, root: str) -> DataFrame:
+    """Lines from Spark's text reader with their file, which that reader spells as an escaped URI."""
+    escaped = F.substr("_metadata.file_path", F.lit(len(Folder(raw.sparkSession, root).uri_prefix()) + 1))
+    folder, name = map(_unescape, _split_path(escaped))
+    start = F.col("_metadata.file_block_start").alias("split_start")
+    return raw.select(folder.alias("folder"), name.alias("file_name"), start, F.col("value").cast("binary"))
 
 
-def _decode(raw: DataFrame, root: str, encoding: str) -> DataFrame:
-    value = F.col("value")
-    text = value if encoding == UTF_8 else F.decode(value.cast("binary"), encoding)
-    return raw.select(
-        *_file_columns(raw.sparkSession, root),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(value.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
-        F.octet_length(value).alias("line_bytes"),
-    )
+def _with_names(rows: DataFrame, root: str) -> DataFrame:
+    folder, name = _split_path(F.substr("path", F.lit(len(Folder(rows.sparkSession, root).base_path()) + 2)))
+    return rows.select(folder.alias("folder"), name.alias("file_name"), "*")
 
 
-def _file_columns(spark: SparkSession, root: str) -> list[Column]:
-    relative = F.substr("_metadata.file_path", F.lit(len(Folder(spark, root).uri_prefix()) + 1))
+def _split_path(relative: Column) -> tuple[Column, Column]:
     name = F.substring_index(relative, "/", -1)
-    folder = F.left(relative, F.length(relative) - F.length(name) - 1)
-    return [_unescape(folder).alias("folder"), _unescape(name).alias("file_name")]
+    return F.left(relative, F.length(relative) - F.length(name) - 1), name
+
+
+def _decode(raw: DataFrame, encoding: str) -> DataFrame:
+    value = F.col("value")
+    text = value.cast("string") if encoding == UTF_8 else F.decode(value, encoding)
+    line = F.when(value.cast("string").endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return raw.select(*FILE, "split_start", line.alias("line_text"), F.octet_length(value).alias("line_bytes"))
 
 
 def _unescape(part: Column) -> Column:

@@ -26,10 +26,13 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._root)
 
+    def base_path(self) -> str:
+        """The folder that the files at this path are named relative to: itself, or a single file's parent."""
+        return (self._root.getParent() if self.is_file() else self._root).toString().rstrip("/")
+
     def uri_prefix(self) -> str:
         """How the escaped URIs of the files at this path start."""
-        folder = self._root.getParent() if self.is_file() else self._root
-        return self._hadoop_path(folder.toString()).toUri().toString().rstrip("/") + "/"
+        return self._hadoop_path(self.base_path() + "/").toUri().toString().rstrip("/") + "/"
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in the folder or in one of its subfolders; none if that does not exist."""

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millwright.sources.folders import literal_path
-from millwright.sources.schemas import input_schema
+from millwright.sources.folders import Folder, literal_path
+from millwright.sources.schemas import INPUT_TABLES, input_schema
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -19,7 +19,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return read_input_files(spark, [input_path(data_dir, table)], table)
+    return _read(spark.read, table, [input_path(data_dir, table)])
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -27,9 +27,14 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_input(spark, data_dir, table) for table in tables]
 
 
-def read_input_files(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
-    """Read some of an input table's files."""
-    return spark.read.schema(input_schema(table)).parquet(*map(literal_path, paths))
+def read_input_files(spark: SparkSession, data_dir: str, table: str, paths: Sequence[str]) -> DataFrame:
+    """Read some of an input table's files, with the columns that their folders' names hold if it is partitioned."""
+    return _read(spark.read.option("basePath", Folder(spark, input_path(data_dir, table)).base_path()), table, paths)
+
+
+def _read(reader: DataFrameReader, table: str, paths: Sequence[str]) -> DataFrame:
+    # Spark moves partition columns to the end.
+    return reader.schema(input_schema(table)).parquet(*map(literal_path, paths)).select(*INPUT_TABLES[table])
 
 
 def place_in_files() -> Column:

@@ -6,6 +6,7 @@ is not written again. Files are never changed or removed, so a DataFrame keeps t
 A table has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Collection, Iterable
 
@@ -24,14 +25,20 @@ _ENTRY = re.compile(r"\d{8}-.+")
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][\w.+-]*", re.ASCII)
 _EMPTIED = "_emptied"
 _DROPPED = "_dropped"
+_RENAMED = "_renamed"
+_HIGHEST_KEY = "_highest_key_"
+# A compacted batch is named after its tier and the numbers of the first and last entry that it replaces.
+_COMPACTED = re.compile(r"compacted\.(?P<tier>\d+)\.(?P<first>\d{8})\.\d{8}")
 _PARTITION = "part"
+_MAX_PUSHED_RANGES = 64
 
 
 class StoredTable:
-    """A table that grows by appending batches."""
+    """A table that grows by appending batches. It keeps note of the highest value of its integer column ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: str | None = None):
         self.spark = spark
+        self._key = key
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
         self._known_complete: set[str] = set()
@@ -46,16 +53,31 @@ class StoredTable:
         entries = self._entries()
         return bool(entries) and _label(entries[-1]) != _DROPPED
 
+    def is_renamed(self) -> bool:
+        """Whether ``mark_renamed`` was called since the table was last dropped."""
+        return [label for label in map(_label, self._entries()) if label in (_RENAMED, _DROPPED)][-1:] == [_RENAMED]
+
     def batches(self) -> dict[str, str]:
         """The subfolder of each complete batch by its name, oldest first."""
-        current: dict[str, str] = {}
-        for entry in self._entries():
+        live, replaced_from = [], "~"
+        for entry in reversed(self._entries()):
             if _label(entry) in (_EMPTIED, _DROPPED):
-                current.clear()
-            elif entry in self._known_complete or self._folder.contains(f"{entry}/_SUCCESS"):
+                break
+            if entry < replaced_from and (entry in self._known_complete or self._folder.contains(f"{entry}/_SUCCESS")):
                 self._known_complete.add(entry)
-                current.setdefault(_label(entry), entry)
-        return current
+                live.append(entry)
+                tier, start = _tier_and_start(entry)
+                replaced_from = start if tier else replaced_from
+        return {_label(entry): entry for entry in reversed(live)}
+
+    def highest_key(self) -> int | None:
+        """The highest key, as the latest batch noted it. Rows are read only if a stop came before that note."""
+        for entry in list(self.batches().values())[-1:]:
+            for name in self._folder.names(entry):
+                if name.startswith(_HIGHEST_KEY):
+                    return json.loads(name.removeprefix(_HIGHEST_KEY))
+            return self.read().agg(F.max(self._key)).first()[0]
+        return None
 
     def read(self) -> DataFrame:
         """The rows stored now."""
@@ -69,6 +91,23 @@ class StoredTable:
         """Store rows as a batch, unless one of that name is stored. Returns the number of rows written."""
         return 0 if batch in self.batches() else self._write(rows, self._new_batch_entry(batch))
 
+    def compact(self, fan_in: int) -> None:
+        """Rewrite the latest ``fan_in`` batches as one of the next tier, for as long as they all share a tier.
+
+        The number of batches, and of the times a row is rewritten, then grows only with the logarithm of the
+        batches written. The replaced names are forgotten, so none of them may be appended again.
+        """
+        while len(latest := dict(list(self.batches().items())[-fan_in:])) == fan_in:
+            tiers, starts = zip(*map(_tier_and_start, latest.values()), strict=True)
+            if len(set(tiers)) > 1:
+                return
+            name = f"compacted.{tiers[0] + 1}.{starts[0]}.{max(latest.values())[:8]}"
+            self._write(self.read_batches(latest), self._next_entry(name))
+
+    def mark_renamed(self) -> None:
+        """Note that the table goes by its second name from now on."""
+        self._folder.make(self._next_entry(_RENAMED))
+
     def empty(self) -> None:
         """Start afresh without rows. This also creates a table that does not exist."""
         self._folder.make(self._next_entry(_EMPTIED))
@@ -89,18 +128,21 @@ class StoredTable:
         return list(self.batches().values())
 
     def _written_subfolders(self) -> list[str]:
-        return [entry for entry in self._entries() if _label(entry) not in (_EMPTIED, _DROPPED)]
+        return [entry for entry in self._entries() if _label(entry) not in (_EMPTIED, _DROPPED, _RENAMED)]
 
     def _write(self, rows: DataFrame, entry: str) -> int:
         written = Observation()
+        highest = F.greatest(F.max(self._key), F.lit(self.highest_key())) if self._key else F.lit(None)
         arranged = self._arrange(rows.to(self.schema.toNullable()))
         (
-            arranged.observe(written, F.count("*").alias("rows"))
+            arranged.observe(written, F.count("*").alias("rows"), highest.alias("highest"))
             .write.mode("append")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*arranged.columns[len(self.schema) :])
             .parquet(f"{self.path}/{entry}")
         )
+        if self._key:
+            self._folder.make(f"{entry}/{_HIGHEST_KEY}{json.dumps(written.get['highest'])}")
         return written.get["rows"]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -126,6 +168,23 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
+class FoldedTable(StoredTable):
+    """A table of changes, whose rows are what ``fold`` makes of them. A batch writes only its own changes.
+
+    Folding any part of the changes first must not alter the result, which lets batches and compaction do so.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, schema)
+        self._fold = fold
+
+    def read(self) -> DataFrame:
+        return self._arrange(super().read())
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return self._fold(rows).to(self.schema)
+
+
 class PartitionedTable(StoredTable):
     """An appended table that can be read by partition.
 
@@ -153,13 +212,21 @@ class PartitionedTable(StoredTable):
     def append_unseen(self, rows: DataFrame, key: str, batch: str) -> DataFrame:
         """Append each row whose key is not stored yet, once, and return the rows that the batch added.
 
-        Rows with the same key must be copies. They then share a partition, and only those are searched.
+        Rows with the same key must be copies. They then share a partition, and only those are searched, each
+        only within the range of the keys that fall into it.
         """
         if batch not in self.batches():
-            seen = self.read_partitions(self._stored_partitions_of(rows)).select(key)
+            seen = self._keys_near(rows, key)
             self.append(rows.distinct().join(seen, key, "left_anti"), batch)
         return self.read_batches([batch])
 
+    def _keys_near(self, rows: DataFrame, key: str) -> DataFrame:
+        stored = self.partitions()
+        spans = rows.groupBy(self._partition).agg(F.min(key), F.max(key)).collect() if stored else []
+        ranges = {number: f"`{key}` BETWEEN {low} AND {high}" for number, low, high in spans if number in stored}
+        keys = self.read_partitions(ranges).select(key)
+        return keys.where(" OR ".join(ranges.values())) if 0 < len(ranges) <= _MAX_PUSHED_RANGES else keys
+
     def _stored_partitions_of(self, rows: DataFrame) -> set[int]:
         stored = self.partitions()
         return stored & self.partitions_of(rows) if stored else stored
@@ -179,7 +246,8 @@ class PartitionedTable(StoredTable):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        return rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        balanced = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        return balanced.sortWithinPartitions(_PARTITION, rows.columns[0])
 
 
 class MergedTable(PartitionedTable):
@@ -223,3 +291,9 @@ def ranges_of(value: ColumnOrName, width: int) -> Column:
 
 def _label(entry: str) -> str:
     return entry.partition("-")[2]
+
+
+def _tier_and_start(entry: str) -> tuple[int, str]:
+    """How often an entry's rows have been compacted, and the number of the first entry that it stands for."""
+    compacted = _COMPACTED.fullmatch(_label(entry))
+    return (int(compacted["tier"]), compacted["first"]) if compacted else (0, entry[:8])

@@ -7,15 +7,15 @@ from millwright.feeds.compressors import FEED, MAX_SILENCE_SECONDS, timed_rows
 from millwright.feeds.feed import ACCEPTED
 from millwright.feeds.incidents import incident_spans
 from millwright.functions.numbers import quotient
-from millwright.functions.times import epoch_second, from_epoch_second
+from millwright.functions.times import from_epoch_second
 from millwright.operators.intervals import all_covering, number_periods
 from millwright.operators.unions import stack
 from millwright.session import side_by_side
 from millwright.sources.schemas import input_schema
-from millwright.sources.stored import MergedTable, PartitionedTable, StoredTable, ranges_of
+from millwright.sources.stored import FoldedTable, PartitionedTable, StoredTable, ranges_of
 from millwright.streaming.job import StreamJob
 
-# Shorter periods mean less to rewrite per batch, and more files.
+# Shorter periods mean less to read per batch, and more files.
 DAYS_PER_PARTITION = 30
 
 _READINGS_PER_PARTITION = 10_000_000
@@ -70,7 +70,7 @@ class CompressorWindows(StreamJob):
 
     feeds = ("compressor_readings",)
 
-    def __init__(self, spark: SparkSession, location: str, days_per_partition: int = DAYS_PER_PARTITION):
+    def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._seen = _by_reading_no(
             spark,
@@ -78,12 +78,12 @@ class CompressorWindows(StreamJob):
             "reading_no bigint, compressor_id string, second bigint, "
             "motor_current double, oil_temperature double, reservoirs double",
         )
-        self._windows = MergedTable(
+        self._windows = FoldedTable(
             spark,
             f"{location}/windows",
             "compressor_id string, start_second bigint, reading_count bigint, current_sum double, "
             "current_count bigint, max_oil_temperature double, min_reservoirs double",
-            _period(F.col("start_second"), days_per_partition),
+            self._combine,
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ class CompressorWindows(StreamJob):
             F.col("oil_temperature").alias("max_oil_temperature"),
             F.col("reservoirs").alias("min_reservoirs"),
         )
-        self._windows.merge(contributions, batch, self._combine)
+        self._windows.append(contributions, batch)
 
     @staticmethod
     def _combine(parts: DataFrame) -> DataFrame:
@@ -127,18 +127,17 @@ class LowPressureAlarms(StreamJob):
 
     feeds = ("compressor_readings",)
 
-    def __init__(self, spark: SparkSession, location: str, days_per_partition: int = 12 * DAYS_PER_PARTITION):
+    def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._days = days_per_partition
         self._seen = _by_reading_no(
             spark, f"{location}/signals", "reading_no bigint, compressor_id string, second bigint, tp3 double"
         )
-        self._alarms = MergedTable(
+        self._alarms = FoldedTable(
             spark,
             f"{location}/alarms",
             "compressor_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "signal_count bigint, min_tp3 double",
-            _period(epoch_second("ended_at"), days_per_partition),
+            self._chain,
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -146,17 +145,14 @@ class LowPressureAlarms(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         signals = self._seen.append_unseen(rows, "reading_no", batch)
-        # Alarms that ended over a minute before the earliest new signal stay as they are.
-        first_open = signals.agg(_period(F.min("second") - MAX_SILENCE_SECONDS, self._days)).first()[0]
-        if first_open is None:
-            return
-        open_periods = {period for period in self._alarms.partitions() if period >= first_open}
         time = from_epoch_second("second")
         single = signals.withColumns({"started_at": time, "ended_at": time, "signal_count": F.lit(1)})
         bursts = self._combine(single.withColumnRenamed("tp3", "min_tp3"), quotient("second", MAX_SILENCE_SECONDS))
-        pieces = bursts.unionByName(self._alarms.read_partitions(open_periods))
+        self._alarms.append(bursts, batch)
+
+    def _chain(self, pieces: DataFrame) -> DataFrame:
         chained = number_periods(pieces, ["compressor_id"], "started_at", "ended_at", gap_seconds=MAX_SILENCE_SECONDS)
-        self._alarms.replace(open_periods, self._combine(chained, F.col("period_no")), batch)
+        return self._combine(chained, F.col("period_no"))
 
     @staticmethod
     def _combine(pieces: DataFrame, alarm_no: Column) -> DataFrame:
@@ -216,6 +212,9 @@ class IncidentMatches(StreamJob):
         )
         earlier_reports = self._reports.read_batches(self._reports.batches().keys() - {batch})
         may_cover_new = F.arrays_overlap(self._periods_spanned(), F.lit(sorted(of_readings)).cast("array<bigint>"))
+        # Unlike the overlap, these bounds reach the scan, which then skips the files of reports from other times.
+        first, last = (bound(of_readings, default=0) * self._days * _DAY for bound in (min, max))
+        may_cover_new &= (F.col("end_second") > first) & (F.col("start_second") < last + self._days * _DAY)
         # Every match is found in the batch in which the later of its two rows arrives.
         matches = [
             self._match(self._readings.read_partitions(of_reports), self._reports.read_batches([batch])),

@@ -1,9 +1,9 @@
 """The frame that all streaming jobs share.
 
 A watermark would drop late rows, and without one Spark's state store keeps every key it has ever seen. Jobs
-whose keys grow with the data therefore keep their state in partitioned tables, of which a micro-batch reads and
-writes only the partitions it touches. Every write is named after its micro-batch, so one that Spark repeats
-after a stop is not stored twice.
+whose keys grow with the data therefore keep their state in tables, to which a micro-batch only appends its own
+changes. These are folded when the result is read, and compacted in tiers as they pile up. Every write is named after
+its micro-batch, so one that Spark repeats after a stop is not stored twice.
 """
 
 from abc import ABC, abstractmethod
@@ -14,16 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.sources.files import stream_options
 from millwright.sources.folders import literal_path
 from millwright.sources.schemas import input_schema
+from millwright.sources.stored import MergedTable, StoredTable
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 
 class StreamJob(ABC):
-    """A streaming job whose checkpoint and tables lie together under ``location``."""
+    """A streaming job whose checkpoint and tables lie together under ``location``.
+
+    Every ``compact_after`` batches of a table are rewritten as one, and so in turn are those.
+    """
 
     # The input tables whose rows the job's streams carry.
     feeds: tuple[str, ...] = ()
     output_mode = "append"
+    compact_after = 16
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -47,7 +52,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(lambda rows, number: self.store(rows, f"batch_{number}"))
+            .foreachBatch(self._apply)
             .trigger(**trigger)
             .start()
         )
@@ -57,6 +62,19 @@ class StreamJob(ABC):
         self.start(*self.watch(*inboxes)).awaitTermination()
         return self.result()
 
+    def _apply(self, rows: DataFrame, number: int) -> None:
+        batch = f"batch_{number}"
+        # Spark repeats only the current micro-batch, so the names of all earlier ones may go.
+        for table in self.appended_tables():
+            if batch not in table.batches():
+                table.compact(self.compact_after)
+        self.store(rows, batch)
+
+    def appended_tables(self) -> list[StoredTable]:
+        """The job's tables that grow by one batch per micro-batch."""
+        tables = [value for value in vars(self).values() if isinstance(value, StoredTable)]
+        return [table for table in tables if not isinstance(table, MergedTable)]
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming plan."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millwright.feeds.pumps import is_failing, is_usable
 from millwright.functions.columns import holds
@@ -9,17 +10,29 @@ from millwright.functions.numbers import finite
 from millwright.landing.scans import PUMP_FILES, pump_records
 from millwright.operators.keyed import look_up
 from millwright.session import side_by_side
-from millwright.sources.csv_records import REJECTED_LINES, data_records, rejected_lines
-from millwright.sources.files import watch_lines, with_line_order
+from millwright.sources.csv_records import REJECTED_LINES, data_records, parse_once, rejected_lines
+from millwright.sources.files import (
+    FILE,
+    LISTING,
+    Files,
+    is_hidden_from_streams,
+    list_files,
+    watch_lines,
+    with_line_order,
+)
 from millwright.sources.schemas import PUMP_MEASURES
-from millwright.sources.stored import MergedTable, StoredTable, ranges_of
+from millwright.sources.stored import FoldedTable, StoredTable
 from millwright.streaming.job import MAX_BYTES_PER_BATCH, StreamJob
 
-_PUMPS_PER_PARTITION = 100_000
+_DONE = ".done"
 
 
 class PumpFileIngest(StreamJob):
-    """Ingests each pump CSV file under a landing folder once, and quarantines the lines that it rejects."""
+    """Ingests each pump CSV file under a landing folder once, and quarantines the lines that it rejects.
+
+    Spark's stream does not see names that start with '.' or '_'. The job sweeps for those files itself when it
+    starts and, if it keeps running, after every micro-batch.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -28,20 +41,50 @@ class PumpFileIngest(StreamJob):
         self._readings = StoredTable(
             spark, f"{location}/readings", f"folder string, pump_id bigint, {measures}, is_failing boolean"
         )
+        self._swept = StoredTable(spark, f"{location}/swept", LISTING)
+        self._root: str | None = None
+        self._keeps_running = False
 
     def watch(self, root: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> list[DataFrame]:
         """The lines of the pump files that appear under a landing folder. Files must appear complete."""
+        self._root = root
         return [watch_lines(self.spark, root, PUMP_FILES, max_bytes_per_batch)]
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._keeps_running = bool(every)
+        self._sweep()
+        return super().start(*streams, every=every)
+
+    def appended_tables(self) -> list[StoredTable]:
+        return [self.quarantine, self._readings]
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        records = pump_records(with_line_order(rows))
+        self._ingest(with_line_order(rows), batch)
+        if self._keeps_running:
+            self._sweep()
+
+    def _sweep(self) -> None:
+        """Each sweep is recorded, ingested and then marked as done, so one that was stopped is finished first."""
+        while self._root:
+            batches = list(self._swept.batches())
+            if batches and not batches[-1].endswith(_DONE):
+                self._ingest(Files(self._root, self._swept.read_batches(batches[-1:])).lines(), batches[-1])
+                self._swept.append(self._swept.read_batches([]), batches[-1] + _DONE)
+            hidden = list_files(self.spark, self._root, PUMP_FILES).where(is_hidden_from_streams())
+            unseen = hidden.join(self._swept.read(), list(FILE), "left_anti")
+            if unseen.isEmpty():
+                return
+            self._swept.append(unseen, f"sweep_{len(batches)}")
+
+    def _ingest(self, lines: DataFrame, batch: str) -> None:
+        records = parse_once(pump_records(lines), "pump_id", *PUMP_MEASURES, is_failing().alias("is_failing"))
         side_by_side(
             self.spark,
             lambda: self.quarantine.append(rejected_lines(records), batch),
-            lambda: self._readings.append(data_records(records).withColumn("is_failing", is_failing()), batch),
+            lambda: self._readings.append(data_records(records), batch),
         )
 
     def result(self) -> DataFrame:
@@ -60,11 +103,11 @@ class PumpStatus(StreamJob):
     def __init__(self, spark: SparkSession, location: str, alert_streak: int = 3):
         super().__init__(spark, location)
         self._alert_streak = alert_streak
-        self._state = MergedTable(
+        self._state = FoldedTable(
             spark,
             f"{location}/state",
             "pump_id bigint, line_no bigint, in_streak boolean, readings bigint, failing bigint, vibration double",
-            ranges_of("pump_id", _PUMPS_PER_PARTITION),
+            self._fold,
         )
 
     def prepare(self, readings: DataFrame) -> DataFrame:
@@ -78,7 +121,7 @@ class PumpStatus(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._state.merge(rows, batch, self._fold)
+        self._state.append(rows, batch)
 
     @staticmethod
     def _fold(rows: DataFrame) -> DataFrame:

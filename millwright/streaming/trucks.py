@@ -8,11 +8,9 @@ from millwright.feeds.trucks import is_placed
 from millwright.functions.numbers import finite_array
 from millwright.operators.keyed import latest
 from millwright.sources.schemas import TRUCK_COUNTERS
-from millwright.sources.stored import MergedTable, ranges_of
+from millwright.sources.stored import FoldedTable
 from millwright.streaming.job import StreamJob
 
-_TRUCKS_PER_PARTITION = 100_000
-
 
 class TruckSnapshot(StreamJob):
     """Keeps each truck's readout with the greatest time step. An older one that arrives late changes nothing."""
@@ -21,11 +19,11 @@ class TruckSnapshot(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._snapshot = MergedTable(
+        self._snapshot = FoldedTable(
             spark,
             f"{location}/snapshot",
             "vehicle_id bigint, line_no bigint, data_split string, time_step double, counters array<double>",
-            ranges_of("vehicle_id", _TRUCKS_PER_PARTITION),
+            partial(latest, keys=["vehicle_id"], order=["time_step", "line_no"]),
         )
 
     def prepare(self, readouts: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ class TruckSnapshot(StreamJob):
         return readouts.where(is_placed()).select("vehicle_id", "line_no", "data_split", "time_step", counters)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._snapshot.merge(rows, batch, partial(latest, keys=["vehicle_id"], order=["time_step", "line_no"]))
+        self._snapshot.append(rows, batch)
 
     def result(self) -> DataFrame:
         return self._snapshot.read()

@@ -19,9 +19,13 @@ class Namespace:
         # Spark removes a namespace's own folder along with it, so that folder must hold no data.
         self._own_folder = f"{location}/_namespace"
 
-    def publish(self, name: str, table: StoredTable) -> None:
-        """Create the namespace and the table if they are absent, and show all of the table's complete batches."""
+    def publish(self, name: str, table: StoredTable, new_batch: str | None = None) -> None:
+        """Create the namespace and the table if they are absent, and show all of the table's complete batches.
+
+        With ``new_batch``, a table that exists is known to show all the others already.
+        """
         if not self.spark.catalog.tableExists(f"{self.name}.{name}"):
+            new_batch = None
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION {_literal(self._own_folder)}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name}.{name} ({table.schema.toDDL()}, batch string) "
@@ -30,6 +34,7 @@ class Namespace:
         partitions = [
             f"PARTITION (batch = {_literal(batch)}) LOCATION {_literal(f'{table.path}/{subfolder}')}"
             for batch, subfolder in table.batches().items()
+            if new_batch in (None, batch)
         ]
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name}.{name} ADD IF NOT EXISTS {' '.join(partitions)}")

@@ -1,21 +1,36 @@
-"""Remembering which files have been loaded, so that a folder can grow and be loaded again and again."""
+"""Remembering which files have been loaded, so that a folder can grow and be loaded again and again.
+
+A file is known by its path below the delivery folder and by its content. Touching it, restoring it or moving the
+whole folder therefore loads nothing. Size and time of change only spare reading it again.
+"""
 
-import hashlib
 from dataclasses import dataclass
+from itertools import takewhile
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from millwright.sources.files import list_files
-from millwright.warehouse.schema import DELIVERED_FILES, FACT_UNIFIED, Table
+from millwright.sources.files import FILE, Files, listed_files
+from millwright.sources.inputs import small_table
+from millwright.warehouse.schema import DELIVERED_FILES, DELIVERED_ROWS, FACT_UNIFIED, Table
 from millwright.warehouse.store import Warehouse
 
+# Bounds what is held about a delivery outside the executors. Further files form further deliveries.
+MAX_FILES_SETTING = "spark.millwright.maxFilesPerDelivery"
+
+_DELIVERY = "files_"
+_SEEN_AGAIN = "seen_again_"
+_DIRECT = ".direct"
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files that are loaded together, under a name that depends on nothing but them."""
+    """Files that are loaded together. Unless it ``is_last``, more are waiting."""
 
     name: str
+    files: Files
     paths: list[str]
+    is_last: bool
 
 
 def batch_of(fact: Table, delivery: str) -> str:
@@ -23,19 +38,97 @@ def batch_of(fact: Table, delivery: str) -> str:
     return f"{fact.name}.{delivery}"
 
 
-def next_delivery(warehouse: Warehouse, fact: Table, root: str, pattern: str = "*") -> Delivery | None:
-    """Record the files at ``root`` whose rows are neither in the fact table nor unified; ``None`` if there are none.
+def direct_batch_of(fact: Table, delivery: str) -> str:
+    """The name under which some of a delivery's rows go to the unified table without passing through ``fact``."""
+    return batch_of(fact, delivery) + _DIRECT
 
-    A file is known by its path, size and time of change, so one that was replaced is a new one. It counts as
-    loaded only once its facts are stored, so the files of a load that stopped are delivered again.
+
+def next_delivery(
+    warehouse: Warehouse, fact: Table, files: Files, reload_changed: bool = False, direct: bool = False
+) -> Delivery | None:
+    """Record those of the files that are not loaded yet; ``None`` if there are none.
+
+    A delivery that was recorded but not finished comes first, with the same files and name as before. A loaded
+    file whose content has changed is refused, unless ``reload_changed`` asks to load all of it as a new one. With
+    ``direct``, deliveries that went straight to the unified table count as loaded.
     """
+    limit = int(warehouse.spark.conf.get(MAX_FILES_SETTING, "250000"))
+    while True:
+        recorded = [batch for batch in warehouse.batches(DELIVERED_FILES) if batch.startswith(batch_of(fact, ""))]
+        done = _stored_deliveries(warehouse, fact, direct) | {batch for batch in recorded if _SEEN_AGAIN in batch}
+        known = warehouse.read_batches(DELIVERED_FILES, done)
+        unseen = files.listing.join(known, [*FILE, "size_bytes", "modified_ms"], "left_anti")
+        candidates = _with_digests(files, unseen.select(*files.listing.columns).orderBy(*FILE).take(limit))
+        new = _unknown(known, candidates, reload_changed) if candidates and done else candidates
+        if seen_again := list(set(candidates) - set(new)):
+            _record(warehouse, seen_again, batch_of(fact, f"{_SEEN_AGAIN}{len(recorded) + 1}"))
+        if new:
+            break
+        if len(candidates) < limit:
+            return None
+
+    batch, chosen = _unfinished(warehouse, [batch for batch in recorded if batch not in done], new)
+    batch = batch or batch_of(fact, f"{_DELIVERY}{len(recorded) + 1}")
+    _record(warehouse, chosen, batch)
+    return Delivery(
+        batch.removeprefix(batch_of(fact, "")),
+        listed_files(warehouse.spark, files.root, [file[:-1] for file in chosen]),
+        [file.path for file in chosen],
+        is_last=len(chosen) == len(new) and len(candidates) < limit,
+    )
+
+
+def rows_before(warehouse: Warehouse, fact: Table, delivery: str, row_count: int) -> int:
+    """Record how many rows a delivery has, rejected ones included, and return how many earlier deliveries had."""
+    batch = batch_of(fact, delivery)
+    earlier = set(takewhile(batch.__ne__, warehouse.batches(DELIVERED_ROWS)))
+    earlier &= _stored_deliveries(warehouse, fact, direct=True)
+    warehouse.append(DELIVERED_ROWS, small_table(warehouse.spark, [(batch, row_count)], DELIVERED_ROWS.ddl), batch)
+    return warehouse.read_batches(DELIVERED_ROWS, earlier).agg(F.sum("row_count")).first()[0] if earlier else 0
+
+
+def _stored_deliveries(warehouse: Warehouse, fact: Table, direct: bool) -> set[str]:
+    unified = [batch.removesuffix(_DIRECT) if direct else batch for batch in warehouse.batches(FACT_UNIFIED)]
     loaded = [batch_of(fact, name) for name in warehouse.batches(warehouse.current(fact))]
-    known = warehouse.read_batches(DELIVERED_FILES, {*loaded, *warehouse.batches(FACT_UNIFIED)})
-    listed = list_files(warehouse.spark, root, pattern).select(*known.columns)
-    new_files = listed.join(known, known.columns, "left_anti")
-    files = new_files.agg(F.sort_array(F.collect_list(F.struct("*")))).first()[0]
-    if not files:
-        return None
-    name = "files_" + hashlib.sha256(repr([tuple(file) for file in files]).encode()).hexdigest()[:16]
-    warehouse.append(DELIVERED_FILES, new_files, batch_of(fact, name))
-    return Delivery(name, [file.path for file in files])
+    return {batch for batch in unified + loaded if batch.startswith(batch_of(fact, ""))}
+
+
+def _with_digests(files: Files, rows: list[Row]) -> list[Row]:
+    if not rows:
+        return []
+    found = listed_files(files.listing.sparkSession, files.root, rows).digests().collect()
+    digests = {(folder, name): digest for folder, name, digest in found}
+    return [Row(**row.asDict(), digest=digests.get((row.folder, row.file_name), "0")) for row in rows]
+
+
+def _identity(file: Row) -> tuple[str, str, str]:
+    return file.folder, file.file_name, file.digest
+
+
+def _unknown(known: DataFrame, candidates: list[Row], reload_changed: bool) -> list[Row]:
+    """The candidates whose content has not been loaded under their name."""
+    offered = small_table(known.sparkSession, candidates, DELIVERED_FILES.ddl)
+    # Nothing was taken from a file that was still empty.
+    loaded_paths = known.where(F.col("size_bytes") > 0).select("path", F.lit(True).alias("was_loaded")).distinct()
+    unknown = offered.join(known, [*FILE, "digest"], "left_anti").join(loaded_paths, "path", "left")
+    was_loaded = dict(unknown.select("path", "was_loaded").collect())
+    if not reload_changed and (changed := sorted(filter(was_loaded.get, was_loaded))):
+        raise ValueError(f"{len(changed)} files have changed since they were loaded, such as {changed[0]}")
+    return [file for file in candidates if file.path in was_loaded]
+
+
+def _unfinished(warehouse: Warehouse, batches: list[str], new: list[Row]) -> tuple[str | None, list[Row]]:
+    """The first of these recorded deliveries that can still be finished, with its files; else all new files.
+
+    One whose files have since been mended or withdrawn is given up, unless some of its rows are already unified.
+    """
+    for batch in batches:
+        recorded = set(map(_identity, warehouse.read_batches(DELIVERED_FILES, [batch]).collect()))
+        present = [file for file in new if _identity(file) in recorded]
+        if len(present) == len(recorded) or present and batch + _DIRECT in warehouse.batches(FACT_UNIFIED):
+            return batch, present
+    return None, new
+
+
+def _record(warehouse: Warehouse, files: list[Row], batch: str) -> None:
+    warehouse.append(DELIVERED_FILES, small_table(warehouse.spark, files, DELIVERED_FILES.ddl).coalesce(1), batch)

@@ -67,10 +67,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. Its first field identifies a row."""
+    """A table. Its first field identifies a row.
+
+    A table that is ``renamed_from`` another goes on using that one's folder. Files are written in the order of
+    the SQL expressions ``sorted_by``, so that their statistics let filters skip most of them.
+    """
 
     name: str
     fields: tuple[Field, ...]
+    renamed_from: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -88,6 +94,11 @@ class Table:
         defaults = {field.name: field.default_value(load_time) for field in self.fields if field.name not in given}
         return rows.withColumns(defaults).select(*[field.name for field in self.fields])
 
+    def refuse_missing(self, rows: DataFrame) -> DataFrame:
+        """The same rows, but computing one that lacks a required value fails, and with it the batch being written."""
+        errors = {own.name: F.raise_error(f"{self.name}.{own.name} is null") for own in self.fields if own.required}
+        return rows.withColumns({name: F.coalesce(name, error) for name, error in errors.items()})
+
 
 def _key(name: str, data_type: str = "bigint") -> Field:
     return Field(name, data_type, required=True, unique=True)
@@ -157,7 +168,7 @@ FACT_TRUCK = Table(
     ),
 )
 # What consolidation renames the truck facts to.
-FACT_FLEET_EVENTS = replace(FACT_TRUCK, name="fact_fleet_events")
+FACT_FLEET_EVENTS = replace(FACT_TRUCK, name="fact_fleet_events", renamed_from=FACT_TRUCK.name)
 FACT_COMPRESSOR = Table(
     "fact_metropt3",
     (
@@ -180,6 +191,7 @@ FACT_UNIFIED = Table(
         Field("failure_type", "string", width=20),
         Field("ingested_at", "timestamp_ntz", defaults_to_load_time=True),
     ),
+    sorted_by=("source_system", "label_binary", "time_key div 10000", "equipment_key", "time_key"),
 )
 # Trial loads go to a table of their own, so that the full load that follows does not repeat their rows.
 TRUCK_TRIAL = Table(
@@ -200,10 +212,18 @@ QUARANTINE = Table(
     ),
 )
 DELIVERED_FILES = Table(
-    "delivered_files", (Field("path", "string", required=True), *_fields("bigint", "size_bytes", "modified_ms"))
+    "delivered_files",
+    (
+        *_fields("string", "folder", "file_name", "path", required=True),
+        *_fields("bigint", "size_bytes", "modified_ms"),
+        Field("digest", "string"),
+    ),
 )
+# The invented clocks count rows, and go on from one delivery to the next.
+DELIVERED_ROWS = Table("delivered_rows", (_key("delivery", "string"), Field("row_count", "bigint", required=True)))
 
 DIMENSIONS = (DIM_EQUIPMENT, DIM_TIME, DIM_FAILURE_TYPE)
 SOURCE_FACTS = (FACT_MACHINE, FACT_TRUCK, FACT_COMPRESSOR, FACT_PUMP)
+LOAD_RECORDS = (DELIVERED_FILES, DELIVERED_ROWS, QUARANTINE)
 # Every table comes after the tables it points to.
-ALL_TABLES = (*DIMENSIONS, DELIVERED_FILES, QUARANTINE, *SOURCE_FACTS, FACT_FLEET_EVENTS, FACT_UNIFIED, TRUCK_TRIAL)
+ALL_TABLES = (*DIMENSIONS, *LOAD_RECORDS, *SOURCE_FACTS, FACT_FLEET_EVENTS, FACT_UNIFIED, TRUCK_TRIAL)

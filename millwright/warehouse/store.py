@@ -42,7 +42,8 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table exists."""
-        return self._stored(table).exists()
+        stored = self._stored(table)
+        return stored.exists() and stored.is_renamed() == bool(table.renamed_from)
 
     def tables(self) -> list[Table]:
         """The tables that exist, dimensions first."""
@@ -53,11 +54,18 @@ class Warehouse:
         return FACT_FLEET_EVENTS if table is FACT_TRUCK and self.has(FACT_FLEET_EVENTS) else table
 
     def create(self, *tables: Table) -> None:
-        """Create the tables that are absent, and make sure that the catalog shows them all."""
-        for table in tables:
-            if not self.has(table):
-                self._stored(table).empty()
-            self.namespace.publish(table.name, self._stored(table))
+        """Create the tables that are absent, and make sure that the catalog shows them all.
+
+        A table that is renamed from another takes that one's place, with its rows; no file moves.
+        """
+        for table in map(self.current, tables):
+            stored = self._stored(table)
+            if not stored.exists():
+                stored.empty()
+            if table.renamed_from and not stored.is_renamed():
+                self.namespace.withdraw(table.renamed_from)
+                stored.mark_renamed()
+            self.namespace.publish(table.name, stored)
 
     def batches(self, table: Table) -> list[str]:
         """The names of the table's complete batches, oldest first."""
@@ -73,22 +81,19 @@ class Warehouse:
 
     def highest_key(self, table: Table) -> int:
         """The key after which new rows continue; 0 for an empty table."""
-        highest = self.read(table).agg(F.max(table.key)).first()[0] if self.batches(table) else None
-        return highest or 0
+        return self._stored(table).highest_key() or 0
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> int:
         """Append by column name, all or nothing and once per batch name. Returns the number of rows written."""
-        written = self._stored(table).append(table.conform(rows, self.load_time), batch)
-        self.namespace.publish(table.name, self._stored(table))
+        if table.renamed_from and not self.has(table):
+            self.create(table)
+        rows = table.conform(rows, self.load_time)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*map(F.expr, table.sorted_by))
+        written = self._stored(table).append(rows, batch)
+        self.namespace.publish(table.name, self._stored(table), batch)
         return written
 
-    def rename(self, old: Table, new: Table) -> None:
-        """Give a table the name of another that has the same columns and does not exist."""
-        self._folder.rename(old.name, new.name)
-        self._opened.clear()
-        self.namespace.withdraw(old.name)
-        self.create(new)
-
     def drop(self, *tables: Table) -> None:
         """Drop those of the tables that exist. Their files stay; see ``unused_folders``."""
         for table in filter(self.has, tables):
@@ -111,9 +116,12 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Where resets, drops and stopped loads have left Parquet files that a retention job may remove."""
-        return [folder for table in ALL_TABLES for folder in self._stored(table).unused_folders()]
+        tables = [table for table in ALL_TABLES if not table.renamed_from]
+        return [folder for table in tables for folder in self._stored(table).unused_folders()]
 
     def _stored(self, table: Table) -> StoredTable:
-        if table.name not in self._opened:
-            self._opened[table.name] = StoredTable(self.spark, f"{self._folder.path}/{table.name}", table.ddl)
-        return self._opened[table.name]
+        name = table.renamed_from or table.name
+        if name not in self._opened:
+            serial = table.key if table.fields[0].data_type == "bigint" else None
+            self._opened[name] = StoredTable(self.spark, f"{self._folder.path}/{name}", table.ddl, serial)
+        return self._opened[name]

@@ -32,11 +32,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of input tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of input tables: 'typical' ones, 'awkward' ones and 'empty' ones."""
     return {
-        "typical": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
+        "typical": _given_tables("sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
@@ -45,7 +51,7 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     """Input tables with enough failures to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ import pytest
 
 from millwright.cli import main
 from millwright.jobs import JOBS
+from millwright.sources.database import Database
 from tests.building import write_files, write_part
 from tests.comparing import rows_of
 
@@ -35,6 +36,41 @@ def test_a_warehouse_from_creation_to_removal(run, tmp_path):
     assert run("reset", "--drop-namespace", *warehouse) == []
 
 
+def test_a_dropped_warehouse_is_loaded_consolidated_and_exported_again_without_moving_a_file(spark, run, tmp_path):
+    warehouse = ["--warehouse", tmp_path / "warehouse", "--namespace", "cli_again"]
+    readouts = {"train_operational_readouts.csv": ["vehicle_id,time_step,171_0", "7,1.0,5"]}
+    landing = ["--landing", write_files(tmp_path / "in", PUMP_FILE | readouts), "--optional", "machines", "compressors"]
+    files = set()
+    for _ in range(2):
+        run("reset", "--drop-namespace", *warehouse)
+        assert ("table_rows", "fact_scania", 1) in run("load-csv", *landing, *warehouse)
+        files.update((tmp_path / "warehouse").rglob("*.parquet"))
+        assert run("consolidate", *warehouse) == [("Pump", 2, 1, 0, 0, 0.5)]
+    assert all(path.exists() for path in files)
+    assert spark.table("cli_again.fact_fleet_events").count() == 1
+
+    database = Database.in_memory(spark)
+    (tmp_path / "database.toml").write_text(f'url = "{database.url}"')
+    for table, rows in [("fact_pump", 2), ("fact_pump", 2), ("fact_fleet_events", 1), ("fact_sensor_readings", 2)]:
+        assert run("export", table, "--connection", tmp_path / "database.toml", *warehouse) == [(rows,)]
+    assert database.read("fact_fleet_events", "measurement_id").first().sensor_readings.startswith('{"171_0":5.0,')
+
+
+def test_the_calendar_shows_its_range_and_its_first_hours(run, tmp_path):
+    warehouse = ["--warehouse", tmp_path / "warehouse", "--namespace", "cli_calendar"]
+    run("create", *warehouse)
+    span = (61_368, 2020, 2026, 2020010100, 2026123123, "2020-01-01 00:00:00", "2026-12-31 23:00:00")
+    assert run("calendar", *warehouse) == [span]
+    hours = run("calendar", "--sample", 7, *warehouse)
+    assert hours[5:] == [(2020010105, "2020-01-01 05:00:00", "Night"), (2020010106, "2020-01-01 06:00:00", "Morning")]
+
+
+def test_a_feed_without_a_matching_file_fails_the_command(spark, tmp_path, caplog):
+    landing = ["--pumps", write_files(tmp_path / "in", PUMP_FILE), "--pump-files", "pump_*.csv"]
+    assert main(["load-csv", *landing, "--warehouse", str(tmp_path / "w"), "--namespace", "cli_unmatched"], spark) == 1
+    assert "matches pump_*.csv" in caplog.text
+
+
 def test_a_failed_load_fails_the_command(spark, tmp_path):
     warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--namespace", "cli_failure"]
     assert main(["load", "--input", str(tmp_path / "absent"), *warehouse], spark) == 1

@@ -8,7 +8,8 @@ from millwright.landing import profiles, scans
 from millwright.landing.labels import readout_label_counts
 from millwright.plans.csv_loads import CsvSources, load_csv
 from millwright.plans.loading import LoadReport
-from millwright.sources.files import read_lines
+from millwright.sources import direct
+from millwright.sources.files import list_files, read_lines
 from millwright.warehouse import schema
 from millwright.warehouse.store import Warehouse
 from tests.building import write_files
@@ -138,3 +139,43 @@ def test_all_feeds_load_from_one_landing_folder(spark, tmp_path):
     as_before = Warehouse.temporary(spark)
     load_csv(as_before, CsvSources(trucks=root, truck_split="train", legacy_labels=True))
     assert rows_of(as_before.read(schema.FACT_TRUCK), "time_step", "has_failed") == [(5, True), (11, True)]
+
+
+def test_no_file_is_left_out_because_of_its_name_or_size(spark, tmp_path):
+    names = ["ok.csv", "_late.csv", "_drop/pumps.csv", ".sync/a/b/c/_pumps.csv"]
+    files = {name: ["Pump_ID,Maintenance_Flag", f"{number},1"] for number, name in enumerate(names)}
+    root = write_files(tmp_path, files | {"zero.csv": []})
+    assert rows_of(profiles.manifest(spark, root), "folder", "file_name", "size_bytes") == [
+        ("", "_late.csv", 29),
+        ("", "ok.csv", 29),
+        ("", "zero.csv", 0),
+        (".sync/a/b/c", "_pumps.csv", 29),
+        ("_drop", "pumps.csv", 29),
+    ]
+    profiled = rows_of(profiles.profile_folder(spark, root), "status", "row_count")
+    assert profiled == [("no_header", None), *[("ok", 1)] * 4]
+    reports = load_csv(Warehouse.temporary(spark), CsvSources(pumps=root, pump_files="*.csv"))
+    assert reports == [LoadReport("fact_pump", read=4, written=4, new_equipment=4)]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_direct_reads_give_each_line_to_exactly_one_split(spark, tmp_path, split_bytes):
+    (tmp_path / "_lines").write_bytes(b"\xef\xbb\xbfone\n\n\na longer line\nsix ch\nno line feed")
+    lines = direct.all_lines(list_files(spark, str(tmp_path)), split_bytes=split_bytes).collect()
+    in_order = [line.value for line in sorted(lines, key=lambda line: line.split_start)]
+    assert in_order == [b"one", b"", b"", b"a longer line", b"six ch", b"no line feed"]
+
+
+def test_truck_labels_stay_within_their_delivery(spark, tmp_path):
+    files = {f"{day}/test_operational_readouts.csv": ["vehicle_id,time_step", f"5,{day}"] for day in (1, 2, 3, 4)}
+    files |= {
+        "1/test_labels.csv": ["vehicle_id,class_label", "5,0"],
+        "1/test_labels.csv.bak": ["vehicle_id,class_label", "5,4"],
+        "2/TEST_LABELS.csv": ["vehicle_id,class_label", "5,2"],
+        "3/test-labelled.csv": ["vehicle_id,class_label", "5,0", "5,4,too long"],
+    }
+    warehouse = Warehouse.temporary(spark)
+    load_csv(warehouse, CsvSources(trucks=write_files(tmp_path, files)))
+    facts = rows_of(warehouse.read(schema.FACT_TRUCK), "time_step", "has_failed")
+    assert facts == [(1, False), (2, True), (3, False), (4, None)]
+    assert rows_of(warehouse.read(schema.QUARANTINE), "origin", "record") == [("3/test-labelled.csv", "5,4,too long")]

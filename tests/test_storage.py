@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millwright.feeds.trucks import BAG_SENSORS
-from millwright.plans.upkeep import export_truck_facts, write_clustered
+from millwright.plans.upkeep import export_truck_facts, read_clustered, write_clustered
 from millwright.scratch import checkpoint, materialize, shared_folder
 from millwright.sources.database import Database
 from millwright.sources.inputs import read_input, small_table
 from millwright.sources.stored import MergedTable, PartitionedTable, StoredTable, ranges_of
+from millwright.warehouse.schema import FACT_UNIFIED
+from millwright.warehouse.store import Warehouse
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -27,6 +29,14 @@ def ids_of(rows):
     return [number for (number,) in rows_of(rows)]
 
 
+def scanned(rows):
+    """Run a query that is one scan, and return the number of files and of rows that it read."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    metrics = execution.executedPlan().collectLeaves().head().metrics()
+    return metrics.apply("numFiles").value(), metrics.apply("numOutputRows").value()
+
+
 def test_a_batch_is_stored_once(spark, tmp_path):
     path = str(tmp_path / "odd [name] {1}")
     assert StoredTable(spark, path, "id bigint").append(spark.range(3), "first") == 3
@@ -106,8 +116,46 @@ def test_clustering_keeps_every_value_and_prunes_by_folder(spark, data_dirs, tmp
     history = read_input(spark, data_dirs["awkward"], "sensor_history")
     stored = write_clustered(history, str(tmp_path / "history"))
     assert_same_rows(rows_of(stored, *history.columns), rows_of(history), tolerance=0)
-    one_folder = spark.read.parquet(str(tmp_path / "history/source_folder=Pump/failure_folder=1"))
-    assert one_folder.count() == history.where("source_system = 'Pump' AND label_binary = 1").count()
+    for source, label in [("Pump", 1), ("pump", 0)]:
+        wanted = history.where((F.col("source_system") == source) & (F.col("label_binary") == label))
+        assert_same_rows(rows_of(read_clustered(spark, str(tmp_path / "history"), source, label)), rows_of(wanted))
+    files = len(list(tmp_path.glob("history/source_folder=Pump/failure_folder=1/*.parquet")))
+    failures = history.where("source_system = 'Pump' AND label_binary = 1").count()
+    assert scanned(read_clustered(spark, str(tmp_path / "history"), "Pump", 1)) == (files, failures)
+
+
+def test_filters_on_the_unified_table_read_only_a_part_of_it(spark, configure):
+    configure({"parquet.page.row.count.limit": "100"})
+    warehouse = Warehouse.temporary(spark)
+    readings = spark.range(60_000, numPartitions=1).selectExpr(
+        "id AS measurement_id",
+        "id % 11 AS equipment_key",
+        "2024010100 + id % 7 * 10000 AS time_key",
+        "array('AI4I', 'MetroPT3', 'Pump')[int(id % 3)] AS source_system",
+        "int(id % 10 = 0) AS label_binary",
+    )
+    warehouse.append(FACT_UNIFIED, readings, "interleaved")
+    table = spark.table(f"{warehouse.namespace.name}.fact_sensor_readings")
+    for condition in ("source_system = 'Pump'", "label_binary = 1", "time_key >= 2024070100", "equipment_key = 5"):
+        assert readings.where(condition).count() <= scanned(table.where(condition))[1] < 21_000
+
+
+def test_the_highest_key_is_known_without_reading_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", key="id")
+    for number, rows in enumerate([spark.range(0), spark.range(8), spark.range(3), spark.range(0)]):
+        table.append(rows, f"part{number}")
+    table.read = None
+    assert table.highest_key() == 7
+
+
+def test_compaction_merges_batches_in_tiers_and_survives_a_stop(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint", ranges_of("id", 4))
+    for number in range(7):
+        table.append(spark.range(number, number + 1), f"row{number}")
+        table.compact(fan_in=2)
+    (tmp_path / "00000099-compacted.3.00000001.00000011").mkdir()
+    assert [table.read_batches([batch]).count() for batch in table.batches()] == [4, 2, 1]
+    assert (ids_of(table.read()), ids_of(table.read_partitions({1}))) == (list(range(7)), [4, 5, 6])
 
 
 def test_an_export_comes_back_exactly_and_only_once(spark, data_dirs):

@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -135,3 +136,35 @@ def test_a_restart_ingests_only_new_pump_files(spark, tmp_path):
     stored = rows_of(job.result(), "folder", "pump_id", "rpm", "is_failing")
     assert stored == [("drop 1", 1, None, False), ("drop 1", 1, None, False), ("drop [2]", 3, 5.0, True)]
     assert rows_of(job.quarantine.read()) == [("drop [2]", "pumps.csv", "missing_value", "1,5,3.5", 1)]
+
+
+def test_pump_files_under_hidden_names_are_ingested_once(spark, tmp_path):
+    for number, folder in enumerate(["_late", "a/.sync"]):
+        root = write_files(tmp_path / "in", {f"{folder}/pumps.csv": ["Pump_ID,Maintenance_Flag", f"{number},0"]})
+        stored = PumpFileIngest(spark, str(tmp_path / "state")).catch_up(root)
+    assert rows_of(stored, "folder", "pump_id") == [("_late", 0), ("a/.sync", 1)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "written"), [(CompressorWindows, 3), (LowPressureAlarms, 2), (PumpStatus, 1), (TruckSnapshot, 1)]
+)
+def test_one_late_row_writes_only_its_own_changes_however_large_the_state(spark, tmp_path, kind, written):
+    def rows_on_disk_after(numbers) -> int:
+        ids = ("line_no", "pump_id", "vehicle_id", "time_step", "maintenance_flag")
+        rows = [reading(n, n * 900, lps=1.0) | dict.fromkeys(ids, n) for n in numbers]
+        write_part(tmp_path / "in", kind.feeds[0], rows)
+        kind(spark, str(tmp_path / "state")).catch_up(str(tmp_path / "in"))
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "state").rglob("*.parquet"))
+
+    before = rows_on_disk_after(range(1, 501))
+    assert rows_on_disk_after([0]) - before == written
+
+
+def test_compaction_loses_nothing_even_when_a_batch_is_repeated(stream):
+    class Compacting(PumpStatus):
+        compact_after = 2
+
+    flags = {2: 1, 4: 1, 6: 1, 5: 0, 7: 1}
+    job = stream(Compacting, *[[{"line_no": n, "pump_id": 1, "maintenance_flag": flag}] for n, flag in flags.items()])
+    assert rows_of(job.result(), "reading_count", "failing_count", "failing_streak") == [(5, 4, 2)]
+    assert [len(table.batches()) for table in job.appended_tables()] == [2]

@@ -183,7 +183,8 @@ def test_consolidation_is_complete_and_repeatable_even_after_dropping(spark, dat
     assert consolidate(warehouse, drop_sources=True) == accounts
     remaining = {"dim_equipment", "dim_time", "fact_fleet_events", "fact_sensor_readings"}
     in_catalog = {table.name for table in spark.catalog.listTables(warehouse.namespace.name) if not table.isTemporary}
-    assert in_catalog == counts(warehouse).keys() == remaining | {"delivered_files", "quarantined_rows"}
+    records = {"delivered_files", "delivered_rows", "quarantined_rows"}
+    assert in_catalog == counts(warehouse).keys() == remaining | records
 
     again = restarted(warehouse, tmp_path)
     assert load_tables(again, data_dir) == []
