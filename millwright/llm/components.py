@@ -2,24 +2,35 @@
 
 The number of links never grows, and the number of steps grows only with a power of the logarithm of a component's
 size. A node's neighbours are never gathered: their minimum is an aggregate that combines before the shuffle, and
-it returns through a join that adaptive execution can split.
+it returns through a join that adaptive execution can split. Between these steps each task contracts a bounded
+share of the links on its own, which settles the many small components without a shuffle per hop.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import cycle
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.keyed import look_up
 from millwright.scratch import materialize
 
+LINKS_PER_TASK = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From two columns of linked nodes: each ``node`` with its ``root``, the smallest node it can reach.
 
     Roots themselves get no row. Every step is stored in the shared folder, so a lost executor costs one at most.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other")
     edges = materialize(_proper(links.select(*ends)), "links")
+    steps = cycle([partial(_contract, links_per_task=links_per_task), lambda rest: _small_star(_large_star(rest))])
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        edges = materialize(next(steps)(edges), "links")
     return edges.withColumnRenamed("other", "root")
 
 
@@ -27,6 +38,33 @@ def _proper(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).distinct()
 
 
+def _contract(edges: DataFrame, links_per_task: int) -> DataFrame:
+    """Replace each share of the edges by stars that connect the same nodes."""
+
+    def in_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share: list[pa.RecordBatch] = []
+        for batch in batches:
+            share.append(batch)
+            if sum(map(len, share)) >= links_per_task:
+                yield _stars(pa.Table.from_batches(share))
+                share = []
+        if share:
+            yield _stars(pa.Table.from_batches(share))
+
+    return edges.coalesce(edges.count() // links_per_task + 1).mapInArrow(in_shares, edges.schema)
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Hook the larger root of every edge to the smaller one and flatten the trees, until no edge joins two."""
+    nodes, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while ((pairs := roots[ends])[0] != pairs[1]).any():
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pa.record_batch({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
@@ -34,7 +72,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _with_lowest(edges: DataFrame, downward: DataFrame) -> DataFrame:
     """Add the smallest neighbour of each edge's node; the node itself if it has no smaller one."""
     lowest = downward.groupBy("node").agg(F.min("other").alias("lowest"))
-    return edges.join(lowest, "node", "left").withColumn("lowest", F.coalesce("lowest", "node"))
+    return look_up(edges, lowest, ["node"]).withColumn("lowest", F.coalesce("lowest", "node"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import named
 from millwright.llm.arrays import as_bytes, as_lists, text_slices
 from millwright.llm.frames import batch_function, identity_of, text_of, with_findings
+from millwright.operators.keyed import look_up
 from millwright.scratch import materialize
 from millwright.session import shuffle_partitions
 
@@ -82,7 +83,7 @@ def remove_repeated_lines(
     )
     spared = (F.lit(keep_first) & (place == F.col("first"))).cast("int")
     dropped = (
-        suspects.join(confirmed, "key")
+        look_up(suspects, confirmed, ["key"], "inner")
         .select(*identity, F.explode(F.slice("lines", spared + 1, F.size("lines"))).alias("line"))
         .groupBy(*identity)
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))

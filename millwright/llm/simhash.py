@@ -25,6 +25,7 @@ from millwright.functions.columns import all_of, named
 from millwright.llm.arrays import as_bytes, bounded_slices, run_offsets
 from millwright.llm.components import connected_components
 from millwright.llm.frames import batch_function, identity_of, text_of, unused_name
+from millwright.operators.keyed import look_up
 from millwright.operators.unions import stack
 from millwright.scratch import materialize
 from millwright.session import shuffle_partitions
@@ -126,7 +127,8 @@ def _group(
     spread = distinct.select("fingerprint").repartition(shuffle_partitions(documents.sparkSession), "fingerprint")
     roots = connected_components(link_fingerprints(spread, radius)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    return members, rooted.drop("first").join(rooted.groupBy("root").agg(F.min("first").alias("leader")), "root")
+    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
+    return members, look_up(rooted.drop("first"), leaders, ["root"], "inner")
 
 
 def _low_bits(count: int) -> int:

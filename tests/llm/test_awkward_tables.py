@@ -15,7 +15,7 @@ from millwright.llm.scoring import score_documents, train_language_model
 from millwright.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from millwright.llm.substrings import remove_repeated_passages
 from millwright.llm.token_counts import count_tokens
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered
 
 ROWS = [*enumerate(ODD_TEXTS), (3, "one"), (3, "another"), (None, None), (None, "one")]
@@ -41,12 +41,12 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark, name):
     not_utf8 = spark.range(20, 21, numPartitions=1).select("id", F.lit(b"a\xff b\xc3").cast("string"))
     plain = documents(spark, ROWS, partitions=1).union(not_utf8)
     expected = operator(plain)
-    rows = rows_of(expected.drop("text"))
+    rows = expected.drop("text").collect()
     assert len(rows) == len(ROWS) + 1 or name == "simhash_dedup"
 
     crowded = operator(plain.select("*", *[F.lit("other").alias(column) for column in CLASHING_NAMES]))
     assert len(set(crowded.columns)) == len(crowded.columns)
-    assert_same_rows(rows_of(crowded, *expected.drop("text").columns), rows)
+    assert_same_rows(crowded.select(expected.drop("text").columns).collect(), rows)
 
     empty = operator(documents(spark, []))
     assert (empty.dtypes, empty.collect()) == (expected.dtypes, [])

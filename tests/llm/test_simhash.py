@@ -49,10 +49,12 @@ def test_links_connect_exactly_what_all_close_pairs_connect(spark, radius, max_v
     assert all(close_pairs(link, radius) for link in links)
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_chains_stars_and_loops(spark, configure, links_per_task):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain = random.Random(9).sample(range(100, 400), 150)
     links = [*zip(chain, chain[1:], strict=False), *((99, leaf) for leaf in range(50)), (-1, -1), (-3, -2), (-2, -3)]
-    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    found = dict(connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task).collect())
     assert found == {node: root for node, root in roots(links).items() if node != root}
 
 
