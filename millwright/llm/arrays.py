@@ -22,7 +22,10 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold about ``limit`` bytes each."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
+    yield from bounded_slices(pc.binary_length(texts).to_numpy(), limit)
+    # Workers are reused, and the allocators of Arrow and NumPy would each keep the most that any task has needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -23,9 +23,16 @@ CORPUS_TABLES = ("documents", "benchmark", "conversations")
 BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read one of the ``CORPUS_TABLES``."""
+    """Read one of the ``CORPUS_TABLES``, and give the session Arrow batches that suit texts unless it has a size set.
+
+    A batch is held several times over outside the heap, and Spark's default size is meant for narrow rows.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8000k")
     return spark.read.parquet(literal_path(input_path(data_dir, table)))
 
 

@@ -26,7 +26,8 @@ MAX_FREQUENT_KEYS = 600_000
 _LONGEST_FREQUENT_KEY = 64
 _SLOT_BITS = 21
 
-_KEYS_PER_PARTIAL_COUNT = 2_000_000
+_KEYS_PER_PARTIAL_COUNT = 1_500_000
+_KEYS_PER_SEARCH = 100_000
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 KeysOf = Callable[[pa.Array], pa.ListArray]
@@ -126,13 +127,17 @@ def _places(wanted: pa.Array, keys: pa.Array, index: np.ndarray | None) -> np.nd
     """Where each wanted key is among the keys; past the last if it is not."""
     if index is None:
         return pc.index_in(wanted, keys).fill_null(len(keys)).to_numpy()
-    numbers, padded = wanted.to_numpy(), np.append(keys.to_numpy(), -1)
-    places = index.take(_slots(numbers))
-    # A slot holds only the most frequent of its keys. The others are searched for.
-    missed = np.flatnonzero(padded.take(places) != numbers)
-    nearest = np.searchsorted(padded[:-1], numbers[missed])
-    places[missed] = np.where(padded[nearest] == numbers[missed], nearest, len(keys))
-    return places
+    padded = np.append(keys.to_numpy(), -1)
+
+    def search(numbers: np.ndarray) -> np.ndarray:
+        places = index.take(_slots(numbers))
+        # A slot holds only the most frequent of its keys. The others are searched for.
+        missed = np.flatnonzero(padded.take(places) != numbers)
+        nearest = np.searchsorted(padded[:-1], numbers[missed])
+        places[missed] = np.where(padded[nearest] == numbers[missed], nearest, len(keys))
+        return places
+
+    return np.concatenate(list(map(search, np.array_split(wanted.to_numpy(), len(wanted) // _KEYS_PER_SEARCH + 1))))
 
 
 def _add_up(texts: pa.Array, frequent: dict[str, tuple[KeysOf, Broadcast]]) -> dict:
@@ -142,7 +147,7 @@ def _add_up(texts: pa.Array, frequent: dict[str, tuple[KeysOf, Broadcast]]) -> d
         places = _places(keys.values, known, index)
         columns[f"n_{name}"] = keys.value_lengths().cast(pa.int64())
         columns[f"rare_{name}"] = filter_lists(keys, places == len(known))
-        columns |= {weight: sum_lists(keys, values.take(places)) for weight, values in weights.items()}
+        columns |= {weight: sum_lists(keys, values[places]) for weight, values in weights.items()}
     return columns
 
 
