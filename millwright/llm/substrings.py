@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import as_bytes, run_offsets, text_slices
-from millwright.llm.frames import batch_function, id_of, text_of, with_findings
+from millwright.llm.frames import batch_function, id_of, text_of, unused_name, with_fields
 from millwright.llm.spans import SPANS_TYPE, merged_spans, words_in
 from millwright.session import shuffle_partitions
 
@@ -52,16 +52,19 @@ def remove_repeated_passages(
     texts = documents.select(id_of(id_column).alias("id"), text_of(text_column).alias("text")).dropna(subset="id")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(documents.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
+    owner, found = unused_name(), unused_name()
     repeats = (
         texts.mapInArrow(partial(_window_blocks, window=window, buckets=buckets), _BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(_later_occurrences, "id long, hashes binary")
-        .groupBy("id")
-        .agg(F.listagg("hashes").alias("hashes"))
+        .applyInArrow(_later_occurrences, "id long, hash long")
+        .groupBy(F.col("id").alias(owner))
+        .agg(F.collect_list("hash").alias(found))
     )
+    # Rows without an id match nothing, but must not all wait in one task either.
+    key = F.coalesce(id_of(id_column), F.xxhash64(text_column))
+    joined = documents.join(repeats, (key == F.col(owner)) & F.col(id_column).isNotNull(), "left")
     cut = batch_function(partial(_cut_texts, window=window), _RESULT)
-    keys = {"id": id_of(id_column)}
-    return with_findings(documents, keys, repeats, lambda found: cut(text_of(text_column), found["hashes"]))
+    return with_fields(joined, cut(text_of(text_column), found)).drop(owner, found)
 
 
 def rabin_karp(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -123,7 +126,7 @@ def _pack(buckets: np.ndarray, settled: bool, owners: np.ndarray, hashes: np.nda
 
 
 def _later_occurrences(blocks: pa.Table) -> pa.Table:
-    """For each document, its hashes in this bucket that an earlier document has too."""
+    """The hashes in this bucket that an earlier document has too, each with its document."""
     decompress = zstandard.ZstdDecompressor().decompress
     by_block = [np.frombuffer(decompress(steps), np.int64).cumsum() for steps in blocks["owners"].to_pylist()]
     owners = np.concatenate(by_block)
@@ -131,22 +134,19 @@ def _later_occurrences(blocks: pa.Table) -> pa.Table:
     settled = np.repeat(blocks["settled"].to_numpy(), list(map(len, by_block)))
     later = np.flatnonzero(settled | _has_earlier_owner(hashes, owners))
     later = later[np.argsort(owners[later])]
-    owners, hashes = owners[later], hashes[later]
-    groups = run_offsets(owners)
-    packed = [hashes[start:end].tobytes() for start, end in pairwise(groups.tolist())]
-    return pa.table({"id": owners[groups[:-1]], "hashes": pa.array(packed, pa.binary())})
+    return pa.table({"id": owners[later], "hash": hashes[later].view(np.int64)})
 
 
 def _cut_texts(texts: pa.Array, repeats: pa.Array, window: int) -> list[tuple]:
-    return [_cut(*pair, window) for pair in zip(as_bytes(texts), repeats.to_pylist(), strict=True)]
+    return [_cut(*pair, window) for pair in zip(as_bytes(texts), repeats.to_numpy(zero_copy_only=False), strict=True)]
 
 
-def _cut(text: bytes, repeats: bytes | None, window: int) -> tuple:
+def _cut(text: bytes, repeats: np.ndarray | None, window: int) -> tuple:
     words = text.split()
-    if not repeats:
+    if repeats is None:
         return len(words), 0, [], text
     hashes = rabin_karp(_word_hashes(words), window, _HASH_BASE)
-    starts = np.flatnonzero(np.isin(hashes, np.frombuffer(repeats, np.uint64)))
+    starts = np.flatnonzero(np.isin(hashes.view(np.int64), repeats))
     codes = np.frombuffer(text, np.uint8)
     removed = merged_spans(text, (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)), starts, starts + window)
     characters = text.decode()
