@@ -3,7 +3,7 @@
 Every batch is written to a new numbered subfolder and counts only once Spark has put ``_SUCCESS`` there. So
 readers never see half a batch, a stop leaves the previous state readable, and a batch that is already stored
 is not written again. Files are never changed or removed, so a DataFrame keeps the state it was read in.
-A table has one writer at a time.
+A table has one writer at a time. Empty folders whose names start with '_' record what else has happened to it.
 """
 
 import json
