@@ -32,6 +32,8 @@ ID_BYTES = 4
 _WORD_END = " "
 _NO_TOKEN = -1
 _NEVER = 2**29
+_MARKS = ".,;:!?"
+_NOTHING = "(?!)"
 
 
 class _MergeHistory:
@@ -124,26 +126,34 @@ class _ChunkEncoder:
     def __init__(self, settings: dict, tokenizer: Tokenizer):
         model = settings["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._word_end = _WORD_END if model.get("end_of_word_suffix") else ""
+        table = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self.specials = {added["content"]: added["id"] for added in settings["added_tokens"]}
         longest_first = sorted(self.specials, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or _NOTHING})")
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._packed = Memo(partial(_packed_tokens, table, _WORD_END if model.get("end_of_word_suffix") else ""))
+
+        # Most chunks are Latin letters and perhaps a mark. If the tokenizer spells those one by one, a table can too.
+        letters = "".join(filter(str.isalpha, map(chr, range(0x100))))
+        self._spelling = {ord(letter): "".join(self.words(letter)) for letter in letters}
+        is_letterwise = self.words(letters + _MARKS) == [letters.translate(self._spelling), _MARKS]
+        self._plain_pattern = re.compile(f"([{letters}]+)([{_MARKS}]*)")
+        if not is_letterwise or not all(special.strip(letters + _MARKS) for special in self.specials):
+            self._plain_pattern = re.compile(_NOTHING)
 
     def words(self, text: str) -> list[str]:
         normal = self._normalizer.normalize_str(text) if self._normalizer else text
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
     def encode(self, chunk: str) -> bytes:
-        ids = []
-        for part in self._special_pattern.split(chunk):
-            if part in self.specials:
-                ids.append(self.specials[part])
-                continue
-            for word in self.words(part):
-                ids += self._merges.encode(word + self._word_end)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        if plain := self._plain_pattern.fullmatch(chunk):
+            return self._packed[plain[1].translate(self._spelling)] + self._packed[plain[2]]
+        return b"".join(map(self._encode_part, self._special_pattern.split(chunk)))
+
+    def _encode_part(self, part: str) -> bytes:
+        if part in self.specials:
+            return struct.pack("<I", self.specials[part])
+        return b"".join(map(self._packed.__getitem__, self.words(part)))
 
 
 class BpeCodec:
@@ -223,6 +233,11 @@ def _encode_texts(texts: pa.Array, codec: BpeCodec, decode_again: bool) -> dict[
     return columns | {"decoded": codec.decode(packed)} if decode_again else columns
 
 
+def _packed_tokens(table: MergeTable, word_end: str, word: str) -> bytes:
+    ids = table.encode(word + word_end) if word else []
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _byte_spelling() -> dict[str, int]:
     """Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
