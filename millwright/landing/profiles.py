@@ -56,11 +56,8 @@ def _csv_lines(lines: DataFrame) -> DataFrame:
     return filled_lines(lines).where(is_csv())
 
 
-def _file_heads(lines: DataFrame, record_count: int) -> DataFrame:
-    """Per CSV file, its column ``names`` and the fields of its first ``records``.
-
-    Each batch of lines passes on only its own first few of every file, so only those are sorted and shuffled.
-    """
+def _leading_in_batches(lines: DataFrame, record_count: int) -> DataFrame:
+    """Each batch's first lines of every CSV file, so that only those need to be sorted and shuffled."""
 
     def keep_leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,9 +67,16 @@ def _file_heads(lines: DataFrame, record_count: int) -> DataFrame:
             yield batch.take(order.filter(ranks <= record_count))
 
     csv_lines = _csv_lines(lines)
+    return csv_lines.mapInArrow(keep_leading, csv_lines.schema)
+
+
+def _file_heads(lines: DataFrame, record_count: int) -> DataFrame:
+    """Per CSV file, its column ``names`` and the fields of its first ``records``.
+
+    Spark applies the rank limit in every task before the shuffle, so no file is gathered in one place.
+    """
     rank = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_no"))
-    candidates = csv_lines.mapInArrow(keep_leading, csv_lines.schema)
-    leading = candidates.withColumn("rank", rank).where(F.col("rank") <= record_count + 1)
+    leading = _csv_lines(lines).withColumn("rank", rank).where(F.col("rank") <= record_count + 1)
     in_order = F.sort_array(F.collect_list(F.struct("rank", split_fields("line_text").alias("fields"))))["fields"]
     names, records = display_names(F.col("lines")[0]), F.slice("lines", 2, record_count)
     heads = leading.groupBy(*FILE).agg(in_order.alias("lines"))
@@ -136,7 +140,7 @@ def profile_folder(spark: SparkSession, root: str, expected: Sequence[str] = (),
 def file_previews(lines: DataFrame, record_count: int = 3) -> DataFrame:
     """The first records of every CSV file, one row per field. Fields that a short line lacks are null."""
     return (
-        _file_heads(lines, record_count)
+        _file_heads(_leading_in_batches(lines, record_count), record_count)
         .select(*FILE, "names", F.posexplode("records").alias("record_index", "fields"))
         .select("*", F.posexplode("names").alias("column_position", "column_name"))
         .select(
