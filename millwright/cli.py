@@ -14,8 +14,10 @@ from millwright.jobs import JOBS, JOBS_BY_TOPIC
 from millwright.landing import profiles
 from millwright.plans.consolidation import consolidate
 from millwright.plans.csv_loads import FEEDS, CsvSources, load_csv
+from millwright.plans.exports import BATCH_SIZE, STAR, export_table, publish
+from millwright.plans.migration import migrate_legacy_warehouse
+from millwright.plans.retrieval import FactFilter, filter_facts, measure_filter
 from millwright.plans.table_loads import load_tables
-from millwright.plans.upkeep import export_table
 from millwright.plans.verification import (
     calendar_coverage,
     calendar_sample,
@@ -132,14 +134,38 @@ def _calendar(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return calendar_sample(warehouse, options.sample) if options.sample else calendar_coverage(warehouse)
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    properties = {name: str(value) for name, value in tomllib.loads(options.connection.read_text()).items()}
+    return Database(spark, properties.pop("url"), properties, options.connections)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Send a table's new rows to a relational database, and count the rows that are there."""
-    properties = {name: str(value) for name, value in tomllib.loads(options.connection.read_text()).items()}
-    database = Database(spark, properties.pop("url"), properties, options.connections)
+    database = _database(spark, options)
     exported = export_table(_warehouse(spark, options), _EXPORTABLE[options.table], database, options.target)
     return exported.selectExpr("count(*) AS rows_in_database")
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Send the star schema with its keys to a relational database, and fail unless all rows have arrived."""
+    tables = [_EXPORTABLE[name] for name in options.tables]
+    counts = publish(_warehouse(spark, options), _database(spark, options), tables, options.batch_size)
+    return small_table(spark, list(counts.items()), "table_name string, row_count bigint")
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Move the registry and the history of earlier loads into a new warehouse, and count the facts per outcome."""
+    return migrate_legacy_warehouse(spark, options.input, _warehouse(spark, options)).groupBy("outcome").count()
+
+
+def _facts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fetch facts by source, time, equipment and label, and log how much of the table that reads."""
+    warehouse, table = _warehouse(spark, options), _EXPORTABLE[options.table]
+    wanted = FactFilter(options.source, options.first_hour, options.last_hour, options.equipment, options.failed)
+    log.info("%s", measure_filter(warehouse, table, wanted))
+    return filter_facts(warehouse, table, wanted)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the rows that break a constraint."""
     return violation_counts(_warehouse(spark, options))
@@ -221,11 +247,23 @@ def _parser() -> argparse.ArgumentParser:
     add("verify", _verify)
     option = add("calendar", _calendar)
     option("--sample", type=int, metavar="HOURS", help="show this many of the first hours instead")
-    option = add("export", _export)
-    option("table", choices=_EXPORTABLE)
-    option("--connection", required=True, type=Path, help="a TOML file with the JDBC 'url' and its properties")
-    option("--target", help="the table's name in the database, if it differs")
-    option("--connections", type=int, default=Database.max_connections, help="how many to open at once")
+    export_option, publish_option = add("export", _export), add("publish", _publish)
+    export_option("table", choices=_EXPORTABLE)
+    export_option("--target", help="the table's name in the database, if it differs")
+    publish_option("--tables", nargs="+", choices=_EXPORTABLE, default=[table.name for table in STAR])
+    publish_option("--batch-size", type=int, default=BATCH_SIZE, help="how many rows to send at once")
+    for option in (export_option, publish_option):
+        option("--connection", required=True, type=Path, help="a TOML file with the JDBC 'url' and its properties")
+        option("--connections", type=int, default=Database.max_connections, help="how many to open at once")
+    option = add("migrate", _migrate)
+    option("--input", required=True, help="the folder of equipment_registry.parquet and sensor_history.parquet")
+    option = add("facts", _facts)
+    option("table", choices=[name for name, table in _EXPORTABLE.items() if table.failure])
+    option("--source", help="the source system")
+    option("--first-hour", type=int, metavar="yyyyMMddHH")
+    option("--last-hour", type=int, metavar="yyyyMMddHH")
+    option("--equipment", type=int, metavar="KEY")
+    option("--failed", action=argparse.BooleanOptionalAction, help="only failures, or only other facts")
     add("audit", _audit)
     option = add("reset", _reset)
     option("--drop-namespace", action="store_true", help="drop the tables and the namespace instead")

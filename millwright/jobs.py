@@ -13,7 +13,17 @@ from millwright.models import (
     unified_failures,
     usage_patterns,
 )
-from millwright.plans import consolidation, dimensions, incremental, table_loads, upkeep, verification
+from millwright.plans import (
+    consolidation,
+    dimensions,
+    exports,
+    incremental,
+    migration,
+    retrieval,
+    table_loads,
+    upkeep,
+    verification,
+)
 from millwright.quality import compressors as compressor_quality
 from millwright.quality import constraints, reconciliation
 from millwright.quality import trucks as truck_quality
@@ -49,6 +59,10 @@ JOBS_BY_TOPIC = {
         upkeep.write_clustered_history,
         upkeep.export_to_database,
         upkeep.reset_warehouse,
+        dimensions.describe_calendar,
+        migration.migrate_legacy_warehouse,
+        retrieval.filter_warehouse_facts,
+        exports.export_warehouse,
     ),
     "Data quality": (
         constraints.check_unique_keys,

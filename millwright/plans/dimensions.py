@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.feeds import ALL_FEEDS, machines
 from millwright.operators.keyed import look_up
-from millwright.plans.verification import table_row_counts
+from millwright.plans.verification import calendar_description, table_row_counts
 from millwright.sources.inputs import read_input, read_inputs
 from millwright.warehouse.calendar import HourRange, add_hours
 from millwright.warehouse.equipment import KINDS, register_units
@@ -31,6 +31,14 @@ def extend_calendar(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return warehouse.read(DIM_TIME)
 
 
+def describe_calendar(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Show what a warehouse's calendar covers, changing nothing; by default, one that ``extend_calendar`` builds."""
+    if warehouse is None:
+        warehouse = Warehouse.temporary(spark)
+        extend_calendar(spark, data_dir, warehouse)
+    return calendar_description(warehouse)
+
+
 def register_equipment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Give every unit in the feeds a row in the equipment dimension, and return it with this run's rows marked."""
     warehouse = warehouse or Warehouse.temporary(spark)

@@ -36,15 +36,20 @@ KINDS = (MACHINE, TRUCK, COMPRESSOR, PUMP)
 FIXED_UNITS = {MACHINE: "M001", COMPRESSOR: "COMP_001"}
 
 
+def natural_id() -> Column:
+    """The id that a row of the dimension has in its own source."""
+    return F.coalesce(*[kind.id_column for kind in KINDS]).alias("natural_id")
+
+
 def first_sightings(rows: DataFrame, unit_id: Column, order: str) -> DataFrame:
     """One row per non-null id: its text as ``natural_id``, and the place where it is ``first_seen``."""
     sightings = rows.where(unit_id.isNotNull()).groupBy(unit_id.alias("unit_id")).agg(F.min(order).alias("first_seen"))
     return sightings.select(F.col("unit_id").cast("string").alias("natural_id"), "first_seen")
 
 
-def single_sighting(spark: SparkSession, natural_id: str) -> DataFrame:
+def single_sighting(spark: SparkSession, unit: str) -> DataFrame:
     """``first_sightings`` for a unit that is known by name."""
-    return small_table(spark, [(natural_id, 0)], "natural_id string, first_seen bigint")
+    return small_table(spark, [(unit, 0)], "natural_id string, first_seen bigint")
 
 
 def register_units(warehouse: Warehouse, sightings: Mapping[EquipmentKind, DataFrame]) -> int:
@@ -79,9 +84,9 @@ def _unknown_units(known: DataFrame, kind: EquipmentKind, rank: int, sightings:
     )
 
 
-def find_key(dimension: DataFrame, kind: EquipmentKind, natural_id: str) -> int | None:
+def find_key(dimension: DataFrame, kind: EquipmentKind, unit: str) -> int | None:
     """The key of one unit: the lowest if it is registered several times, ``None`` if it is not registered."""
-    return dimension.where(F.col(kind.id_column) == natural_id).agg(F.min("equipment_key")).first()[0]
+    return dimension.where(F.col(kind.id_column) == unit).agg(F.min("equipment_key")).first()[0]
 
 
 def with_equipment_keys(rows: DataFrame, dimension: DataFrame, kind: EquipmentKind) -> DataFrame:

@@ -70,13 +70,15 @@ class Table:
     """A table. Its first field identifies a row.
 
     A table that is ``renamed_from`` another goes on using that one's folder. Files are written in the order of
-    the SQL expressions ``sorted_by``, so that their statistics let filters skip most of them.
+    the SQL expressions ``sorted_by``, so that their statistics let filters skip most of them. In a fact table,
+    ``failure`` is the SQL condition that marks a failure.
     """
 
     name: str
     fields: tuple[Field, ...]
     renamed_from: str | None = None
     sorted_by: tuple[str, ...] = ()
+    failure: str | None = None
 
     @property
     def key(self) -> str:
@@ -88,6 +90,15 @@ class Table:
         """The columns and their types."""
         return ", ".join(f"`{field.name}` {field.data_type}" for field in self.fields)
 
+    def columns_of(self, data_type: str) -> list[str]:
+        """The names of the columns of one type, in order."""
+        return [field.name for field in self.fields if field.data_type == data_type]
+
+    def measures(self) -> Column:
+        """A fact's values as an array, nulls kept: those of its sensor bag, or else of its double columns."""
+        bags = self.columns_of("map<string,double>")
+        return F.map_values(bags[0]) if bags else F.array(*self.columns_of("double"))
+
     def conform(self, rows: DataFrame, load_time: datetime) -> DataFrame:
         """Pick the table's columns by name. Omitted ones get their default; a null that was given stays null."""
         given = set(rows.columns)
@@ -146,6 +157,7 @@ DIM_FAILURE_TYPE = Table(
 
 _EQUIPMENT = Field("equipment_key", "bigint", required=True, parent=DIM_EQUIPMENT)
 _HOURLY_FACT = (_key("measurement_id"), _EQUIPMENT, Field("time_key", "bigint", required=True, parent=DIM_TIME))
+_BY_MONTH_AND_UNIT = ("time_key div 10000", "equipment_key", "time_key")
 
 FACT_MACHINE = Table(
     "fact_ai4i",
@@ -156,6 +168,8 @@ FACT_MACHINE = Table(
         Field("product_type", "string", width=1),
         *_fields("boolean", *MODE_COLUMNS.values(), "machine_failure", default=False),
     ),
+    sorted_by=("machine_failure", *_BY_MONTH_AND_UNIT),
+    failure="machine_failure",
 )
 FACT_TRUCK = Table(
     "fact_scania",
@@ -166,6 +180,8 @@ FACT_TRUCK = Table(
         Field("has_failed", "boolean"),
         Field("sensor_readings", "map<string,double>"),
     ),
+    sorted_by=("has_failed", "equipment_key", "time_step"),
+    failure="has_failed",
 )
 # What consolidation renames the truck facts to.
 FACT_FLEET_EVENTS = replace(FACT_TRUCK, name="fact_fleet_events", renamed_from=FACT_TRUCK.name)
@@ -177,9 +193,14 @@ FACT_COMPRESSOR = Table(
         *_fields("boolean", *DIGITAL_COLUMNS.values()),
         Field("label_status", "string", width=20, default="unknown"),
     ),
+    sorted_by=("label_status", *_BY_MONTH_AND_UNIT),
+    failure="label_status = 'failure'",
 )
 FACT_PUMP = Table(
-    "fact_pump", (*_HOURLY_FACT, *_fields("double", *PUMP_MEASURES), Field("is_failing", "boolean", required=True))
+    "fact_pump",
+    (*_HOURLY_FACT, *_fields("double", *PUMP_MEASURES), Field("is_failing", "boolean", required=True)),
+    sorted_by=("is_failing", *_BY_MONTH_AND_UNIT),
+    failure="is_failing",
 )
 FACT_UNIFIED = Table(
     "fact_sensor_readings",
@@ -191,18 +212,14 @@ FACT_UNIFIED = Table(
         Field("failure_type", "string", width=20),
         Field("ingested_at", "timestamp_ntz", defaults_to_load_time=True),
     ),
-    sorted_by=("source_system", "label_binary", "time_key div 10000", "equipment_key", "time_key"),
+    sorted_by=("source_system", "label_binary", *_BY_MONTH_AND_UNIT),
+    failure="label_binary = 1",
 )
 # Trial loads go to a table of their own, so that the full load that follows does not repeat their rows.
-TRUCK_TRIAL = Table(
-    "trial_fleet_events",
-    (
-        Field("line_no", "bigint", required=True),
-        _EQUIPMENT,
-        Field("time_step", "double", required=True),
-        Field("sensor_readings", "map<string,double>"),
-    ),
-)
+TRUCK_TRIAL = replace(FACT_TRUCK, name="trial_fleet_events")
+# What a migration leaves behind: the new key of every old one, and the old key of each fact whose key it changed.
+MERGED_KEYS = Table("merged_equipment_keys", (_key("old_equipment_key"), _EQUIPMENT))
+REKEYED_FACTS = Table("rekeyed_facts", (_key("measurement_id"), Field("old_equipment_key", "bigint", required=True)))
 QUARANTINE = Table(
     "quarantined_rows",
     (
@@ -224,6 +241,6 @@ DELIVERED_ROWS = Table("delivered_rows", (_key("delivery", "string"), Field("row
 
 DIMENSIONS = (DIM_EQUIPMENT, DIM_TIME, DIM_FAILURE_TYPE)
 SOURCE_FACTS = (FACT_MACHINE, FACT_TRUCK, FACT_COMPRESSOR, FACT_PUMP)
-LOAD_RECORDS = (DELIVERED_FILES, DELIVERED_ROWS, QUARANTINE)
+LOAD_RECORDS = (DELIVERED_FILES, DELIVERED_ROWS, QUARANTINE, MERGED_KEYS, REKEYED_FACTS)
 # Every table comes after the tables it points to.
 ALL_TABLES = (*DIMENSIONS, *LOAD_RECORDS, *SOURCE_FACTS, FACT_FLEET_EVENTS, FACT_UNIFIED, TRUCK_TRIAL)
