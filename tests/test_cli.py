@@ -5,7 +5,7 @@ import pytest
 from millwright.cli import main
 from millwright.jobs import JOBS
 from millwright.sources.database import Database
-from tests.building import write_files, write_part
+from tests.building import write_files, write_tables, write_part
 from tests.comparing import rows_of
 
 PUMP_FILE = {"drop 1/pumps.csv": ["Pump_ID,Temperature,Maintenance_Flag", "2,127.5,1", "4,NA,0"]}
@@ -56,6 +56,19 @@ def test_a_dropped_warehouse_is_loaded_consolidated_and_exported_again_without_m
     assert database.read("fact_fleet_events", "measurement_id").first().sensor_readings.startswith('{"171_0":5.0,')
 
 
+def test_earlier_tables_are_migrated_filtered_and_published(spark, run, tmp_path):
+    warehouse = ["--warehouse", tmp_path / "warehouse", "--namespace", "cli_migrated"]
+    unit = {"equipment_key": 4, "source_system": "Pump"}
+    history = [unit | {"measurement_id": n, "time_key": 2020010100 + n, "label_binary": n % 2} for n in (1, 2, 3, 24)]
+    tables = write_tables(tmp_path / "old", equipment_registry=[unit], sensor_history=history)
+    assert run("migrate", "--input", tables, *warehouse) == [("migrated", 3), ("unknown_hour", 1)]
+    wanted = ["--failed", "--source", "Pump", "--equipment", 4, "--first-hour", 2020010102]
+    assert [fact[0] for fact in run("facts", "fact_sensor_readings", *wanted, *warehouse)] == [3]
+    (tmp_path / "database.toml").write_text(f'url = "{Database.in_memory(spark).url}"')
+    connection = ["--connection", tmp_path / "database.toml"]
+    assert run("publish", "--tables", "dim_equipment", *connection, *warehouse) == [("dim_equipment", 1)]
+
+
 def test_the_calendar_shows_its_range_and_its_first_hours(run, tmp_path):
     warehouse = ["--warehouse", tmp_path / "warehouse", "--namespace", "cli_calendar"]
     run("create", *warehouse)
