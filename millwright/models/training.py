@@ -29,7 +29,7 @@ def robust_features(training: DataFrame, inputs: Sequence[str], also: Sequence[s
     Inputs are centred on their training median, scaled by their interquartile range and clipped, so a spike
     has bounded weight and a missing value counts as typical.
     """
-    levels = {inputs[number]: level for number, *level in usual_levels(training, [], inputs).collect()}
+    levels = {inputs[row.sensor_no]: (row.median, row.spread) for row in usual_levels(training, [], inputs).collect()}
     columns = []
     for name in inputs:
         median, spread = levels.get(name, (0.0, 0.0))
