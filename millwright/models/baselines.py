@@ -1,12 +1,16 @@
 """Each compressor's normal operating level, found without labels by sigma clipping."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millwright.feeds.compressors import readings
-from millwright.functions.columns import holds, name_at
+from millwright.functions.columns import name_at
+from millwright.operators.clipping import Summary, clip_blocks, cut_blocks
 from millwright.operators.iteration import until_settled
 from millwright.operators.keyed import look_up
 from millwright.operators.statistics import finite_values
@@ -15,51 +19,43 @@ from millwright.sources.inputs import read_input
 
 BASELINE_SENSORS = ("tp3", "reservoirs", "oil_temperature")
 
-# Dividing by a power of two is exact, and this one keeps a sum of any number of doubles finite.
-_HEADROOM = 2.0**64
+_BLOCK = "value_list array<double>, count_list array<long>, " + ", ".join(f"{name} double" for name in Summary._fields)
+_STATE = (
+    "value_count long, kept_count long, rounds int, baseline_mean double, baseline_stddev double, "
+    "lower double, upper double, settled boolean"
+)
+_BLOCKS_PER_ROW_GROUP = 128
 
 
-def clipped_moments(values: DataFrame, keys: Sequence[str], sigmas: float = 3, max_passes: int = 50) -> DataFrame:
-    """Per key, the mean and deviation of ``value`` after repeatedly discarding values beyond ``sigmas`` deviations.
+def clipped_moments(
+    values: DataFrame, keys: Sequence[str], sigmas: float = 3, max_passes: int = 50, block_size: int = 10_000
+) -> DataFrame:
+    """Per key, the mean and deviation of a finite ``value`` after repeatedly discarding those beyond ``sigmas``.
 
-    The values are read once, into a histogram, which is far smaller because sensors have a limited resolution.
-    What a group keeps is always a range of it, so the state between passes is one row per group. Distances are
-    divided by the width of that range before they are squared, so no spike is too large.
+    The values are read once, into a sorted histogram, which is cut into blocks of at most ``block_size`` distinct
+    values. What a group keeps is always a range of it, so a step needs the values of the two blocks at the ends of
+    that range, and only the moments of those between. It makes passes until a limit moves into another block.
     """
-    histogram = materialize(values.groupBy(*keys, "value").count(), "histograms")
-    lowest, highest, mean = F.col("lowest"), F.col("highest"), F.col("baseline_mean")
-    half_width = highest / 2 - lowest / 2
-
-    def distance(value: str) -> Column:
-        return F.try_divide(F.abs(F.col(value) / 2 - mean / 2), half_width)
-
-    def is_outlying(value: str) -> Column:
-        return holds(distance(value) > sigmas * F.col("spread"))
-
-    def in_range(state: DataFrame) -> DataFrame:
-        return look_up(histogram, state, keys, "inner").where(F.col("value").between(lowest, highest))
-
-    def describe(kept: DataFrame) -> DataFrame:
-        ranges = kept.groupBy(*keys, "rounds").agg(
-            F.coalesce(F.max("value_count"), F.sum("count")).alias("value_count"),
-            F.sum("count").alias("kept_count"),
-            (F.sum(F.col("value") / _HEADROOM * F.col("count")) / F.sum("count") * _HEADROOM).alias("baseline_mean"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
-        squares = F.coalesce(F.sum(F.col("count") * distance("value") ** 2), F.lit(0.0))
-        spread = F.sqrt(F.try_divide(squares, F.col("kept_count") - 1))
-        moments = in_range(ranges).groupBy(*ranges.columns).agg(spread.alias("spread"))
-        has_outliers = is_outlying("lowest") | is_outlying("highest")
-        return moments.withColumn("settled", ~has_outliers | (F.col("rounds") == max_passes))
+    blocks = _histogram_blocks(values, keys, block_size)
+    schema = _keyed_schema(values, keys, _STATE)
+    lowest, highest, lower, upper = map(F.col, ("lowest", "highest", "lower", "upper"))
+    at_an_end = (lowest <= lower) | (highest >= upper)
+    clip = partial(clip_blocks, sigmas=sigmas, max_passes=max_passes, schema=to_arrow_schema(schema))
 
     def discard_outliers(state: DataFrame) -> DataFrame:
-        return describe(in_range(state).where(~is_outlying("value")).withColumn("rounds", F.col("rounds") + 1))
+        ranges = state.select(*keys, "value_count", "rounds", "lower", "upper")
+        in_range = look_up(blocks, ranges, keys, "inner").where((highest >= lower) & (lowest <= upper))
+        needed = in_range.withColumns({name: F.when(at_an_end, F.col(name)) for name in ("value_list", "count_list")})
+        return needed.groupBy(*keys).applyInArrow(lambda group: clip(group.sort_by("lowest")), schema)
 
-    everything = describe(histogram.withColumns({"rounds": F.lit(0), "value_count": F.lit(None).cast("long")}))
-    stddev = (F.col("spread") * half_width * 2).alias("baseline_stddev")
-    settled = until_settled(everything, discard_outliers, max_passes)
-    return settled.select(*keys, "value_count", "kept_count", "rounds", mean, stddev)
+    everything = blocks.groupBy(*keys).agg(
+        F.sum(F.col("size").cast("long")).alias("value_count"),
+        F.lit(0).alias("rounds"),
+        F.min(lowest).alias("lower"),
+        F.max(highest).alias("upper"),
+    )
+    first_state = discard_outliers(materialize(everything, "ranges"))
+    return until_settled(first_state, discard_outliers, max_passes).drop("lower", "upper")
 
 
 def compressor_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +64,15 @@ def compressor_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     values = finite_values(rows, ["compressor_id"], BASELINE_SENSORS)
     baselines = clipped_moments(values, ["compressor_id", "sensor_no"]).withColumnRenamed("sensor_no", "sensor")
     return baselines.withColumn("sensor", name_at(BASELINE_SENSORS, "sensor"))
+
+
+def _histogram_blocks(values: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    histogram = values.groupBy(*keys, F.col("value").cast("double").alias("value")).count()
+    in_order = histogram.repartitionByRange(*keys, "value").sortWithinPartitions(*keys, "value")
+    cut = partial(cut_blocks, keys=list(keys), block_size=block_size)
+    blocks = in_order.mapInArrow(cut, _keyed_schema(values, keys, _BLOCK))
+    return materialize(blocks, "histograms", _BLOCKS_PER_ROW_GROUP)
+
+
+def _keyed_schema(rows: DataFrame, keys: Sequence[str], ddl: str) -> StructType:
+    return StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(ddl)])

@@ -37,15 +37,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, row_group_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read that instead.
 
     Unlike a checkpoint, the table has a known size and can be read column by column, so Spark can choose a
-    join strategy for it before shuffling anything.
+    join strategy for it before shuffling anything. Spark reads thousands of rows of a row group at once, so
+    give a small ``row_group_rows`` where single rows are large.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    options = {"parquet.block.row.count.limit": row_group_rows} if row_group_rows else {}
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 

@@ -83,6 +83,37 @@ def test_sigma_clipping_discards_spikes_whose_squares_overflow(spark):
     assert_same_rows(rows_of(baselines.drop("name")), [(42, 41, 1, 8.5, 0.5)] * 2)
 
 
+def test_more_clipping_passes_do_not_move_the_values_again(spark):
+    rows = [("unit", float(value)) for value in np.append(np.zeros(100), 100.0 ** np.arange(12))]
+    values, context = small_table(spark, rows, "name string, value double"), spark.sparkContext
+
+    def jobs_for(passes):
+        context.setLocalProperty("spark.jobGroup.id", f"clipping in {passes} passes")
+        try:
+            assert rows_of(clipped_moments(values, ["name"], max_passes=passes), "rounds") == [(passes,)]
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"clipping in {passes} passes"))
+
+    assert jobs_for(8) < 2 * jobs_for(1)
+
+
+@pytest.mark.parametrize("block_size", [1, 16])
+def test_sigma_clipping_is_exact_for_groups_of_many_blocks(spark, block_size):
+    dice = np.random.default_rng(0)
+    groups = {
+        "heavy tails": dice.standard_t(2, 1000).round(2),
+        "far from zero": np.append(dice.normal(1e6, 1, 300), [0.0, 1e6 + 9]),
+        "never settles": np.append(np.zeros(100), -(100.0 ** np.arange(40))),
+        "exactly on the limits": np.append(np.full(17, 5.0), [2.0, 8.0]),
+        "single": np.array([2.0]),
+    }
+    expected = [(name, *clipped(values, 5)) for name, values in groups.items()]
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    values = small_table(spark, rows, "name string, value double")
+    assert_same_rows(rows_of(clipped_moments(values, ["name"], max_passes=5, block_size=block_size)), expected)
+
+
 def weibull_by_bisection(lengths, repaired):
     ages, low, high = lengths / lengths.max(), 1e-4, 1e7
     for _ in range(200):
