@@ -1,6 +1,7 @@
 """Folding the machine, compressor and pump facts into one labelled feature table."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -67,9 +68,11 @@ def consolidate(warehouse: Warehouse, drop_sources: bool = False) -> list[Reconc
         warehouse.create(FACT_FLEET_EVENTS)
     warehouse.create(FACT_UNIFIED)
     steps = (add_hours, seed_failure_types, seed_equipment, _migrate_new_facts)
-    side_by_side(warehouse.spark, *[partial(step, warehouse) for step in steps])
+    *_, migrations = side_by_side(warehouse.spark, *[partial(step, warehouse) for step in steps])
 
-    accounts = side_by_side(warehouse.spark, *[partial(_reconcile, warehouse, feed.fact) for feed in UNIFIED_FEEDS])
+    counted = {one.batch: one.labelled + one.unlabelled for one in migrations if one.is_whole}
+    checks = [partial(_reconcile, warehouse, feed.fact, counted) for feed in UNIFIED_FEEDS]
+    accounts = side_by_side(warehouse.spark, *checks)
     log.info("%s", accounts)
     if not all(account.matches for account in accounts):
         raise RuntimeError(f"The unified table does not account for every source fact: {accounts}")
@@ -89,18 +92,22 @@ class _Migration:
     unlabelled: int
     # The first fact id, if the labelled facts are numbered without gaps.
     gapless_from: int | None
+    # Whether these are all the facts that the delivery stored.
+    is_whole: bool
 
     @classmethod
     def of(cls, warehouse: Warehouse, feed: Feed, delivery: str) -> "_Migration":
         facts = warehouse.read_batches(feed.fact, [delivery])
-        if (direct := direct_batch_of(feed.fact, delivery)) in warehouse.batches(FACT_UNIFIED):
+        direct = direct_batch_of(feed.fact, delivery)
+        is_whole = direct not in warehouse.batches(FACT_UNIFIED)
+        if not is_whole:
             # A direct append took all of the delivery's rows for the units that were registered at the time.
             units = warehouse.read_batches(FACT_UNIFIED, [direct]).select("equipment_key").distinct()
             facts = look_up(facts, units, ["equipment_key"], "left_anti")
         labelled_id = F.when(_has_label(feed), F.col("measurement_id"))
         total, labelled, low, high = facts.agg(F.count("*"), *[f(labelled_id) for f in (F.count, F.min, F.max)]).first()
         gapless_from = low if labelled and high - low + 1 == labelled else None
-        return cls(feed, batch_of(feed.fact, delivery), facts, labelled, total - labelled, gapless_from)
+        return cls(feed, batch_of(feed.fact, delivery), facts, labelled, total - labelled, gapless_from, is_whole)
 
     def unified_rows(self, warehouse: Warehouse, first_id: int) -> DataFrame:
         """Quarantine the facts without a label, and number the others from ``first_id``."""
@@ -120,7 +127,7 @@ def _has_label(feed: Feed) -> Column:
     return feed.unified_columns()["label_binary"].isNotNull()
 
 
-def _migrate_new_facts(warehouse: Warehouse) -> None:
+def _migrate_new_facts(warehouse: Warehouse) -> list[_Migration]:
     """Deliveries are prepared side by side, but stored in order, so that a stop leaves no gap in the ids."""
     unified = set(warehouse.batches(FACT_UNIFIED))
     deliveries = [(feed, name) for feed in UNIFIED_FEEDS for name in warehouse.batches(feed.fact)]
@@ -130,12 +137,18 @@ def _migrate_new_facts(warehouse: Warehouse) -> None:
     steps = [partial(one.unified_rows, warehouse, first) for one, first in zip(migrations, first_ids, strict=False)]
     for migration, rows in zip(migrations, side_by_side(warehouse.spark, *steps), strict=True):
         warehouse.append(FACT_UNIFIED, rows, migration.batch)
+    return migrations
 
 
-def _reconcile(warehouse: Warehouse, fact: Table) -> Reconciliation:
-    batches = {name(fact, delivery) for delivery in warehouse.batches(fact) for name in (batch_of, direct_batch_of)}
+def _reconcile(warehouse: Warehouse, fact: Table, counted: Mapping[str, int]) -> Reconciliation:
+    """Stored batches never change, so source facts that this run has already ``counted`` are not read again."""
+    deliveries = warehouse.batches(fact)
+    batches = {name(fact, delivery) for delivery in deliveries for name in (batch_of, direct_batch_of)}
     unified, quarantined = (warehouse.read_batches(table, batches).count() for table in (FACT_UNIFIED, QUARANTINE))
-    return Reconciliation(fact.name, warehouse.read(fact).count(), unified, quarantined)
+    facts = sum(counted.get(batch_of(fact, delivery), 0) for delivery in deliveries)
+    if uncounted := [delivery for delivery in deliveries if batch_of(fact, delivery) not in counted]:
+        facts += warehouse.read_batches(fact, uncounted).count()
+    return Reconciliation(fact.name, facts, unified, quarantined)
 
 
 def consolidate_readings(

@@ -5,6 +5,7 @@ on stored columns, so they reach the Parquet reader, which skips row groups and
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -87,8 +88,11 @@ def filter_facts(warehouse: Warehouse, table: Table, wanted: FactFilter) -> Data
     return warehouse.read(table).where(wanted.condition(table))
 
 
-def measure_filter(warehouse: Warehouse, table: Table, wanted: FactFilter) -> ScanReport:
-    """Run a filter without fetching its rows, and report what the scan's own metrics counted."""
+def measure_filter(warehouse: Warehouse, table: Table, wanted: FactFilter, table_rows: int | None = None) -> ScanReport:
+    """Run a filter without fetching its rows, and report what the scan's own metrics counted.
+
+    ``table_rows`` is the number of rows in the whole table, and saves counting them again for every filter.
+    """
     execution = filter_facts(warehouse, table, wanted).select(table.key)._jdf.queryExecution()
     matched = execution.toRdd().count()
     metrics = execution.executedPlan().collectLeaves().head().metrics()
@@ -96,15 +100,17 @@ def measure_filter(warehouse: Warehouse, table: Table, wanted: FactFilter) -> Sc
     is_scan = metrics.contains("numFiles")
     rows, files = (metrics.apply(name).value() if is_scan else 0 for name in ("numOutputRows", "numFiles"))
     whole = warehouse.read(table)
-    return ScanReport(table.name, matched, rows, whole.count(), files, len(whole.inputFiles()))
+    table_rows = whole.count() if table_rows is None else table_rows
+    return ScanReport(table.name, matched, rows, table_rows, files, len(whole.inputFiles()))
 
 
 def filter_warehouse_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fetch failures, one week, the newest unit and the pumps; by default, from a freshly loaded warehouse."""
+    sizes = {}
     if warehouse is None:
         warehouse = Warehouse.temporary(spark)
         load_tables(warehouse, data_dir)
-        consolidate(warehouse)
+        sizes = {account.table: account.facts for account in consolidate(warehouse)}
     hourly = (FACT_MACHINE, FACT_COMPRESSOR, FACT_PUMP, FACT_UNIFIED)
     week = FactFilter(first_hour=2024010106, last_hour=2024010805)
     filters = [
@@ -114,9 +120,11 @@ def filter_warehouse_facts(spark: SparkSession, data_dir: str, warehouse: Wareho
         (FACT_UNIFIED, "combined", replace(week, source="Pump", failed=True)),
     ]
     for table in (FACT_FLEET_EVENTS, FACT_UNIFIED):
-        if (newest := warehouse.read(table).agg(F.max("equipment_key")).first()[0]) is not None:
+        sizes[table.name], newest = warehouse.read(table).agg(F.count("*"), F.max("equipment_key")).first()
+        if newest is not None:
             filters.append((table, "equipment", FactFilter(equipment_key=newest)))
-    matches = side_by_side(spark, *[partial(_reported_matches, warehouse, *one) for one in filters])
+    sizes |= {table.name: warehouse.read(table).count() for table in hourly if table.name not in sizes}
+    matches = side_by_side(spark, *[partial(_reported_matches, warehouse, sizes, *one) for one in filters])
     return stack(matches).select("table_name", "filter_name", "measurement_id", "equipment_key", "time_key")
 
 
@@ -135,7 +143,9 @@ def facts_by_delivery(warehouse: Warehouse) -> DataFrame:
     return look_up(stack(parts), units, ["equipment_key"]).select(*keys, "failed", "measures")
 
 
-def _reported_matches(warehouse: Warehouse, table: Table, name: str, wanted: FactFilter) -> DataFrame:
-    log.info("Filter %s: %s", name, measure_filter(warehouse, table, wanted))
+def _reported_matches(
+    warehouse: Warehouse, sizes: Mapping[str, int], table: Table, name: str, wanted: FactFilter
+) -> DataFrame:
+    log.info("Filter %s: %s", name, measure_filter(warehouse, table, wanted, sizes[table.name]))
     labels = {"table_name": F.lit(table.name), "filter_name": F.lit(name)}
     return filter_facts(warehouse, table, wanted).withColumns(labels)

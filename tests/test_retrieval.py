@@ -1,10 +1,18 @@
 """Filters on the tables that loads write."""
 
+import logging
+
 import pytest
 
-from millwright.plans.retrieval import FactFilter, measure_filter
-from millwright.warehouse.schema import FACT_PUMP, FACT_TRUCK
+from millwright.plans.consolidation import Reconciliation, consolidate
+from millwright.plans.retrieval import FactFilter, filter_warehouse_facts, measure_filter
+from millwright.sources.schemas import MACHINE_MEASURES
+from millwright.warehouse.schema import FACT_COMPRESSOR, FACT_PUMP, FACT_TRUCK
+from millwright.warehouse.star import create_star
 from millwright.warehouse.store import Warehouse
+from tests.building import write_tables
+from tests.comparing import rows_of
+from tests.measuring import work_of
 
 
 def test_filters_skip_unrelated_rows_in_every_appended_batch(spark, configure):
@@ -30,6 +38,41 @@ def test_filters_skip_unrelated_rows_in_every_appended_batch(spark, configure):
         assert count <= report.rows_read <= 1.5 * count
 
 
+def test_consolidation_and_filter_reports_count_no_table_twice(spark):
+    warehouse, size = Warehouse.temporary(spark), 10_000
+    readings = spark.range(size).selectExpr("id AS measurement_id", "1 AS equipment_key", "2020010100 AS time_key")
+    create_star(warehouse).append(FACT_COMPRESSOR, readings, "monday")
+
+    accounts, work = work_of(spark, lambda: consolidate(warehouse))
+    assert Reconciliation(FACT_COMPRESSOR.name, size, size, 0) in accounts
+    # The facts are counted and copied, and the copies are counted.
+    assert 3 * size <= work.rows_read < 4 * size
+    assert consolidate(warehouse) == accounts
+
+    _, work = work_of(spark, lambda: filter_warehouse_facts(spark, "", warehouse))
+    # Two tables are counted, and only the filter on equipment can skip nothing.
+    assert 3 * size <= work.rows_read < 4 * size
+
+
+def test_every_filter_reports_the_totals_of_tables_with_null_repeated_and_no_rows(spark, tmp_path, caplog):
+    cycle = {"udi": 1, **dict.fromkeys(MACHINE_MEASURES, 1)}
+    reading = {"reading_no": 1, "compressor_id": "C", "read_at": "2024-01-02 00:00:00"}
+    folder = write_tables(
+        tmp_path,
+        machine_cycles=[{**cycle, "line_no": 1, "machine_failure": 1}, {**cycle, "line_no": 2}],
+        compressor_readings=[reading] * 3,
+        pump_readings=[{"line_no": 1}],
+    )
+    with caplog.at_level(logging.INFO, "millwright.plans.retrieval"):
+        found = filter_warehouse_facts(spark, folder)
+    reports = [record.args for record in caplog.records if record.name == "millwright.plans.retrieval"]
+    sizes = {"fact_ai4i": 2, "fact_metropt3": 3, "fact_pump": 0, "fact_fleet_events": 0, "fact_sensor_readings": 4}
+    assert len(reports) == 12
+    assert {(report.table, report.rows_in_table) for _, report in reports} == set(sizes.items())
+    matched = sorted((report.table, name, report.rows_matched) for name, report in reports if report.rows_matched)
+    assert rows_of(found.groupBy("table_name", "filter_name").count()) == matched
+
+
 def test_truck_facts_refuse_a_range_of_hours():
     with pytest.raises(ValueError, match="no calendar time"):
         FactFilter(first_hour=2024010100).condition(FACT_TRUCK)
