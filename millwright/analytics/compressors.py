compressor_rolling_stats: shuffle the readings once

Symptom: Rolling statistics wrote about ten times their input to shuffles.
Evidence: Most seconds hold one reading, so per-second summaries saved nothing: readings went to cells (55 MB), to two window blocks each (187 MB) and back for a join (74 MB).
Fix: Readings go once to slightly overlapping spans of time, where copies are dropped and windows computed. A count over two columns first finds compressors that would swamp a span; only those keep the cells and the join, which no longer copies a cell's values for each reading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 711 -> 406 s, shuffle 3.46 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.26 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 638 -> 113 MB; at 6 GB of input CPU 2859 -> 1238 s, shuffle 22.49 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.54 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 641 -> 417 s, shuffle 3.46 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.26 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 113 MB.

@@ -1,18 +1,23 @@
 """Condition indicators from the compressors' time series."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.feeds.compressors import MAX_SILENCE_SECONDS, SAMPLING_SECONDS, in_time_order, readings, timed_rows
 from millwright.functions.numbers import quotient
 from millwright.functions.times import from_epoch_second, shift_of, time_key
+from millwright.operators.keyed import look_up
 from millwright.operators.runs import find_runs
 from millwright.operators.slices import max_before
-from millwright.operators.timeseries import hold_on_grid, trailing_window
+from millwright.operators.timeseries import SPAN_COLUMNS, crowded_keys, hold_on_grid, in_spans, trailing_window
+from millwright.scratch import materialize
 from millwright.sources.inputs import read_input
 
 # A cell spans 2 to this power reading numbers, which splits even the second in which a clock is stuck.
 _CELL_BITS = 16
+# More rows than this in one span of time make a compressor crowded; with ten-minute windows, about two a second.
+_MAX_SPAN_ROWS = 20_000
+_AVERAGED = ("oil_temperature", "motor_current")
 
 
 def hourly_rollup(raw: DataFrame) -> DataFrame:
@@ -41,17 +46,64 @@ def hourly_rollup(raw: DataFrame) -> DataFrame:
 def rolling_stats(raw: DataFrame, window_seconds: int = 600) -> DataFrame:
     """Every reading with statistics of its compressor's trailing window, and the change since the one before.
 
-    Readings are shuffled once, into cells of one second. Only the cells' summaries take part in the windows.
+    Readings are shuffled once, into spans of time. Where a stuck clock or a flood of copies would swamp a span's
+    task, that compressor's readings stay spread out and only their summaries take part in the windows.
     """
-    averaged = ("oil_temperature", "motor_current")
+    unit = ["compressor_id"]
+    rows = timed_rows(raw, "tp3", *_AVERAGED).where(F.col("compressor_id").isNotNull())
+    crowded = materialize(crowded_keys(rows, unit, "second", window_seconds, _MAX_SPAN_ROWS), "crowded-compressors")
+    if crowded.isEmpty():
+        windows = _windows_of_readings(rows, window_seconds)
+    else:
+        ordinary, dense = (look_up(rows, crowded, unit, how) for how in ("left_anti", "left_semi"))
+        windows = _windows_of_readings(ordinary, window_seconds).unionByName(_windows_of_cells(dense, window_seconds))
+    return windows.select(
+        "reading_no",
+        "compressor_id",
+        "window_count",
+        *[F.try_divide(f"sum_{name}", f"count_{name}").alias(f"mean_{name}") for name in _AVERAGED],
+        "min_tp3",
+        "max_tp3",
+        (F.col("tp3") - F.col("tp3_before")).alias("tp3_change"),
+    )
+
+
+def _windows_of_readings(rows: DataFrame, length: int) -> DataFrame:
+    """Every reading once, with the totals of its window. Copies are dropped in the sort that the windows need."""
+    place, reading = ["second", "part"], ["reading_no", "tp3", *_AVERAGED]
+    cell = Window.partitionBy("compressor_id", *SPAN_COLUMNS, *place).orderBy(*reading)
+    whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Adding up each cell first makes a mean round the same way whether or not its compressor is crowded.
+    sums = {f"sum_{name}": F.when(F.row_number().over(cell) == 1, F.sum(name).over(whole_cell)) for name in _AVERAGED}
+    distinct = (
+        in_spans(rows, ["compressor_id"], "second", length)
+        .withColumn("part", _part())
+        .withColumn("is_copy", F.row_number().over(cell) > F.rank().over(cell))
+        .where(~F.col("is_copy"))
+        .withColumns(sums)
+    )
+    tp3 = F.col("tp3")
+    measures = {
+        "tp3_before": (F.lag, tp3),
+        "window_count": (F.sum, F.lit(1)),
+        "min_tp3": (F.min, tp3),
+        "max_tp3": (F.max, tp3),
+    }
+    for name in _AVERAGED:
+        measures[f"sum_{name}"] = F.sum, F.col(f"sum_{name}")
+        measures[f"count_{name}"] = F.sum, F.col(name).isNotNull().cast("int")
+    windows = trailing_window(distinct, ["compressor_id"], [*place, *reading], length, measures)
+    return windows.select("reading_no", "compressor_id", "tp3", *measures)
+
+
+def _windows_of_cells(rows: DataFrame, length: int) -> DataFrame:
+    """The same as ``_windows_of_readings``, from summaries of cells of one second that are joined back to them."""
     cell = ["compressor_id", "second", "part"]
     # Keys that cannot be null get no filter on one side of the join, so both sides share the scan and the shuffle.
-    place = {"second": F.col("second"), "part": F.shiftright("reading_no", _CELL_BITS)}
     cells = (
-        timed_rows(raw, "tp3", *averaged)
-        .withColumns({name: F.coalesce(value, F.lit(0)) for name, value in place.items()})
+        rows.withColumns({"second": F.coalesce("second", F.lit(0)), "part": _part()})
         .groupBy(*cell)
-        .agg(F.sort_array(F.collect_set(F.struct("reading_no", "tp3", *averaged))).alias("readings"))
+        .agg(F.sort_array(F.collect_set(F.struct("reading_no", "tp3", *_AVERAGED))).alias("readings"))
     )
     tp3 = F.col("readings.tp3")
     measures = {
@@ -60,27 +112,26 @@ def rolling_stats(raw: DataFrame, window_seconds: int = 600) -> DataFrame:
         "min_tp3": (F.min, F.array_min(tp3)),
         "max_tp3": (F.max, F.array_max(tp3)),
     }
-    for name in averaged:
+    for name in _AVERAGED:
         values = F.array_compact(f"readings.{name}")
         measures[f"sum_{name}"] = F.sum, F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
         measures[f"count_{name}"] = F.sum, F.size(values)
-    windows = trailing_window(cells, cell[:1], cell[1:], window_seconds, measures)
-    before = F.when(F.col("place") > 0, F.get("tp3s", F.col("place") - 1)).otherwise(F.col("tp3_before"))
+    summaries = cells.select(*cell, *[value.alias(name) for name, (_, value) in measures.items()])
+    folds = {name: (fold, F.col(name)) for name, (fold, _) in measures.items()}
+    windows = trailing_window(summaries, cell[:1], cell[1:], length, folds)
+    before = F.when(F.col("place") > 0, F.get("readings", F.col("place") - 1)["tp3"]).otherwise(F.col("tp3_before"))
     return (
         cells.join(windows, cell)
-        .select("compressor_id", *measures, tp3.alias("tp3s"), F.posexplode("readings").alias("place", "reading"))
-        .select(
-            "reading.reading_no",
-            "compressor_id",
-            "window_count",
-            *[F.try_divide(f"sum_{name}", f"count_{name}").alias(f"mean_{name}") for name in averaged],
-            "min_tp3",
-            "max_tp3",
-            (F.col("reading.tp3") - before).alias("tp3_change"),
-        )
+        .select("compressor_id", *measures, "readings", F.posexplode("readings").alias("place", "reading"))
+        .withColumn("tp3_before", before)
+        .select("reading.reading_no", "compressor_id", "reading.tp3", *measures)
     )
 
 
+def _part() -> Column:
+    return F.coalesce(F.shiftright("reading_no", _CELL_BITS), F.lit(0))
+
+
 def load_cycles(raw: DataFrame) -> DataFrame:
     """One row per unbroken run of readings under load, with the pressure it built and the rest before it."""
     rows, slices = in_time_order(raw, "dv_electric", "tp3")

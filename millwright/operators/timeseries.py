@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import quotient
 from millwright.operators.keyed import latest
+from millwright.session import shuffle_partitions
 
 Fold = Callable[[Column], Column]
 
+SPAN_COLUMNS = ("_span", "_block")
+
+_BLOCKS_PER_SPAN = 16
 _BLOCK_SECONDS = 6 * 3600
 _COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda left, right: F.coalesce(left + right, left, right)}
 
@@ -34,23 +38,51 @@ def trailing_window(
     (van Herk, 1992).
     """
     second, is_own = F.col(order[0]), F.col("_ahead") == 0
-    in_blocks = rows.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumns(
-        {"_block": quotient(second, length) + F.col("_ahead"), "_offset": second % length}
-    )
-    block = Window.partitionBy(*keys, "_block")
+    block = Window.partitionBy(*keys, *SPAN_COLUMNS)
+    in_order = Window.partitionBy(*keys, "_span").orderBy("_block", *order)
 
-    def over_window(fold: Fold, value: Column) -> Column:
+    def head_of_own(fold: Fold, value: Column) -> Column:
         if fold is F.lag:
-            in_order = block.orderBy(*order)
             return F.when(second - F.lag(second).over(in_order) <= length, F.lag(value).over(in_order))
-        head_of_own = fold(F.when(is_own, value)).over(block.orderBy(second))
-        tail_of_previous = fold(F.when(~is_own, value)).over(block.orderBy(F.desc("_offset")))
-        return _COMBINE[fold](head_of_own, tail_of_previous)
+        return fold(value).over(block.orderBy(second))
 
-    totals = [over_window(*measure).alias(name) for name, measure in measures.items()]
+    def over_window(head: Column, fold: Fold, value: Column) -> Column:
+        if fold is F.lag:
+            return head
+        tail_of_previous = fold(F.when(~is_own, value)).over(block.orderBy(F.desc("_offset")))
+        return _COMBINE[fold](head, tail_of_previous)
+
+    in_blocks = (
+        in_spans(rows, keys, order[0], length)
+        .withColumns({f"_head_{name}": head_of_own(*measure) for name, measure in measures.items()})
+        .withColumn("_ahead", F.explode(F.lit([0, 1])))
+        .withColumns({"_block": F.col("_block") + F.col("_ahead"), "_offset": second % length})
+        .where(_span_of(F.col("_block")).eqNullSafe(F.col("_span")))
+    )
+    totals = [over_window(F.col(f"_head_{name}"), *measure).alias(name) for name, measure in measures.items()]
     return in_blocks.select(*keys, *order, "_ahead", *totals).where(is_own).drop("_ahead")
 
 
+def in_spans(rows: DataFrame, keys: Sequence[str], second: str, length: int) -> DataFrame:
+    """Shuffle each key's rows into spans of blocks of ``length`` seconds, and add the ``SPAN_COLUMNS``.
+
+    Only a span's last block is sent twice, since the next span looks back on it. Rows that have the columns stay as
+    they are, so windows partitioned by the keys and those columns share the shuffle of ``trailing_window``.
+    """
+    if "_span" in rows.columns:
+        return rows
+    block = quotient(second, length)
+    copies = rows.withColumn("_span", F.explode_outer(F.sequence(_span_of(block), _span_of(block + 1))))
+    # Rows grow after this shuffle, so partitions merged by their shuffled size would be too large to sort.
+    return copies.repartition(shuffle_partitions(rows.sparkSession), *keys, "_span").withColumn("_block", block)
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], second: str, length: int, limit: int) -> DataFrame:
+    """The keys that have more than ``limit`` rows in the time of one span of ``in_spans``."""
+    sizes = rows.groupBy(*keys, _span_of(quotient(second, length))).count()
+    return sizes.where(F.col("count") > limit).select(*keys).distinct()
+
+
 def hold_on_grid(
     rows: DataFrame, keys: Sequence[str], second: str, tie_break: str, step: int, max_age: int
 ) -> DataFrame:
@@ -73,6 +105,10 @@ def hold_on_grid(
     )
 
 
+def _span_of(block: Column) -> Column:
+    return quotient(block, _BLOCKS_PER_SPAN)
+
+
 def _in_blocks(rows: DataFrame, first_second: Column, last_second: Column) -> DataFrame:
     """Copy each row into every block in which it has an effect."""
     blocks = F.sequence(quotient(first_second, _BLOCK_SECONDS), quotient(last_second, _BLOCK_SECONDS))

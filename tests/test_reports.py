@@ -1,6 +1,10 @@
 """Reports on a few rows, against results worked out by hand."""
 
 import math
+from datetime import datetime, timedelta
+
+import pytest
+from pyspark.sql import functions as F
 
 from millwright.analytics.compressors import compressor_rolling_stats
 from millwright.analytics.coverage import source_summary
@@ -10,7 +14,8 @@ from millwright.analytics.pumps import pump_outliers
 from millwright.analytics.repairs import truck_survival_curve
 from millwright.models.air_leaks import compressor_anomaly_scores
 from tests.building import write_tables
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, check_job, rows_of
+from tests.measuring import work_of
 
 CYCLE = {
     "udi": 1,
@@ -102,6 +107,66 @@ def test_rolling_statistics_take_three_shuffles(spark, tmp_path):
     assert plan.count("FileScan") == 1 and plan.count("- Exchange") <= 3
 
 
+def logged(compressor, seconds, first_no=0, step=1):
+    """One reading at each of the seconds after the start of 2024."""
+    times = [str(datetime(2024, 1, 1) + timedelta(seconds=second)) for second in seconds]
+    return [
+        {"reading_no": first_no + n * step, "compressor_id": compressor, "read_at": time}
+        | {"tp3": n % 97 / 10, "oil_temperature": n % 89 / 10}
+        for n, time in enumerate(times)
+    ]
+
+
+def test_rolling_statistics_shuffle_a_reading_about_once(spark, tmp_path):
+    rows = logged("C", range(0, 50_000, 10))
+    folder = write_tables(tmp_path, compressor_readings=rows)
+    _, work = work_of(spark, lambda: check_job(spark, compressor_rolling_stats, folder))
+    assert len(rows) <= work.rows_shuffled < 1.1 * len(rows)
+
+
+def test_rolling_statistics_keep_a_stuck_clock_spread_over_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = logged("stuck", [0] * 30_000, first_no=100, step=100) + logged("C", [0, 10])
+    stats = compressor_rolling_stats(spark, write_tables(tmp_path, compressor_readings=rows))
+    assert rows_of(stats.groupBy("window_count").count()) == [(1, 1), (2, 1), (30_000, 30_000)]
+    assert max(size for _, size in stats.groupBy(F.spark_partition_id()).count().collect()) < 15_000
+
+
+def test_a_flood_of_copies_changes_no_digit_of_the_rolling_statistics(spark, tmp_path):
+    rows = logged("C", [n // 3 * 70 for n in range(900)])
+    calm = write_tables(tmp_path / "calm", compressor_readings=rows)
+    flooded = write_tables(tmp_path / "flooded", compressor_readings=rows + rows[:1] * 30_000)
+    found, work = work_of(spark, lambda: rows_of(compressor_rolling_stats(spark, flooded)))
+    assert found == rows_of(compressor_rolling_stats(spark, calm))
+    assert work.rows_shuffled < 2 * len(rows)
+
+
+@pytest.mark.parametrize("copies", [1, 30_000])
+def test_rolling_statistics_of_null_keys_repeated_numbers_and_odd_values(spark, tmp_path, copies):
+    # These faulty readings are made up for the test.
+    readings = [
+        *[(5, "C", "2024-01-01 00:00:00", 8.0, 60.0)] * copies,
+        (5, "C", "2024-01-01 00:00:00", 4.0, math.inf),
+        *[(None, "C", "2024-01-01 00:00:00", 2.0, None)] * 2,
+        (-1, "C", "2024-01-01 00:00:00", 1.0, 70.0),
+        (6, "C", "2024-01-01 00:10:01", math.nan, None),
+        (7, None, "2024-01-01 00:00:00", 1.0, 1.0),
+        (8, "C", None, 1.0, 1.0),
+        (9, "C", "2024-02-30 00:00:00", 1.0, 1.0),
+        (10, "", "2024-01-01 00:00:00", 3.0, 1.0),
+    ]
+    names = ("reading_no", "compressor_id", "read_at", "tp3", "oil_temperature")
+    folder = write_tables(tmp_path, compressor_readings=[dict(zip(names, row, strict=True)) for row in readings])
+    assert rows_of(compressor_rolling_stats(spark, folder)) == [
+        (None, "C", 4, 65.0, None, 1.0, 8.0, 1.0),
+        (-1, "C", 4, 65.0, None, 1.0, 8.0, None),
+        (5, "C", 4, 65.0, None, 1.0, 8.0, 2.0),
+        (5, "C", 4, 65.0, None, 1.0, 8.0, 4.0),
+        (6, "C", 1, None, None, None, None, None),
+        (10, "", 1, 1.0, None, 3.0, 3.0, None),
+    ]
+
+
 def test_pump_outliers_are_measured_from_exact_medians(spark, tmp_path):
     rows = [{"pump_id": 1, "rpm": rpm, "pressure": 5.0} for rpm in (1.0, 2.0, 2.0, 4.0, 5.0, 100.0, math.nan)]
     found = pump_outliers(spark, write_tables(tmp_path, pump_readings=lines(rows)))
